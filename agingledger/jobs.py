@@ -5,7 +5,10 @@ Each job takes a Spark session and the folder holding the input tables
 Parquet dataset each) and returns the job's result as a DataFrame.
 
 Unless given, ``as_of`` is the load date of the newest batch the job reads:
-the report is as of the latest data.  Day parameters default to ``as_of``.
+the report is as of the latest data.  Day parameters default to ``as_of``,
+and landing cutoffs to the end of the month before ``as_of``'s month.  Jobs
+that write (ingest, warehouse, merges, streams) write below a new folder in
+the cluster's shared folder (see :func:`agingledger.session.work_folder`).
 """
 
 from __future__ import annotations
@@ -15,9 +18,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agingledger.functions.dates import suffix_date, to_date_value
-from agingledger.plans import marts, reporting, staging
-from agingledger.sources.landing import read_landing
+from agingledger.functions.dates import batch_name, suffix_date, to_date_value
+from agingledger.plans import (
+    checks,
+    customers,
+    invoice_reports,
+    landing_audit,
+    marts,
+    reporting,
+    staging,
+    warehouse,
+)
+from agingledger.session import work_folder
+from agingledger.sources import documents, ingest
+from agingledger.sources.landing import read_landing, union_schema_versions as union_versions
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,6 +46,10 @@ def landing_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_path(tables_dir, "invoice_versions_v2"), "v2")
 
 
+def invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "invoice_files"))
+
+
 def newest_load_date(*landings: DataFrame) -> dt.date:
     """Load date of the newest batch: one scalar read on the driver."""
     dates = [l.agg(F.max(suffix_date("load_suffix"))).first()[0] for l in landings]
@@ -43,6 +61,20 @@ def _as_of(as_of, *landings: DataFrame) -> dt.date:
     return to_date_value(as_of) if as_of is not None else newest_load_date(*landings)
 
 
+def month_cutoff(as_of: dt.date) -> str:
+    """Batch name bound that keeps every batch loaded before ``as_of``'s month."""
+    last = as_of.replace(day=1) - dt.timedelta(days=1)
+    return last.strftime("%Y_%m_%d_23_59_59")
+
+
+def _stg_at(spark: SparkSession, tables_dir: str, as_of=None):
+    landing = landing_v1(spark, tables_dir)
+    return staging.stg_invoices(landing), _as_of(as_of, landing)
+
+
+# Staging and marts
+
+
 def stg_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stg_invoices(landing_v1(spark, tables_dir))
 
@@ -56,21 +88,272 @@ def fct_invoice_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_invoice_balance_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    landing = landing_v1(spark, tables_dir)
-    return marts.fct_invoice_balance_history(
-        staging.stg_invoices(landing), _as_of(as_of, landing)
-    )
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return marts.fct_invoice_balance_history(stg, at)
+
+
+# Aging reports
 
 
 def ar_aging_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_aging_history(stg, at, ordered=True)
+
+
+def ar_aging_on_date(spark: SparkSession, tables_dir: str, report_date=None, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    day = to_date_value(report_date) if report_date is not None else at
+    return reporting.ar_aging_on_date(stg, day, at)
+
+
+def ar_aging_month_end(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_aging_month_end(stg, at)
+
+
+def ar_aging_by_customer_id(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_aging_by_customer_id(stg, at)
+
+
+def ar_totals_daily(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_totals_daily(stg, at)
+
+
+def ar_aging_custom_buckets(
+    spark: SparkSession, tables_dir: str, as_of=None, edges=(0, 31, 61)
+) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_aging_custom_buckets(stg, at, edges)
+
+
+def top_debtors_on_date(spark: SparkSession, tables_dir: str, day=None, as_of=None, k: int = 10) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.top_debtors_on_date(stg, to_date_value(day) if day else at, at, k)
+
+
+def ar_daily_movements(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_daily_movements(stg, at)
+
+
+def ar_rollforward_monthly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.ar_rollforward_monthly(stg, at)
+
+
+def invoice_status_daily_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.invoice_status_daily_counts(stg, at)
+
+
+# Invoice and payment reports
+
+
+def invoice_balance_on_date(spark: SparkSession, tables_dir: str, day=None, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.invoice_balance_on_date(stg, to_date_value(day) if day else at, at)
+
+
+def open_invoices_on_date(spark: SparkSession, tables_dir: str, day=None, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.open_invoices_on_date(stg, to_date_value(day) if day else at, at)
+
+
+def overpaid_invoices_on_date(spark: SparkSession, tables_dir: str, day=None, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.overpaid_invoices_on_date(stg, to_date_value(day) if day else at, at)
+
+
+def invoice_payment_segments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.invoice_payment_segments(stg, at)
+
+
+def invoice_settlement_dates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.invoice_settlement_dates(stg, at)
+
+
+def invoice_source_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.invoice_source_reconciliation(stg, at)
+
+
+def payment_date_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return invoice_reports.payment_date_anomalies(stg, at)
+
+
+def unidentified_payment_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_reports.unidentified_payment_allocations(stg_invoices(spark, tables_dir))
+
+
+def cash_receipts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_reports.cash_receipts_daily(stg_invoices(spark, tables_dir))
+
+
+# Customers
+
+
+def customer_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_name_conflicts(dim_invoices(spark, tables_dir))
+
+
+def customer_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_folder(spark, "entities")
+    return customers.customer_entity_resolution(spark, dim_invoices(spark, tables_dir))
+
+
+def approx_days_past_due_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.approx_days_past_due_quantiles(stg_invoices(spark, tables_dir))
+
+
+def approx_distinct_invoices_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.approx_distinct_invoices_per_customer(landing_v1(spark, tables_dir))
+
+
+# Checks
+
+
+def payment_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.payment_id_duplicates(fct_invoice_payments(spark, tables_dir))
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = stg_invoices(spark, tables_dir)
+    return checks.orphan_payments(marts.fct_invoice_payments(stg), marts.dim_invoices(stg))
+
+
+def null_invoice_id_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.null_invoice_id_rows(dim_invoices(spark, tables_dir))
+
+
+def report_grain_violations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return checks.report_grain_violations(reporting.ar_aging_history(stg, at))
+
+
+def warehouse_check_suite(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return checks.warehouse_check_suite(
+        stg,
+        marts.dim_invoices(stg),
+        marts.fct_invoice_payments(stg),
+        marts.fct_invoice_balance_history(stg, at),
+        reporting.ar_aging_history(stg, at),
+    )
+
+
+# Landing audits and time travel
+
+
+def load_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.load_receipts(
+        {"invoices_v1": landing_v1(spark, tables_dir), "invoices_v2": landing_v2(spark, tables_dir)}
+    )
+
+
+def landing_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.landing_exact_duplicates(landing_v1(spark, tables_dir))
+
+
+def stale_version_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.stale_version_replays(landing_v1(spark, tables_dir))
+
+
+def version_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.version_arrival_lag(landing_v1(spark, tables_dir))
+
+
+def invoice_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.invoice_version_history(landing_v1(spark, tables_dir))
+
+
+def stg_invoices_as_of_load(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
+    landing = landing_v1(spark, tables_dir)
+    bound = cutoff or month_cutoff(newest_load_date(landing))
+    return staging.stg_invoices_as_of_load(landing, bound)
+
+
+def ar_restatement_between_loads(
+    spark: SparkSession, tables_dir: str, before: str | None = None, after: str | None = None, as_of=None
+) -> DataFrame:
     landing = landing_v1(spark, tables_dir)
-    return reporting.ar_aging_history(
-        staging.stg_invoices(landing), _as_of(as_of, landing), ordered=True
+    at = _as_of(as_of, landing)
+    a = before or month_cutoff(at)
+    b = after or landing.agg(F.max("load_suffix")).first()[0]
+    rep_a = reporting.ar_aging_history(staging.stg_invoices_as_of_load(landing, a), at)
+    rep_b = reporting.ar_aging_history(staging.stg_invoices_as_of_load(landing, b), at)
+    return reporting.ar_restatement_between_loads(rep_a, rep_b)
+
+
+# Both schema versions
+
+
+def union_schema_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_versions(landing_v1(spark, tables_dir), landing_v2(spark, tables_dir))
+
+
+def stg_invoices_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stg_invoices(union_schema_versions(spark, tables_dir))
+
+
+def ar_aging_history_all_versions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    v1, v2 = landing_v1(spark, tables_dir), landing_v2(spark, tables_dir)
+    stg = staging.stg_invoices(union_versions(v1, v2))
+    return reporting.ar_aging_history(stg, _as_of(as_of, v1, v2), ordered=True)
+
+
+# Documents and ingest
+
+
+def read_invoice_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.read_invoice_envelopes(invoice_files(spark, tables_dir))
+
+
+def validate_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.validate_invoice_files(invoice_files(spark, tables_dir))
+
+
+def ingest_invoice_files(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the delivered documents in a landing root; returns the landed v1 rows."""
+    root = landing_root or work_folder(spark, "landing")
+    ingest.ingest_invoice_files(spark, invoice_files(spark, tables_dir), root)
+    return ingest.read_landed(spark, root, "v1")
+
+
+def files_to_aging_report(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Delivered documents to the daily aging report, through landing and the warehouse."""
+    base = root or work_folder(spark, "files-to-report")
+    files = invoice_files(spark, tables_dir)
+    landing_root = f"{base}/landing"
+    ingest.ingest_invoice_files(spark, files, landing_root)
+    paths = ingest.LandingPaths(landing_root)
+    v1 = ingest.read_landed(spark, landing_root, "v1")
+    v2 = ingest.read_landed(spark, landing_root, "v2")
+    at = _as_of(as_of, v1, v2)
+    landings = {}
+    for name, df in (("v1", v1), ("v2", v2)):
+        if df.limit(1).count() > 0:
+            landings[name] = paths.landing(name)
+    warehouse.build_warehouse(
+        spark, landings, f"{base}/warehouse", at, stop_downstream=False
     )
+    return spark.read.parquet(f"{base}/warehouse/reporting/ar_aging_history")
 
 
-def ar_aging_on_date(spark: SparkSession, tables_dir: str, report_date=None, as_of=None) -> DataFrame:
+def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     landing = landing_v1(spark, tables_dir)
     at = _as_of(as_of, landing)
-    day = to_date_value(report_date) if report_date is not None else at
-    return reporting.ar_aging_on_date(staging.stg_invoices(landing), day, at)
+    return warehouse.build_warehouse(
+        spark,
+        {"v1": table_path(tables_dir, "invoice_versions")},
+        root or work_folder(spark, "warehouse"),
+        at,
+    )
+
+
+def newest_arrival_suffix(files: DataFrame) -> str:
+    return files.agg(F.max(batch_name("arrived_at"))).first()[0]

@@ -144,3 +144,365 @@ AR_AGING_ON_DATE = (
     f"WITH {_stg()}, {_PAY}, {_hist(_as_of())}, {_report()} "
     f"SELECT {_REPORT_COLUMNS} FROM report, params WHERE report.report_date = params.as_of"
 )
+
+
+def _base(source: str = "invoice_versions", as_of_sql: str | None = None) -> str:
+    return f"WITH {_stg(source)}, {_PAY}, {_hist(as_of_sql or _as_of())}"
+
+
+AR_AGING_MONTH_END = (
+    f"{_base()}, {_report()} SELECT {_REPORT_COLUMNS} FROM report "
+    "WHERE report_date = last_day(report_date)"
+)
+
+AR_AGING_BY_CUSTOMER_ID = (
+    f"{_base()}, {_report('customer_id', True)} "
+    "SELECT report_date, customer_id, AR_current, AR_0_30, AR_31_60, AR_61plus FROM report"
+)
+
+AR_TOTALS_DAILY = f"""{_base()}, {_report()}
+SELECT report_date,
+  CAST(sum(AR_current) AS DECIMAL(38, 9)) AS AR_current,
+  CAST(sum(AR_0_30) AS DECIMAL(38, 9)) AS AR_0_30,
+  CAST(sum(AR_31_60) AS DECIMAL(38, 9)) AS AR_31_60,
+  CAST(sum(AR_61plus) AS DECIMAL(38, 9)) AS AR_61plus,
+  CAST(sum(AR_current + AR_0_30 + AR_31_60 + AR_61plus) AS DECIMAL(38, 9)) AS total_outstanding,
+  count(*) FILTER (WHERE AR_current <> 0 OR AR_0_30 <> 0 OR AR_31_60 <> 0 OR AR_61plus <> 0)
+    AS customer_count
+FROM report GROUP BY report_date"""
+
+AR_AGING_CUSTOM_BUCKETS = f"""{_base()}, {_report()}
+SELECT report_date, customer_name, 0 AS bucket, AR_current AS amount FROM report
+UNION ALL SELECT report_date, customer_name, 1, AR_0_30 FROM report
+UNION ALL SELECT report_date, customer_name, 2, AR_31_60 FROM report
+UNION ALL SELECT report_date, customer_name, 3, AR_61plus FROM report"""
+
+TOP_DEBTORS_ON_DATE = f"""{_base()}, {_report()},
+totals AS (
+  SELECT r.*, CAST(AR_current + AR_0_30 + AR_31_60 + AR_61plus AS DECIMAL(38, 9)) AS total
+  FROM report r, params WHERE r.report_date = params.as_of AND r.customer_name IS NOT NULL
+),
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY total DESC, customer_name ASC) AS INTEGER) AS rank
+  FROM totals
+)
+SELECT rank, customer_name, total, AR_current, AR_0_30, AR_31_60, AR_61plus FROM top WHERE rank <= 10"""
+
+INVOICE_BALANCE_ON_DATE = (
+    f"{_base()} SELECT {_HIST_COLUMNS} FROM hist, params WHERE hist.report_date = params.as_of"
+)
+
+OPEN_INVOICES_ON_DATE = f"""{_base()}
+SELECT invoice_id, customer_name, invoice_due_date,
+  CAST(report_date - invoice_due_date AS INTEGER) AS days_past_due,
+  CASE WHEN report_date - invoice_due_date < 0 THEN 'AR_current'
+    WHEN report_date - invoice_due_date <= 30 THEN 'AR_0_30'
+    WHEN report_date - invoice_due_date <= 60 THEN 'AR_31_60' ELSE 'AR_61plus' END AS bucket,
+  invoice_amount_outstanding
+FROM hist, params WHERE hist.report_date = params.as_of AND invoice_amount_outstanding <> 0"""
+
+OVERPAID_INVOICES_ON_DATE = f"""{_base()}
+SELECT invoice_id, customer_name, invoice_amount_total, invoice_amount_paid_to_date,
+  CAST(-invoice_amount_outstanding AS DECIMAL(38, 9)) AS credit
+FROM hist, params WHERE hist.report_date = params.as_of AND invoice_amount_outstanding < 0"""
+
+AR_DAILY_MOVEMENTS = f"""{_base()},
+steps AS (
+  SELECT report_date, invoice_id,
+    CASE WHEN report_date = invoice_issue_date + 1 THEN invoice_amount_total ELSE 0 END AS invoiced,
+    invoice_amount_paid_to_date - coalesce(lag(invoice_amount_paid_to_date) OVER (
+      PARTITION BY invoice_id ORDER BY report_date), 0) AS collected,
+    invoice_amount_outstanding
+  FROM hist
+)
+SELECT report_date, CAST(sum(invoiced) AS DECIMAL(38, 9)) AS invoiced,
+  CAST(sum(collected) AS DECIMAL(38, 9)) AS collected,
+  CAST(sum(invoice_amount_outstanding) AS DECIMAL(38, 9)) AS outstanding
+FROM steps GROUP BY report_date"""
+
+AR_ROLLFORWARD_MONTHLY = f"""{_base()},
+bounds AS (SELECT min(report_date) AS first_day, max(report_date) AS last_day FROM hist),
+months AS (
+  SELECT CAST(m AS DATE) AS month FROM bounds,
+    generate_series(CAST(date_trunc('month', first_day) AS TIMESTAMP),
+      CAST(date_trunc('month', last_day) AS TIMESTAMP), INTERVAL 1 MONTH) g(m)
+),
+names AS (SELECT DISTINCT customer_name FROM hist),
+closing_day AS (
+  SELECT month, least(CAST(last_day(month) AS DATE), (SELECT last_day FROM bounds)) AS day FROM months
+),
+grid AS (SELECT n.customer_name, c.month, c.day FROM names n CROSS JOIN closing_day c),
+closing AS (
+  SELECT g.customer_name, g.month,
+    CAST(coalesce(sum(h.invoice_amount_outstanding), 0) AS DECIMAL(38, 9)) AS closing
+  FROM grid g LEFT JOIN hist h
+    ON h.customer_name IS NOT DISTINCT FROM g.customer_name AND h.report_date = g.day
+  GROUP BY 1, 2
+),
+invoiced AS (
+  SELECT g.customer_name, g.month,
+    CAST(coalesce(sum(i.total), 0) AS DECIMAL(38, 9)) AS invoiced
+  FROM grid g LEFT JOIN inv i
+    ON i.customer_name IS NOT DISTINCT FROM g.customer_name
+    AND date_trunc('month', i.invoice_issue_date + 1) = g.month
+  GROUP BY 1, 2
+),
+rolled AS (
+  SELECT c.customer_name, c.month,
+    CAST(coalesce(lag(c.closing) OVER (PARTITION BY c.customer_name ORDER BY c.month), 0) AS DECIMAL(38, 9)) AS opening,
+    i.invoiced, c.closing
+  FROM closing c JOIN invoiced i
+    ON i.customer_name IS NOT DISTINCT FROM c.customer_name AND i.month = c.month
+)
+SELECT customer_name, month, opening, invoiced,
+  CAST(opening + invoiced - closing AS DECIMAL(38, 9)) AS collected, closing
+FROM rolled"""
+
+INVOICE_STATUS_DAILY_COUNTS = f"""{_base()}
+SELECT report_date, invoice_payment_status, count(*) AS invoices,
+  CAST(sum(invoice_amount_outstanding) AS DECIMAL(38, 9)) AS outstanding
+FROM hist GROUP BY 1, 2"""
+
+INVOICE_PAYMENT_SEGMENTS = f"""{_base()},
+marked AS (
+  SELECT *, CASE WHEN lag(invoice_amount_paid_to_date) OVER w IS DISTINCT FROM invoice_amount_paid_to_date
+    THEN 1 ELSE 0 END AS starts
+  FROM hist WINDOW w AS (PARTITION BY invoice_id ORDER BY report_date)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY invoice_id ORDER BY report_date) AS run FROM marked
+)
+SELECT invoice_id, min(report_date) AS from_date, max(report_date) AS to_date,
+  any_value(invoice_amount_paid_to_date) AS paid, any_value(invoice_amount_outstanding) AS outstanding,
+  any_value(invoice_payment_status) AS status
+FROM numbered GROUP BY invoice_id, run"""
+
+INVOICE_SETTLEMENT_DATES = f"""{_base()},
+per AS (
+  SELECT invoice_id, any_value(customer_name) AS customer_name,
+    any_value(invoice_issue_date) AS issue, any_value(invoice_due_date) AS due,
+    min(report_date) FILTER (WHERE invoice_payment_status = 'Paid') AS first_paid_date,
+    bool_or(invoice_payment_status = 'Paid' AND report_date = (SELECT as_of FROM params)) AS paid_at_as_of
+  FROM hist GROUP BY invoice_id
+)
+SELECT invoice_id, customer_name, first_paid_date,
+  CAST(first_paid_date - issue AS INTEGER) AS days_to_settle,
+  CAST(first_paid_date - due AS INTEGER) AS days_past_due_at_settlement,
+  paid_at_as_of
+FROM per"""
+
+INVOICE_SOURCE_RECONCILIATION = f"""{_base()},
+joined AS (
+  SELECT d.invoice_id, d.invoice_status, h.invoice_payment_status AS derived_status,
+    d.current_invoice_amount_due, h.invoice_amount_outstanding AS outstanding
+  FROM stg d JOIN hist h ON h.invoice_id = d.invoice_id, params
+  WHERE h.report_date = params.as_of AND d.invoice_id IS NOT NULL
+)
+SELECT *, invoice_status IS DISTINCT FROM derived_status AS status_differs,
+  current_invoice_amount_due IS DISTINCT FROM outstanding AS amount_differs
+FROM joined
+WHERE invoice_status IS DISTINCT FROM derived_status
+  OR current_invoice_amount_due IS DISTINCT FROM outstanding"""
+
+PAYMENT_DATE_ANOMALIES = f"""{_base()},
+r AS (
+  SELECT p.payment_id, p.invoice_id, p.payment_date, d.invoice_issue_date, p.payment_amount,
+    CASE WHEN p.payment_date IS NULL THEN 'undated'
+      WHEN p.payment_date < d.invoice_issue_date THEN 'before_issue'
+      WHEN p.payment_date > params.as_of THEN 'after_as_of' END AS reason
+  FROM pay p JOIN stg d ON d.invoice_id = p.invoice_id, params
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+UNIDENTIFIED_PAYMENT_ALLOCATIONS = f"""WITH {_stg()},
+el AS (
+  SELECT s.invoice_id, s.customer_name, CAST(i.i AS INTEGER) AS position,
+    s.payment_allocations[i.i + 1] AS a
+  FROM stg s, range(CAST(coalesce(len(s.payment_allocations), 0) AS BIGINT)) AS i(i)
+)
+SELECT invoice_id, customer_name, position,
+  CASE WHEN a.payment IS NULL THEN 'null_payment' ELSE 'null_payment_id' END AS reason,
+  TRY_CAST(substr(a.payment.paidOnDate, 1, 10) AS DATE) AS payment_date,
+  a.payment.totalAmount AS amount
+FROM el WHERE a.payment IS NULL OR a.payment.id IS NULL"""
+
+CASH_RECEIPTS_DAILY = f"""WITH {_stg()}, {_PAY}
+SELECT payment_date, count(*) AS payments,
+  CAST(coalesce(sum(payment_amount) FILTER (WHERE payment_amount > 0), 0) AS DECIMAL(38, 9)) AS received,
+  CAST(coalesce(sum(-payment_amount) FILTER (WHERE payment_amount < 0), 0) AS DECIMAL(38, 9)) AS refunded,
+  CAST(coalesce(sum(payment_amount) FILTER (WHERE payment_amount > 0), 0)
+    - coalesce(sum(-payment_amount) FILTER (WHERE payment_amount < 0), 0) AS DECIMAL(38, 9)) AS net
+FROM pay WHERE payment_date IS NOT NULL GROUP BY payment_date"""
+
+CUSTOMER_NAME_CONFLICTS = f"""WITH {_stg()},
+d AS (SELECT customer_id, customer_name FROM stg WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL)
+SELECT 'id_many_names' AS kind, customer_id AS value,
+  list_sort(list_distinct(list(customer_name))) AS variants, count(*) AS invoices
+FROM d GROUP BY customer_id HAVING count(DISTINCT customer_name) >= 2
+UNION ALL
+SELECT 'name_many_ids', customer_name, list_sort(list_distinct(list(customer_id))), count(*)
+FROM d GROUP BY customer_name HAVING count(DISTINCT customer_id) >= 2"""
+
+CUSTOMER_ENTITY_RESOLUTION = f"""WITH RECURSIVE {_stg()},
+pairs AS (
+  SELECT DISTINCT customer_id, customer_name FROM stg
+  WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst
+  FROM pairs a JOIN pairs b ON a.customer_name = b.customer_name
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+),
+ent AS (SELECT src AS customer_id, min(dst) AS entity_id FROM reach GROUP BY src),
+sizes AS (
+  SELECT e.entity_id, count(DISTINCT p.customer_id) AS entity_ids,
+    count(DISTINCT p.customer_name) AS entity_names
+  FROM ent e JOIN pairs p ON p.customer_id = e.customer_id GROUP BY e.entity_id
+)
+SELECT e.customer_id, e.entity_id, s.entity_ids, s.entity_names
+FROM ent e JOIN sizes s ON s.entity_id = e.entity_id"""
+
+PAYMENT_ID_DUPLICATES = f"""WITH {_stg()}, {_PAY}
+SELECT payment_id, count(*) AS occurrences FROM pay WHERE payment_id IS NOT NULL
+GROUP BY payment_id HAVING count(*) > 1"""
+
+ORPHAN_PAYMENTS = f"""WITH {_stg()}, {_PAY}
+SELECT p.* FROM pay p
+WHERE p.invoice_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg d WHERE d.invoice_id = p.invoice_id)"""
+
+NULL_INVOICE_ID_ROWS = f"WITH {_stg()} SELECT {_DIM_COLUMNS} FROM stg WHERE invoice_id IS NULL"
+
+REPORT_GRAIN_VIOLATIONS = f"""{_base()}, {_report()},
+g AS (SELECT customer_name || strftime(report_date, '%Y-%m-%d') AS grain FROM report)
+SELECT 'not_null' AS kind, CAST(NULL AS VARCHAR) AS grain, count(*) AS rows FROM g
+WHERE grain IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', grain, count(*) FROM g WHERE grain IS NOT NULL GROUP BY grain HAVING count(*) > 1"""
+
+WAREHOUSE_CHECK_SUITE = f"""{_base()}, {_report()},
+hg AS (SELECT invoice_id || strftime(report_date, '%Y-%m-%d') AS g FROM hist),
+rg AS (SELECT customer_name || strftime(report_date, '%Y-%m-%d') AS g FROM report),
+results AS (
+  SELECT 'stg_invoices' AS model, 'unique' AS check_name, 'invoice_id' AS column_name,
+    (SELECT count(*) FROM (SELECT invoice_id FROM stg WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_invoices', 'not_null', 'invoice_id', (SELECT count(*) FROM stg WHERE invoice_id IS NULL)
+  UNION ALL SELECT 'dim_invoices', 'unique', 'invoice_id',
+    (SELECT count(*) FROM (SELECT invoice_id FROM stg WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_invoices', 'not_null', 'invoice_id', (SELECT count(*) FROM stg WHERE invoice_id IS NULL)
+  UNION ALL SELECT 'fct_invoice_payments', 'unique', 'payment_id',
+    (SELECT count(*) FROM (SELECT payment_id FROM pay WHERE payment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fct_invoice_payments', 'not_null', 'payment_id', (SELECT count(*) FROM pay WHERE payment_id IS NULL)
+  UNION ALL SELECT 'fct_invoice_payments', 'not_null', 'invoice_id', (SELECT count(*) FROM pay WHERE invoice_id IS NULL)
+  UNION ALL SELECT 'fct_invoice_payments', 'relationships', 'invoice_id',
+    (SELECT count(*) FROM pay p WHERE p.invoice_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM stg d WHERE d.invoice_id = p.invoice_id))
+  UNION ALL SELECT 'fct_invoice_balance_history', 'unique', 'invoice_id+report_date',
+    (SELECT count(*) FROM (SELECT g FROM hg WHERE g IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fct_invoice_balance_history', 'not_null', 'invoice_id+report_date',
+    (SELECT count(*) FROM hg WHERE g IS NULL)
+  UNION ALL SELECT 'ar_aging_history', 'unique', 'customer_name+report_date',
+    (SELECT count(*) FROM (SELECT g FROM rg WHERE g IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'ar_aging_history', 'not_null', 'customer_name+report_date',
+    (SELECT count(*) FROM rg WHERE g IS NULL)
+)
+SELECT model, check_name, column_name, failures, failures = 0 AS passed FROM results"""
+
+LOAD_RECEIPTS = """
+SELECT 'invoices_v1' AS landing, load_suffix, count(*) AS rows_loaded, count(DISTINCT id) AS distinct_ids
+FROM invoice_versions GROUP BY load_suffix
+UNION ALL
+SELECT 'invoices_v2', load_suffix, count(*), count(DISTINCT id) FROM invoice_versions_v2 GROUP BY load_suffix"""
+
+LANDING_EXACT_DUPLICATES = """
+SELECT id, load_suffix, modifiedDate, copies FROM (
+  SELECT id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
+    paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix, count(*) AS copies
+  FROM invoice_versions
+  GROUP BY id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
+    paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix
+) WHERE copies > 1"""
+
+STALE_VERSION_REPLAYS = f"""WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_PRECEDENCE}) AS rn
+  FROM invoice_versions WHERE id IS NOT NULL
+),
+kept AS (SELECT id, load_suffix AS kept_load_suffix, modifiedDate AS kept_modified FROM ranked WHERE rn = 1),
+newest AS (
+  SELECT id, max(modifiedDate) AS newest_modified,
+    arg_max(load_suffix, modifiedDate || '|' || load_suffix) AS newest_load_suffix
+  FROM invoice_versions WHERE id IS NOT NULL AND modifiedDate IS NOT NULL GROUP BY id
+)
+SELECT k.id AS invoice_id, kept_load_suffix, kept_modified, newest_modified, newest_load_suffix
+FROM kept k JOIN newest n ON n.id = k.id
+WHERE k.kept_modified IS NULL OR n.newest_modified > k.kept_modified"""
+
+VERSION_ARRIVAL_LAG = """
+WITH l AS (
+  SELECT load_suffix,
+    CAST(strptime(substr(load_suffix, 1, 10), '%Y_%m_%d') AS DATE)
+      - TRY_CAST(substr(modifiedDate, 1, 10) AS DATE) AS lag
+  FROM invoice_versions
+)
+SELECT load_suffix, count(*) AS rows, count(lag) AS dated_rows, count(*) FILTER (WHERE lag > 7) AS late_rows,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY load_suffix"""
+
+_ASC = _PRECEDENCE.replace("DESC NULLS LAST", "ASC NULLS FIRST").replace(" DESC,", " ASC,")
+
+INVOICE_VERSION_HISTORY = f"""WITH d AS (
+  SELECT DISTINCT id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
+    paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix
+  FROM invoice_versions WHERE id IS NOT NULL
+),
+v AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY {_ASC}) AS INTEGER) AS version_number,
+    lead(load_suffix) OVER (PARTITION BY id ORDER BY {_ASC}) AS current_until
+  FROM d
+)
+SELECT id AS invoice_id, version_number, load_suffix AS current_from, current_until, modifiedDate,
+  totalAmount AS total,
+  CAST(coalesce(list_sum(list_transform(list_filter(paymentAllocations,
+    lambda a: a.payment IS NOT NULL AND a.payment.id IS NOT NULL),
+    lambda a: coalesce(a.payment.totalAmount, 0))), 0) AS DECIMAL(38, 9)) AS paid_total,
+  current_until IS NULL AS is_current
+FROM v"""
+
+_MONTH_CUTOFF = (
+    "(SELECT strftime(date_trunc('month', CAST(strptime(substr(max(load_suffix), 1, 10), '%Y_%m_%d') AS DATE))"
+    " - INTERVAL 1 DAY, '%Y_%m_%d') || '_23_59_59' FROM invoice_versions)"
+)
+
+STG_INVOICES_AS_OF_LOAD = (
+    f"WITH {_stg(f'(SELECT * FROM invoice_versions WHERE load_suffix <= {_MONTH_CUTOFF})')} "
+    f"SELECT {_STG_COLUMNS} FROM stg"
+)
+
+_UNION = """(
+  SELECT id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
+    paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix, 'v1' AS schema_version
+  FROM invoice_versions
+  UNION ALL
+  SELECT id, invoiceNumber,
+    CASE WHEN customerId IS NULL AND customerName IS NULL THEN NULL
+      ELSE {'id': customerId, 'companyName': customerName} END,
+    issueDate, dueDate, modifiedDate, sourceModifiedDate, paidOnDate, totalAmount, amountDue,
+    status, paymentAllocations, load_suffix, 'v2'
+  FROM invoice_versions_v2
+)"""
+
+UNION_SCHEMA_VERSIONS = f"SELECT * FROM {_UNION}"
+
+STG_INVOICES_ALL_VERSIONS = f"WITH {_stg(_UNION)} SELECT {_STG_COLUMNS} FROM stg"
+
+_AS_OF_BOTH = (
+    "(SELECT CAST(strptime(substr(max(load_suffix), 1, 10), '%Y_%m_%d') AS DATE) AS as_of FROM "
+    "(SELECT load_suffix FROM invoice_versions UNION ALL SELECT load_suffix FROM invoice_versions_v2))"
+)
+
+AR_AGING_HISTORY_ALL_VERSIONS = (
+    f"{_base(_UNION, _AS_OF_BOTH)}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
+)

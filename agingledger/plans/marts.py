@@ -68,13 +68,16 @@ def fct_invoice_payments(stg: DataFrame) -> DataFrame:
     )
 
 
-def invoice_segments(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def invoice_segments(
+    stg: DataFrame, as_of: dt.date | str | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Invoices with a history at ``as_of`` and their paid-amount runs.
 
     Columns: the invoice's ids, names and dates, ``invoice_amount_total`` with
     NULL read as 0, ``total`` (the same) and ``segments``
     (``array<struct<from_date, to_date, paid>>``).  Only invoices issued
     before ``as_of`` have a history; the work stays inside each invoice row.
+    ``extra`` names further staging columns to carry along.
     """
     cutoff = date_lit(as_of)
     issued = stg.where(
@@ -90,6 +93,7 @@ def invoice_segments(stg: DataFrame, as_of: dt.date | str | None = None) -> Data
         "invoice_due_date",
         total.alias("total"),
         "payment_allocations",
+        *extra,
     )
     return with_paid_segments(
         base, "invoice_id", "invoice_issue_date", "payment_allocations", cutoff

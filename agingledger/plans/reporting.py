@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agingledger.functions import money
@@ -13,7 +13,8 @@ from agingledger.functions.classify import BUCKET_COLUMNS, DEFAULT_EDGES, bucket
 from agingledger.functions.dates import date_lit, days_past
 from agingledger.operators.aging import expand_runs, group_changes, group_runs
 from agingledger.operators.balances import paid_on
-from agingledger.plans.marts import invoice_segments
+from agingledger.plans.marts import history_runs, invoice_segments
+from agingledger.types import MONEY
 
 REPORT_COLUMNS = ["report_date", "customer_name", *BUCKET_COLUMNS]
 
@@ -105,3 +106,191 @@ def ar_aging_on_date(
         .where(in_range)
         .select(day.alias("report_date"), "customer_name", *BUCKET_COLUMNS)
     )
+
+
+def _running_by_day(changes: DataFrame, values: list[str], as_of: Column, partition: list[str]) -> DataFrame:
+    """Running totals of per-day changes as runs ``*partition, from_date, to_date, *values``.
+
+    Without a partition the window holds one row per report day at most:
+    its size is bounded by the calendar, not by the data.
+    """
+    w = Window.partitionBy(*partition).orderBy("day") if partition else Window.orderBy("day")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        *partition,
+        F.col("day").alias("from_date"),
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), as_of).alias("to_date"),
+        *[F.sum(v).over(upto).cast(changes.schema[v].dataType).alias(v) for v in values],
+    )
+
+
+def _run_edges(runs: DataFrame, values: list[str], as_of: Column, keys: list[str]) -> DataFrame:
+    """Turn runs into changes: ``+value`` on the first day, ``-value`` the day after the last."""
+    up = runs.select(*keys, F.col("from_date").alias("day"), *[F.col(v) for v in values])
+    down = runs.where(F.col("to_date") < as_of).select(
+        *keys,
+        F.date_add("to_date", 1).alias("day"),
+        *[(-F.col(v)).cast(runs.schema[v].dataType).alias(v) for v in values],
+    )
+    return up.unionByName(down)
+
+
+def ar_totals_daily(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Company-wide aging per day, and how many names owe anything."""
+    cutoff = date_lit(as_of)
+    runs = aging_runs(stg, as_of)
+    nonzero = F.greatest(*[(F.col(c) != 0).cast("long") for c in BUCKET_COLUMNS])
+    runs = runs.withColumn("customer_count", nonzero)
+    values = [*BUCKET_COLUMNS, "customer_count"]
+    changes = _run_edges(runs, values, cutoff, []).groupBy("day").agg(
+        *[F.sum(v).cast(runs.schema[v].dataType).alias(v) for v in values]
+    )
+    daily = expand_runs(_running_by_day(changes, values, cutoff, []), [], values)
+    total = money.add(
+        money.add(F.col(BUCKET_COLUMNS[0]), F.col(BUCKET_COLUMNS[1])),
+        money.add(F.col(BUCKET_COLUMNS[2]), F.col(BUCKET_COLUMNS[3])),
+    )
+    return daily.select(
+        "report_date", *BUCKET_COLUMNS, total.alias("total_outstanding"), "customer_count"
+    )
+
+
+def ar_daily_movements(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per day: newly invoiced, collected (change in paid) and total outstanding.
+
+    outstanding(d) = outstanding(d-1) + invoiced(d) - collected(d).
+    """
+    cutoff = date_lit(as_of)
+    inv = invoice_segments(stg, as_of)
+    moves = F.transform(
+        "segments",
+        lambda s, i: F.struct(
+            s["from_date"].alias("day"),
+            F.when(i == 0, F.col("total")).otherwise(money.zero()).alias("invoiced"),
+            money.sub(
+                s["paid"], F.coalesce(F.get(F.col("segments"), i - 1)["paid"], money.zero())
+            ).alias("collected"),
+        ),
+    )
+    ev = inv.select(F.inline(moves))
+    spine = inv.agg(F.date_add(F.min("invoice_issue_date"), 1).alias("first")).select(
+        F.explode(F.sequence("first", cutoff)).alias("day"),
+        money.zero().alias("invoiced"),
+        money.zero().alias("collected"),
+    )
+    per_day = ev.unionByName(spine).groupBy("day").agg(
+        money.total(F.col("invoiced")).alias("invoiced"),
+        money.total(F.col("collected")).alias("collected"),
+    )
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = money.sub(F.col("invoiced"), F.col("collected"))
+    return per_day.select(
+        F.col("day").alias("report_date"),
+        "invoiced",
+        "collected",
+        F.sum(net).over(w).cast(MONEY).alias("outstanding"),
+    )
+
+
+def invoice_status_daily_counts(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per day and payment status: how many invoices and what they still owe."""
+    cutoff = date_lit(as_of)
+    runs = history_runs(stg, as_of).select(
+        F.col("invoice_payment_status"),
+        "from_date",
+        "to_date",
+        F.lit(1).cast("long").alias("invoices"),
+        F.col("invoice_amount_outstanding").alias("outstanding"),
+    )
+    values = ["invoices", "outstanding"]
+    changes = _run_edges(runs, values, cutoff, ["invoice_payment_status"]).groupBy(
+        "invoice_payment_status", "day"
+    ).agg(F.sum("invoices").alias("invoices"), money.total(F.col("outstanding")).alias("outstanding"))
+    status_runs = _running_by_day(changes, values, cutoff, ["invoice_payment_status"])
+    return expand_runs(
+        status_runs.where(F.col("invoices") > 0), ["invoice_payment_status"], values
+    )
+
+
+def ar_rollforward_monthly(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per customer name and month: opening, invoiced, collected and closing balance."""
+    cutoff = date_lit(as_of)
+    inv = invoice_segments(stg, as_of)
+    deltas = F.transform(
+        "segments",
+        lambda s, i: F.struct(
+            F.trunc(s["from_date"], "month").alias("month"),
+            F.when(i == 0, F.col("total")).otherwise(money.zero()).alias("invoiced"),
+            money.sub(
+                F.coalesce(F.get(F.col("segments"), i - 1)["paid"], money.zero()), s["paid"]
+            ).alias("change"),
+        ),
+    )
+    ev = inv.select("customer_name", F.inline(deltas)).select(
+        "customer_name", "month", "invoiced",
+        money.add(F.col("invoiced"), F.col("change")).alias("change"),
+    )
+    first_month = F.trunc(first_report_day(inv), "month")
+    spine = inv.select("customer_name").distinct().select(
+        "customer_name",
+        F.explode(
+            F.sequence(first_month, F.trunc(cutoff, "month"), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month"),
+        money.zero().alias("invoiced"),
+        money.zero().alias("change"),
+    )
+    monthly = ev.unionByName(spine).groupBy("customer_name", "month").agg(
+        money.total(F.col("invoiced")).alias("invoiced"),
+        money.total(F.col("change")).alias("change"),
+    )
+    w = Window.partitionBy("customer_name").orderBy("month")
+    closing = F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = monthly.select(
+        "customer_name", "month", "invoiced", closing.cast(MONEY).alias("closing")
+    ).withColumn("opening", F.coalesce(F.lag("closing").over(w), money.zero()))
+    collected = money.sub(money.add(F.col("opening"), F.col("invoiced")), F.col("closing"))
+    return out.select(
+        "customer_name", "month", "opening", "invoiced", collected.alias("collected"), "closing"
+    )
+
+
+def top_debtors_on_date(
+    stg: DataFrame, day: dt.date | str, as_of: dt.date | str | None = None, k: int = 10
+) -> DataFrame:
+    """The ``k`` customer names owing the most on ``day``, with their bucket split.
+
+    ``orderBy(...).limit(k)`` keeps only ``k`` rows per partition before the
+    final merge, so no task sees more than ``k`` rows per input partition.
+    """
+    total = money.add(
+        money.add(F.col(BUCKET_COLUMNS[0]), F.col(BUCKET_COLUMNS[1])),
+        money.add(F.col(BUCKET_COLUMNS[2]), F.col(BUCKET_COLUMNS[3])),
+    )
+    rows = ar_aging_on_date(stg, day, as_of).where(F.col("customer_name").isNotNull())
+    top = rows.withColumn("total", total).orderBy(F.desc("total"), F.asc("customer_name")).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("total"), F.asc("customer_name")))
+    return top.select(rank.alias("rank"), "customer_name", "total", *BUCKET_COLUMNS)
+
+
+def ar_restatement_between_loads(
+    report_before: DataFrame, report_after: DataFrame
+) -> DataFrame:
+    """Report cells that differ between two reports, or exist in only one.
+
+    Both reports are tagged, unioned and grouped by cell: one aggregation
+    instead of a full outer join, and NULL names fall into one group.
+    """
+    names = {"AR_current": "current", "AR_0_30": "0_30", "AR_31_60": "31_60", "AR_61plus": "61plus"}
+    tagged = report_before.withColumn("_side", F.lit(0)).unionByName(
+        report_after.withColumn("_side", F.lit(1))
+    )
+    aggs = [F.max(F.col("_side") == 0).alias("_in_before"), F.max(F.col("_side") == 1).alias("_in_after")]
+    for c, n in names.items():
+        aggs.append(F.max(F.when(F.col("_side") == 0, F.col(c))).alias(f"before_{n}"))
+        aggs.append(F.max(F.when(F.col("_side") == 1, F.col(c))).alias(f"after_{n}"))
+    cells = tagged.groupBy("report_date", "customer_name").agg(*aggs)
+    differs = (F.col("_in_before") != F.col("_in_after"))
+    for n in names.values():
+        differs = differs | ~F.col(f"before_{n}").eqNullSafe(F.col(f"after_{n}"))
+    cols = [f"before_{n}" for n in names.values()] + [f"after_{n}" for n in names.values()]
+    return cells.where(differs).select("report_date", "customer_name", *cols)

@@ -29,14 +29,23 @@ def build_session(app_name: str = "agingledger", master: str | None = None, **co
     return b.getOrCreate()
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run below the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); a job that needs to write intermediate tables
-    fails rather than fall back to a machine-local path.
+    It is ``spark.checkpoint.dir`` when set (or the context's checkpoint
+    directory); otherwise a folder below the session's warehouse directory,
+    which is where the session writes its tables anyway.  The context's
+    checkpoint directory is set to it when unset, so ``checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_agingledger"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job below the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
