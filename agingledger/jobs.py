@@ -357,3 +357,46 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str
 
 def newest_arrival_suffix(files: DataFrame) -> str:
     return files.agg(F.max(batch_name("arrived_at"))).first()[0]
+
+
+# Streaming
+
+
+def stream_ingest_invoice_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land the delivered documents through the exactly-once stream; returns the landed v1 rows."""
+    from agingledger.streaming.ingest import run_stream_ingest
+
+    base = root or work_folder(spark, "stream-ingest")
+    run_stream_ingest(
+        spark, tables_dir, f"{base}/landing", f"{base}/checkpoints", file_glob="invoice_files.parquet"
+    )
+    return ingest.read_landed(spark, f"{base}/landing", "v1")
+
+
+def streaming_latest_invoice_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the landed snapshots through the per-invoice state; returns the current rows."""
+    from agingledger.streaming import state
+
+    base = root or work_folder(spark, "latest-state")
+    snapshots = state.snapshot_stream(spark, tables_dir, "invoice_versions.parquet")
+    q = state.start_latest_state(snapshots, f"{base}/changelog", f"{base}/checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return state.read_latest_state(spark, f"{base}/changelog")
+
+
+def streaming_customer_outstanding(
+    spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None
+) -> DataFrame:
+    """Stream the landed snapshots into per-name totals owed on ``as_of``."""
+    from agingledger.streaming import state
+
+    at = _as_of(as_of, landing_v1(spark, tables_dir))
+    base = root or work_folder(spark, "customer-outstanding")
+    snapshots = state.snapshot_stream(spark, tables_dir, "invoice_versions.parquet")
+    q = state.start_customer_outstanding(snapshots, at, f"{base}/deltas", f"{base}/checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return state.read_customer_outstanding(spark, f"{base}/deltas")

@@ -506,3 +506,10 @@ _AS_OF_BOTH = (
 AR_AGING_HISTORY_ALL_VERSIONS = (
     f"{_base(_UNION, _AS_OF_BOTH)}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
 )
+
+STREAMING_LATEST_INVOICE_STATE = STG_INVOICES
+
+STREAMING_CUSTOMER_OUTSTANDING = f"""{_base()}
+SELECT customer_name, CAST(sum(invoice_amount_outstanding) AS DECIMAL(38, 9)) AS outstanding,
+  count(*) AS invoices
+FROM hist, params WHERE hist.report_date = params.as_of GROUP BY customer_name"""

@@ -25,8 +25,11 @@ STG_COLUMNS = [
 ]
 
 
-def flatten_snapshot(rows: DataFrame) -> DataFrame:
-    """Rename and type a v1-shaped snapshot; ``sourceModifiedDate`` is dropped."""
+def flatten_snapshot(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and type a v1-shaped snapshot; ``sourceModifiedDate`` is dropped.
+
+    ``keep`` names further columns to carry along unchanged.
+    """
     return rows.select(
         F.col("id").alias("invoice_id"),
         F.col("invoiceNumber").alias("invoice_number"),
@@ -40,6 +43,7 @@ def flatten_snapshot(rows: DataFrame) -> DataFrame:
         F.col("amountDue").alias("current_invoice_amount_due"),
         F.col("status").alias("invoice_status"),
         F.col("paymentAllocations").alias("payment_allocations"),
+        *keep,
     )
 
 
