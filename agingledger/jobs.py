@@ -400,3 +400,51 @@ def streaming_customer_outstanding(
     if q.exception() is not None:
         raise q.exception()
     return state.read_customer_outstanding(spark, f"{base}/deltas")
+
+
+# Incremental maintenance
+
+
+def _merge_steps(landing: DataFrame, as_of: dt.date) -> list[tuple[str, str]]:
+    """Batch-name ranges to merge in order: everything before ``as_of``'s month, then each week of it."""
+    start = as_of.replace(day=1)
+    steps = [("", month_cutoff(as_of))]
+    lo = month_cutoff(as_of)
+    day = start
+    while day <= as_of:
+        hi = min(day + dt.timedelta(days=6), as_of).strftime("%Y_%m_%d_23_59_59")
+        steps.append((lo, hi))
+        lo = hi
+        day += dt.timedelta(days=7)
+    steps.append((lo, "￿"))
+    return steps
+
+
+def incremental_stg_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build staging by merging batches step by step instead of ranking all batches at once."""
+    from agingledger.plans.incremental import StagingStore
+
+    landing = landing_v1(spark, tables_dir)
+    store = StagingStore(spark, root or work_folder(spark, "staging-merge"))
+    for lo, hi in _merge_steps(landing, newest_load_date(landing)):
+        store.merge(landing.where((F.col("load_suffix") > lo) & (F.col("load_suffix") <= hi)))
+    return store.current()
+
+
+def incremental_aging_refresh(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Store the report as of the end of last month, then refresh it to ``as_of`` over all batches."""
+    from agingledger.plans import incremental
+
+    landing = landing_v1(spark, tables_dir)
+    at = _as_of(as_of, landing)
+    cutoff = month_cutoff(at)
+    earlier = at.replace(day=1) - dt.timedelta(days=1)
+    path = f"{root or work_folder(spark, 'aging-refresh')}/ar_aging_history"
+    stg_before = staging.stg_invoices_as_of_load(landing, cutoff)
+    incremental.write_report(spark, reporting.ar_aging_history(stg_before, earlier), path, replace_all=True)
+    refreshed = incremental.refresh_report(
+        spark, path, stg_before, staging.stg_invoices(landing), earlier, at
+    )
+    if not incremental.report_grain_ok(refreshed):
+        raise RuntimeError("refreshed report repeats a customer-and-day key")
+    return refreshed

@@ -106,7 +106,9 @@ def group_changes(
     opening = F.array(
         F.struct(first_day.alias("day"), F.lit(0).alias("bucket"), money.zero().alias("amount"))
     ).cast(_CHANGE)
-    ev = invoices.select(F.col(group), F.explode(F.concat(opening, changes)).alias("c"))
+    ev = invoices.select(F.col(group), F.explode(F.concat(opening, changes)).alias("c")).where(
+        F.col("c.day") <= as_of
+    )
     amount = F.col("c.amount")
     if not null_group_counts:
         amount = F.when(F.col(group).isNull(), money.zero()).otherwise(amount)
@@ -136,8 +138,12 @@ def group_runs(changes: DataFrame, group: str, as_of: Column) -> DataFrame:
 
 
 def expand_runs(runs: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """One row per day of each run: ``report_date, *key, *values``."""
-    return runs.select(
+    """One row per day of each run: ``report_date, *key, *values``.
+
+    Empty runs (``from_date > to_date``) are dropped first, since ``sequence``
+    would count down over them.
+    """
+    return runs.where(F.col("from_date") <= F.col("to_date")).select(
         F.explode(F.sequence("from_date", "to_date")).alias("report_date"),
         *[F.col(k) for k in key],
         *[F.col(v) for v in values],

@@ -513,3 +513,9 @@ STREAMING_CUSTOMER_OUTSTANDING = f"""{_base()}
 SELECT customer_name, CAST(sum(invoice_amount_outstanding) AS DECIMAL(38, 9)) AS outstanding,
   count(*) AS invoices
 FROM hist, params WHERE hist.report_date = params.as_of GROUP BY customer_name"""
+
+INCREMENTAL_STG_MERGE = STG_INVOICES
+
+INCREMENTAL_AGING_REFRESH = (
+    f"WITH {_stg()}, {_PAY}, {_hist(_as_of())}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
+)
