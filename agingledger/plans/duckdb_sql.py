@@ -519,3 +519,190 @@ INCREMENTAL_STG_MERGE = STG_INVOICES
 INCREMENTAL_AGING_REFRESH = (
     f"WITH {_stg()}, {_PAY}, {_hist(_as_of())}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
 )
+
+
+# Delivered documents.  JSON numbers are BIGINT, UBIGINT, HUGEINT or DOUBLE
+# to DuckDB; text values are VARCHAR and JSON null is NULL.
+
+_V1_KEYS = (
+    "['id', 'invoiceNumber', 'customerRef', 'issueDate', 'dueDate', 'modifiedDate', "
+    "'sourceModifiedDate', 'paidOnDate', 'totalAmount', 'amountDue', 'status', 'paymentAllocations']"
+)
+_V2_KEYS = (
+    "['id', 'invoiceNumber', 'customerId', 'customerName', 'issueDate', 'dueDate', 'modifiedDate', "
+    "'sourceModifiedDate', 'paidOnDate', 'totalAmount', 'amountDue', 'status', 'paymentAllocations']"
+)
+_NUM = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def _text_ok(path: str) -> str:
+    return f"coalesce(json_type(r, '{path}'), 'NULL') IN ('NULL', 'VARCHAR')"
+
+
+def _num_ok(path: str) -> str:
+    return f"coalesce(json_type(r, '{path}'), 'NULL') IN ('NULL', {_NUM[1:-1]})"
+
+
+_TEXT_V1 = ["id", "invoiceNumber", "issueDate", "dueDate", "modifiedDate", "sourceModifiedDate", "paidOnDate", "status"]
+
+_ALLOC_UNKNOWN = """coalesce(list_bool_or(list_transform(json_extract(r, '$.paymentAllocations[*]'),
+    lambda a: len(list_filter(coalesce(json_keys(a), []), lambda k: k <> 'payment')) > 0
+      OR len(list_filter(coalesce(json_keys(a, '$.payment'), []),
+        lambda k: NOT list_contains(['id', 'paidOnDate', 'totalAmount'], k))) > 0)), false)"""
+
+_ALLOC_BAD = f"""coalesce(list_bool_or(list_transform(json_extract(r, '$.paymentAllocations[*]'),
+    lambda a: NOT (json_type(a) = 'NULL' OR (json_type(a) = 'OBJECT' AND (
+      coalesce(json_type(a, '$.payment'), 'NULL') = 'NULL' OR (json_type(a, '$.payment') = 'OBJECT'
+        AND coalesce(json_type(a, '$.payment.id'), 'NULL') IN ('NULL', 'VARCHAR')
+        AND coalesce(json_type(a, '$.payment.paidOnDate'), 'NULL') IN ('NULL', 'VARCHAR')
+        AND coalesce(json_type(a, '$.payment.totalAmount'), 'NULL') IN ('NULL', {_NUM[1:-1]}))))))), false)"""
+
+
+def _record_flags() -> str:
+    v1_text = " AND ".join(_text_ok(f"$.{f}") for f in _TEXT_V1)
+    v2_text = " AND ".join(_text_ok(f"$.{f}") for f in _TEXT_V1 + ["customerId", "customerName"])
+    amounts = f"{_num_ok('$.totalAmount')} AND {_num_ok('$.amountDue')}"
+    customer = (
+        "(coalesce(json_type(r, '$.customerRef'), 'NULL') = 'NULL' OR (json_type(r, '$.customerRef') = 'OBJECT'"
+        f" AND {_text_ok('$.customerRef.id')} AND {_text_ok('$.customerRef.companyName')}))"
+    )
+    allocs = "coalesce(json_type(r, '$.paymentAllocations'), 'NULL') IN ('NULL', 'ARRAY')"
+    return f"""
+docs AS (
+  SELECT *, json_valid(content) AS parses,
+    CASE WHEN json_valid(content) THEN json_type(content) END AS top_type,
+    CASE WHEN json_valid(content) THEN json_type(content, '$.results') END AS results_type
+  FROM invoice_files
+),
+records AS (
+  SELECT file_id, schema_name, r.i AS position,
+    json_extract(content, '$.results[' || r.i || ']') AS r
+  FROM docs, range(CAST(CASE WHEN parses AND top_type = 'OBJECT' AND results_type = 'ARRAY'
+    THEN json_array_length(content, '$.results') ELSE 0 END AS BIGINT)) AS r(i)
+),
+flags AS (
+  SELECT file_id,
+    bool_or(CASE schema_name
+      WHEN 'v1' THEN len(list_filter(coalesce(json_keys(r), []), lambda k: NOT list_contains({_V1_KEYS}, k))) > 0
+        OR len(list_filter(coalesce(json_keys(r, '$.customerRef'), []),
+          lambda k: NOT list_contains(['id', 'companyName'], k))) > 0 OR {_ALLOC_UNKNOWN}
+      ELSE len(list_filter(coalesce(json_keys(r), []), lambda k: NOT list_contains({_V2_KEYS}, k))) > 0
+        OR {_ALLOC_UNKNOWN} END) AS unknown_field,
+    bool_or(NOT (json_type(r) = 'OBJECT' AND {amounts} AND {allocs} AND NOT {_ALLOC_BAD} AND CASE schema_name
+      WHEN 'v1' THEN {v1_text} AND {customer} ELSE {v2_text} END)) AS bad_value
+  FROM records GROUP BY file_id
+),
+checked AS (
+  SELECT d.*, CASE
+    WHEN schema_name NOT IN ('v1', 'v2') THEN 'unknown_schema'
+    WHEN NOT parses OR top_type IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
+    WHEN results_type IS DISTINCT FROM 'ARRAY' THEN 'missing_results'
+    WHEN coalesce(f.unknown_field, false) THEN 'unknown_field'
+    WHEN coalesce(f.bad_value, false) THEN 'bad_value' END AS reason,
+    CASE WHEN parses AND top_type = 'OBJECT' AND results_type = 'ARRAY'
+      THEN CAST(json_array_length(content, '$.results') AS INTEGER) END AS record_count
+  FROM docs d LEFT JOIN flags f ON f.file_id = d.file_id
+)"""
+
+
+VALIDATE_INVOICE_FILES = f"""WITH {_record_flags()}
+SELECT file_id, schema_name, reason IS NULL AS valid, reason, record_count FROM checked"""
+
+READ_INVOICE_ENVELOPES = f"""WITH {_record_flags()}
+SELECT file_id, CAST(position AS INTEGER) AS position,
+  json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.invoiceNumber') AS invoiceNumber,
+  coalesce(json_extract_string(r, '$.customerRef.id'), json_extract_string(r, '$.customerId')) AS customer_id,
+  coalesce(json_extract_string(r, '$.customerRef.companyName'), json_extract_string(r, '$.customerName')) AS customer_name,
+  json_extract_string(r, '$.issueDate') AS issueDate, json_extract_string(r, '$.dueDate') AS dueDate,
+  json_extract_string(r, '$.modifiedDate') AS modifiedDate,
+  CASE WHEN json_type(r, '$.totalAmount') IN {_NUM}
+    THEN CAST(json_extract_string(r, '$.totalAmount') AS DECIMAL(38, 9)) END AS totalAmount,
+  CASE WHEN json_type(r, '$.amountDue') IN {_NUM}
+    THEN CAST(json_extract_string(r, '$.amountDue') AS DECIMAL(38, 9)) END AS amountDue,
+  json_extract_string(r, '$.status') AS status,
+  CASE WHEN json_type(r, '$.paymentAllocations') = 'ARRAY'
+    THEN CAST(json_array_length(r, '$.paymentAllocations') AS INTEGER) END AS allocation_count
+FROM records"""
+
+
+def _typed(version: str) -> str:
+    def amount(path: str) -> str:
+        return f"CAST(json_extract_string(r, '{path}') AS DECIMAL(38, 9))"
+
+    if version == "v1":
+        customer = (
+            "CASE WHEN json_type(r, '$.customerRef') = 'OBJECT' THEN {'id': json_extract_string(r, '$.customerRef.id'), "
+            "'companyName': json_extract_string(r, '$.customerRef.companyName')} END AS customerRef"
+        )
+    else:
+        customer = (
+            "json_extract_string(r, '$.customerId') AS customerId, "
+            "json_extract_string(r, '$.customerName') AS customerName"
+        )
+    allocs = f"""CASE WHEN json_type(r, '$.paymentAllocations') IS NULL
+      THEN CAST([] AS STRUCT(payment STRUCT(id VARCHAR, paidOnDate VARCHAR, totalAmount DECIMAL(38, 9)))[])
+    WHEN json_type(r, '$.paymentAllocations') = 'NULL' THEN NULL
+    ELSE list_transform(json_extract(r, '$.paymentAllocations[*]'), lambda a:
+      CASE WHEN json_type(a) = 'NULL' THEN NULL ELSE {{'payment':
+        CASE WHEN json_type(a, '$.payment') = 'OBJECT' THEN {{'id': json_extract_string(a, '$.payment.id'),
+          'paidOnDate': json_extract_string(a, '$.payment.paidOnDate'),
+          'totalAmount': CAST(json_extract_string(a, '$.payment.totalAmount') AS DECIMAL(38, 9))}} END}} END) END"""
+    return f"""
+SELECT json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.invoiceNumber') AS invoiceNumber,
+  {customer},
+  json_extract_string(r, '$.issueDate') AS issueDate, json_extract_string(r, '$.dueDate') AS dueDate,
+  json_extract_string(r, '$.modifiedDate') AS modifiedDate,
+  json_extract_string(r, '$.sourceModifiedDate') AS sourceModifiedDate,
+  json_extract_string(r, '$.paidOnDate') AS paidOnDate,
+  {amount('$.totalAmount')} AS totalAmount, {amount('$.amountDue')} AS amountDue,
+  json_extract_string(r, '$.status') AS status,
+  {allocs} AS paymentAllocations,
+  strftime(timezone('UTC', c.arrived_at), '%Y_%m_%d_%H_%M_%S') AS load_suffix
+FROM records x JOIN checked c ON c.file_id = x.file_id
+WHERE c.reason IS NULL AND c.schema_name = '{version}'"""
+
+
+INGEST_INVOICE_FILES = f"WITH {_record_flags()} {_typed('v1')}"
+
+STREAM_INGEST_INVOICE_FILES = INGEST_INVOICE_FILES
+
+_LANDED = f"""(
+  SELECT *, 'v1' AS schema_version FROM ({_typed('v1')})
+  UNION ALL
+  SELECT id, invoiceNumber,
+    CASE WHEN customerId IS NULL AND customerName IS NULL THEN NULL
+      ELSE {{'id': customerId, 'companyName': customerName}} END,
+    issueDate, dueDate, modifiedDate, sourceModifiedDate, paidOnDate, totalAmount, amountDue,
+    status, paymentAllocations, load_suffix, 'v2' FROM ({_typed('v2')})
+)"""
+
+FILES_TO_AGING_REPORT = (
+    f"WITH {_record_flags()}, landed AS {_LANDED}, {_stg('landed')}, {_PAY}, "
+    f"{_hist(_as_of('landed'))}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
+)
+
+
+def _object_rows() -> str:
+    return f"""{_base()}, {_report()},
+failed AS (
+  SELECT
+    (SELECT count(*) FROM stg WHERE invoice_id IS NULL) > 0
+      OR (SELECT count(*) FROM (SELECT invoice_id FROM stg WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) > 0
+      AS stg_failed,
+    (SELECT count(*) FROM pay WHERE payment_id IS NULL OR invoice_id IS NULL) > 0
+      OR (SELECT count(*) FROM (SELECT payment_id FROM pay WHERE payment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) > 0
+      AS pay_failed,
+    (SELECT count(*) FROM (SELECT invoice_id || strftime(report_date, '%Y-%m-%d') AS g FROM hist) WHERE g IS NULL) > 0
+      OR (SELECT count(*) FROM (SELECT invoice_id, report_date FROM hist WHERE invoice_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)) > 0
+      AS hist_failed
+)
+SELECT 'stg_invoices' AS object, 'staging' AS layer, (SELECT count(*) FROM stg) AS row_count
+UNION ALL SELECT 'dim_invoices', 'marts', (SELECT count(*) FROM stg) FROM failed WHERE NOT stg_failed
+UNION ALL SELECT 'fct_invoice_payments', 'marts', (SELECT count(*) FROM pay) FROM failed WHERE NOT stg_failed
+UNION ALL SELECT 'fct_invoice_balance_history', 'marts', (SELECT count(*) FROM hist) FROM failed
+  WHERE NOT stg_failed AND NOT pay_failed
+UNION ALL SELECT 'ar_aging_history', 'reporting', (SELECT count(*) FROM report) FROM failed
+  WHERE NOT stg_failed AND NOT pay_failed AND NOT hist_failed"""
+
+
+BUILD_WAREHOUSE = _object_rows()
