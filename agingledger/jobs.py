@@ -29,7 +29,7 @@ from agingledger.plans import (
     staging,
     warehouse,
 )
-from agingledger.session import work_folder
+from agingledger.session import shared_folder, work_folder
 from agingledger.sources import documents, ingest
 from agingledger.sources.landing import read_landing, union_schema_versions as union_versions
 
@@ -67,9 +67,18 @@ def month_cutoff(as_of: dt.date) -> str:
     return last.strftime("%Y_%m_%d_23_59_59")
 
 
-def _stg_at(spark: SparkSession, tables_dir: str, as_of=None):
+def _stg_at(spark: SparkSession, tables_dir: str, as_of=None, reused: bool = False):
+    """Staging and the resolved ``as_of``.
+
+    With ``reused``, staging is checkpointed once to the shared folder: jobs
+    that read it in several branches then rank the snapshots only once.
+    """
     landing = landing_v1(spark, tables_dir)
-    return staging.stg_invoices(landing), _as_of(as_of, landing)
+    stg = staging.stg_invoices(landing)
+    if reused:
+        shared_folder(spark)
+        stg = stg.checkpoint(eager=True)
+    return stg, _as_of(as_of, landing)
 
 
 # Staging and marts
@@ -236,7 +245,7 @@ def report_grain_violations(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def warehouse_check_suite(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    stg, at = _stg_at(spark, tables_dir, as_of)
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
     return checks.warehouse_check_suite(
         stg,
         marts.dim_invoices(stg),
@@ -448,3 +457,20 @@ def incremental_aging_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     if not incremental.report_grain_ok(refreshed):
         raise RuntimeError("refreshed report repeats a customer-and-day key")
     return refreshed
+
+
+# Forecasting
+
+
+def late_payment_risk(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from agingledger.plans import forecasting
+
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return forecasting.late_payment_risk(stg, at)
+
+
+def collections_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from agingledger.plans import forecasting
+
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return forecasting.collections_forecast(stg, at)
