@@ -165,9 +165,9 @@ def collections_forecast(
         overall, "lag_week", "left"
     )
     n = F.col("name_total")
-    share_name = F.coalesce(F.col("cash"), F.lit(0.0)) / n
+    share_name = F.coalesce(F.try_divide(F.col("cash"), n), F.lit(0.0))
     share_all = F.coalesce(F.col("all_cash"), F.lit(0.0)) / F.lit(all_total if all_total else 1.0)
-    weight = n / (n + F.lit(prior_weight))
+    weight = F.try_divide(n, n + F.lit(prior_weight))
     tail = Window.partitionBy("customer_name").orderBy(F.desc("lag_week")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -195,7 +195,7 @@ def collections_forecast(
     ).select(
         "customer_name",
         "week",
-        (F.col("open") * F.coalesce(F.col("share") / F.col("rest"), F.lit(0.0))).alias("cash"),
+        (F.col("open") * F.coalesce(F.try_divide(F.col("share"), F.col("rest")), F.lit(0.0))).alias("cash"),
     )
     out = fc.groupBy("customer_name", "week").agg(F.sum("cash").alias("expected_cash"))
     return out.select(
