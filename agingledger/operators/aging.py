@@ -106,7 +106,7 @@ def group_changes(
     opening = F.array(
         F.struct(first_day.alias("day"), F.lit(0).alias("bucket"), money.zero().alias("amount"))
     ).cast(_CHANGE)
-    ev = invoices.select(F.col(group), F.explode(F.concat(opening, changes)).alias("c")).where(
+    ev = invoices.select(F.col(group), F.explode_outer(F.concat(opening, changes)).alias("c")).where(
         F.col("c.day") <= as_of
     )
     amount = F.col("c.amount")
@@ -144,7 +144,7 @@ def expand_runs(runs: DataFrame, key: list[str], values: list[str]) -> DataFrame
     would count down over them.
     """
     return runs.where(F.col("from_date") <= F.col("to_date")).select(
-        F.explode(F.sequence("from_date", "to_date")).alias("report_date"),
+        F.explode_outer(F.sequence("from_date", "to_date")).alias("report_date"),
         *[F.col(k) for k in key],
         *[F.col(v) for v in values],
     )

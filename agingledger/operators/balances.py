@@ -81,7 +81,11 @@ def with_paid_segments(
 
     Each intermediate array is its own column, so it is built once per row
     and the lambdas that read it refer to the column rather than repeating
-    its expression.
+    its expression.  The runs are never empty, so consumers expand them with
+    ``inline_outer``/``explode_outer``: the plain generators make the
+    optimiser add a ``size(...) > 0`` filter below these projections, which
+    inlines the whole chain of array expressions into one tree evaluated per
+    row.
     """
     events = payment_events(F.col(invoice_id), F.col(issue), F.col(allocations), as_of)
     staged = rows.withColumn("_events", events).withColumn(

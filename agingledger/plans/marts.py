@@ -110,7 +110,7 @@ def history_runs(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFram
         "invoice_issue_date",
         "invoice_due_date",
         "total",
-        F.inline("segments"),
+        F.inline_outer("segments"),
     )
     return runs.select(
         "invoice_id",
@@ -135,6 +135,6 @@ def fct_invoice_balance_history(stg: DataFrame, as_of: dt.date | str | None = No
     """
     runs = history_runs(stg, as_of)
     return runs.select(
-        F.explode(F.sequence("from_date", "to_date")).alias("report_date"),
+        F.explode_outer(F.sequence("from_date", "to_date")).alias("report_date"),
         *[c for c in HISTORY_COLUMNS if c != "report_date"],
     )

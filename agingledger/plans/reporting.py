@@ -172,7 +172,7 @@ def ar_daily_movements(stg: DataFrame, as_of: dt.date | str | None = None) -> Da
             ).alias("collected"),
         ),
     )
-    ev = inv.select(F.inline(moves))
+    ev = inv.select(F.inline_outer(moves))
     spine = inv.agg(F.date_add(F.min("invoice_issue_date"), 1).alias("first")).select(
         F.explode(F.sequence("first", cutoff)).alias("day"),
         money.zero().alias("invoiced"),
@@ -226,7 +226,7 @@ def ar_rollforward_monthly(stg: DataFrame, as_of: dt.date | str | None = None) -
             ).alias("change"),
         ),
     )
-    ev = inv.select("customer_name", F.inline(deltas)).select(
+    ev = inv.select("customer_name", F.inline_outer(deltas)).select(
         "customer_name", "month", "invoiced",
         money.add(F.col("invoiced"), F.col("change")).alias("change"),
     )
