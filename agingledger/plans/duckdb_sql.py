@@ -481,6 +481,28 @@ STG_INVOICES_AS_OF_LOAD = (
     f"SELECT {_STG_COLUMNS} FROM stg"
 )
 
+def _report_between(bound: str) -> str:
+    """The aging report at the whole table's ``as_of`` over batches up to ``bound``."""
+    source = f"(SELECT * FROM invoice_versions WHERE load_suffix <= {bound})"
+    return f"{_base(source)}, {_report()} SELECT {_REPORT_COLUMNS} FROM report"
+
+
+_BUCKET_PAIRS = [
+    ("AR_current", "current"), ("AR_0_30", "0_30"), ("AR_31_60", "31_60"), ("AR_61plus", "61plus")
+]
+
+AR_RESTATEMENT_BETWEEN_LOADS = f"""
+WITH a AS ({_report_between(_MONTH_CUTOFF)}),
+b AS ({_report_between("(SELECT max(load_suffix) FROM invoice_versions)")})
+SELECT coalesce(a.report_date, b.report_date) AS report_date,
+  coalesce(a.customer_name, b.customer_name) AS customer_name,
+  {", ".join(f"a.{c} AS before_{n}" for c, n in _BUCKET_PAIRS)},
+  {", ".join(f"b.{c} AS after_{n}" for c, n in _BUCKET_PAIRS)}
+FROM a FULL OUTER JOIN b
+  ON a.report_date = b.report_date AND a.customer_name IS NOT DISTINCT FROM b.customer_name
+WHERE a.report_date IS NULL OR b.report_date IS NULL
+  OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c, _ in _BUCKET_PAIRS)}"""
+
 _UNION = """(
   SELECT id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
     paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix, 'v1' AS schema_version
