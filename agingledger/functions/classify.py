@@ -30,7 +30,7 @@ def check_edges(edges: Sequence[int]) -> tuple[int, int, int]:
     e = tuple(int(x) for x in edges)
     if len(e) != 3 or not (e[0] < e[1] < e[2]):
         raise ValueError(f"bucket edges must be three increasing integers, got {edges!r}")
-    return e  # type: ignore[return-value]
+    return e[0], e[1], e[2]
 
 
 def bucket_index(days_past_due: Column, edges: Sequence[int] = DEFAULT_EDGES) -> Column:
