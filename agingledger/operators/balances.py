@@ -69,6 +69,19 @@ def payment_events(invoice_id: Column, issue: Column, allocations: Column, as_of
     return F.concat(opening.cast(_EVENT), counted.cast(_EVENT), undated_event.cast(_EVENT))
 
 
+_RUN = "struct<day:date,paid:decimal(38,9)>"
+_FOLD = f"struct<runs:array<{_RUN}>,day:date,paid:decimal(38,9)>"
+
+
+def _close_day(state: Column) -> Column:
+    """The fold's runs, with its pending day appended when that day changes the paid amount."""
+    runs = state["runs"]
+    last_paid = F.get(runs, F.size(runs) - 1)["paid"]
+    changes = state["day"].isNotNull() & (last_paid.isNull() | (last_paid != state["paid"]))
+    pending = F.array(F.struct(state["day"].alias("day"), state["paid"].alias("paid")))
+    return F.when(changes, F.concat(runs, pending)).otherwise(runs)
+
+
 def with_paid_segments(
     rows: DataFrame, invoice_id: str, issue: str, allocations: str, as_of: Column, name: str = "segments"
 ) -> DataFrame:
@@ -79,49 +92,41 @@ def with_paid_segments(
     before the paid amount next changes, the last at ``as_of``.  Only
     meaningful for invoices with ``issue < as_of``.
 
-    Each intermediate array is its own column, so it is built once per row
-    and the lambdas that read it refer to the column rather than repeating
-    its expression.  The runs are never empty, so consumers expand them with
-    ``inline_outer``/``explode_outer``: the plain generators make the
-    optimiser add a ``size(...) > 0`` filter below these projections, which
-    inlines the whole chain of array expressions into one tree evaluated per
-    row.
+    One fold over the events in date order keeps the running paid amount and
+    the runs so far; a day becomes a new run only when its closing amount
+    differs from the last run's.  No lambda reads another array column by
+    index, so when the optimiser inlines this expression into several
+    consumers (filters pushed through projections, inferred generator
+    filters), each copy still costs one pass over the events.
     """
-    events = payment_events(F.col(invoice_id), F.col(issue), F.col(allocations), as_of)
-    staged = rows.withColumn("_events", events).withColumn(
-        "_days", F.array_sort(F.array_distinct(F.transform("_events", lambda e: e["day"])))
-    )
-    staged = staged.withColumn(
-        "_levels",
-        F.transform(
-            "_days",
-            lambda d: F.struct(
-                d.alias("day"),
-                _sum_amounts(F.filter("_events", lambda e: e["day"] <= d)).alias("paid"),
+    events = F.array_sort(payment_events(F.col(invoice_id), F.col(issue), F.col(allocations), as_of))
+    start = F.struct(
+        F.array().cast(f"array<{_RUN}>").alias("runs"),
+        F.lit(None).cast("date").alias("day"),
+        money.zero().alias("paid"),
+    ).cast(_FOLD)
+
+    def step(state: Column, e: Column) -> Column:
+        same_day = F.coalesce(state["day"] == e["day"], F.lit(False))
+        return F.struct(
+            F.when(same_day, state["runs"]).otherwise(_close_day(state)).alias("runs"),
+            e["day"].alias("day"),
+            money.add(state["paid"], e["amount"]).alias("paid"),
+        ).cast(_FOLD)
+
+    def finish(state: Column) -> Column:
+        runs = _close_day(state)
+        return F.zip_with(
+            runs,
+            F.slice(runs, 2, F.greatest(F.size(runs), F.lit(1))),
+            lambda run, nxt: F.struct(
+                run["day"].alias("from_date"),
+                F.coalesce(F.date_sub(nxt["day"], 1), as_of).alias("to_date"),
+                run["paid"].alias("paid"),
             ),
-        ),
-    )
-    staged = staged.withColumn(
-        "_runs",
-        F.filter(
-            "_levels",
-            lambda x, i: (i == 0) | (x["paid"] != F.get(F.col("_levels"), i - 1)["paid"]),
-        ),
-    )
-    staged = staged.withColumn(
-        name,
-        F.transform(
-            "_runs",
-            lambda x, i: F.struct(
-                x["day"].alias("from_date"),
-                F.coalesce(F.date_sub(F.get(F.col("_runs"), i + 1)["day"], 1), as_of).alias(
-                    "to_date"
-                ),
-                x["paid"].alias("paid"),
-            ),
-        ),
-    )
-    return staged.drop("_events", "_days", "_levels", "_runs")
+        )
+
+    return rows.withColumn(name, F.aggregate(events, start, step, finish))
 
 
 def paid_on(segments: Column, day: Column) -> Column:
