@@ -215,6 +215,13 @@ def customer_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.customer_entity_resolution(spark, dim_invoices(spark, tables_dir))
 
 
+def ar_aging_by_entity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Daily aging per resolved customer entity; staging is read in two branches."""
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    entities = customers.customer_entity_resolution(spark, marts.dim_invoices(stg))
+    return reporting.ar_aging_by_entity(stg, entities, at)
+
+
 def approx_days_past_due_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.approx_days_past_due_quantiles(stg_invoices(spark, tables_dir))
 

@@ -366,6 +366,16 @@ sizes AS (
 SELECT e.customer_id, e.entity_id, s.entity_ids, s.entity_names
 FROM ent e JOIN sizes s ON s.entity_id = e.entity_id"""
 
+# Daily aging per customer entity: the per-id report summed over the ids of
+# each resolved entity; ids outside every entity stand for themselves.
+AR_AGING_BY_ENTITY = f"""WITH byid AS ({AR_AGING_BY_CUSTOMER_ID}),
+ent AS ({CUSTOMER_ENTITY_RESOLUTION})
+SELECT b.report_date, coalesce(e.entity_id, b.customer_id) AS entity_id,
+  sum(b.AR_current) AS AR_current, sum(b.AR_0_30) AS AR_0_30,
+  sum(b.AR_31_60) AS AR_31_60, sum(b.AR_61plus) AS AR_61plus
+FROM byid b LEFT JOIN ent e ON e.customer_id = b.customer_id
+GROUP BY 1, 2"""
+
 PAYMENT_ID_DUPLICATES = f"""WITH {_stg()}, {_PAY}
 SELECT payment_id, count(*) AS occurrences FROM pay WHERE payment_id IS NOT NULL
 GROUP BY payment_id HAVING count(*) > 1"""

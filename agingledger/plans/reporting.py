@@ -30,10 +30,15 @@ def aging_runs(
     group: str = "customer_name",
     edges: Sequence[int] = DEFAULT_EDGES,
     null_group_counts: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Aging per group as runs of unchanged bucket totals: ``group, from_date, to_date, AR_*``."""
+    """Aging per group as runs of unchanged bucket totals: ``group, from_date, to_date, AR_*``.
+
+    ``extra`` names staging columns beyond the invoice's own, such as a
+    derived group, to carry into the per-invoice rows.
+    """
     cutoff = date_lit(as_of)
-    inv = invoice_segments(stg, as_of)
+    inv = invoice_segments(stg, as_of, extra)
     changes = group_changes(inv, group, cutoff, first_report_day(inv), edges, null_group_counts)
     return group_runs(changes, group, cutoff)
 
@@ -58,6 +63,27 @@ def ar_aging_by_customer_id(stg: DataFrame, as_of: dt.date | str | None = None)
     return expand_runs(runs, ["customer_id"], list(BUCKET_COLUMNS))
 
 
+def ar_aging_by_entity(
+    stg: DataFrame, entities: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Daily aging per customer entity: ``report_date, entity_id, AR_*``.
+
+    ``entities`` maps ``customer_id`` to ``entity_id`` (one row per id, as
+    from the entity resolution), so one debtor known under several ids and
+    names is reported once.  An id missing from the map is its own entity;
+    invoices without an id fall into the NULL entity, whose money is summed
+    like any other's.  The map holds one row per customer id and is joined
+    by a plain equi-join, leaving the strategy to the optimiser; the
+    bucket changes are then summed per entity and day before the sweep.
+    """
+    mapped = (
+        stg.join(entities.select("customer_id", "entity_id"), "customer_id", "left")
+        .withColumn("entity_id", F.coalesce("entity_id", "customer_id"))
+    )
+    runs = aging_runs(mapped, as_of, group="entity_id", null_group_counts=True, extra=("entity_id",))
+    return expand_runs(runs, ["entity_id"], list(BUCKET_COLUMNS))
+
+
 def ar_aging_custom_buckets(
     stg: DataFrame, as_of: dt.date | str | None = None, edges: Sequence[int] = DEFAULT_EDGES
 ) -> DataFrame:
