@@ -152,6 +152,11 @@ def ar_rollforward_monthly(spark: SparkSession, tables_dir: str, as_of=None) ->
     return reporting.ar_rollforward_monthly(stg, at)
 
 
+
+def dso_monthly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return reporting.dso_monthly(stg, at)
+
 def invoice_status_daily_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     stg, at = _stg_at(spark, tables_dir, as_of)
     return reporting.invoice_status_daily_counts(stg, at)

@@ -258,6 +258,17 @@ SELECT customer_name, month, opening, invoiced,
   CAST(opening + invoiced - closing AS DECIMAL(38, 9)) AS collected, closing
 FROM rolled"""
 
+# Days sales outstanding per customer name and month from the roll-forward:
+# closing balance times the report days in the month over the month's billing.
+DSO_MONTHLY = f"""WITH rf AS ({AR_ROLLFORWARD_MONTHLY}),
+cut AS {_as_of()}
+SELECT rf.customer_name, rf.month, rf.closing, rf.invoiced,
+  date_diff('day', rf.month, least(CAST(last_day(rf.month) AS DATE), cut.as_of)) + 1 AS days,
+  CASE WHEN rf.invoiced > 0 THEN CAST(rf.closing AS DOUBLE)
+    * (date_diff('day', rf.month, least(CAST(last_day(rf.month) AS DATE), cut.as_of)) + 1)
+    / CAST(rf.invoiced AS DOUBLE) END AS dso
+FROM rf CROSS JOIN cut"""
+
 INVOICE_STATUS_DAILY_COUNTS = f"""{_base()}
 SELECT report_date, invoice_payment_status, count(*) AS invoices,
   CAST(sum(invoice_amount_outstanding) AS DECIMAL(38, 9)) AS outstanding

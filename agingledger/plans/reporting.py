@@ -280,6 +280,27 @@ def ar_rollforward_monthly(stg: DataFrame, as_of: dt.date | str | None = None) -
     )
 
 
+
+def dso_monthly(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Days sales outstanding per customer name and month.
+
+    ``customer_name, month, closing, invoiced, days, dso`` where ``days`` is
+    the number of report days in the month (the month of the cutoff ends at
+    the cutoff) and ``dso = closing * days / invoiced``: how many days of the
+    month's billing are still owed at its close.  ``dso`` is NULL for a
+    month without positive billing, where the ratio has no meaning.  It is
+    one projection over the monthly roll-forward, so it adds no shuffle.
+    """
+    cutoff = date_lit(as_of)
+    rf = ar_rollforward_monthly(stg, as_of)
+    days = F.datediff(F.least(F.last_day("month"), cutoff), F.col("month")) + 1
+    ratio = F.col("closing").cast("double") * days / F.col("invoiced").cast("double")
+    return rf.select(
+        "customer_name", "month", "closing", "invoiced",
+        days.alias("days"),
+        F.when(F.col("invoiced") > 0, ratio).alias("dso"),
+    )
+
 def top_debtors_on_date(
     stg: DataFrame, day: dt.date | str, as_of: dt.date | str | None = None, k: int = 10
 ) -> DataFrame:
