@@ -292,6 +292,10 @@ def invoice_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_audit.invoice_version_history(landing_v1(spark, tables_dir))
 
 
+
+def invoice_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_audit.invoice_field_changes(landing_v1(spark, tables_dir))
+
 def stg_invoices_as_of_load(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
     landing = landing_v1(spark, tables_dir)
     bound = cutoff or month_cutoff(newest_load_date(landing))

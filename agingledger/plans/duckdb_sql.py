@@ -492,6 +492,49 @@ SELECT id AS invoice_id, version_number, load_suffix AS current_from, current_un
   current_until IS NULL AS is_current
 FROM v"""
 
+# Field-level changes between consecutive distinct snapshots of each invoice:
+# each later snapshot joined to the one before it, one branch per tracked field.
+_TRACKED = [
+    ("invoice_number", "{}.invoiceNumber"),
+    ("customer_id", "{}.customerRef.id"),
+    ("customer_name", "{}.customerRef.companyName"),
+    ("issue_date", "{}.issueDate"),
+    ("due_date", "{}.dueDate"),
+    ("total", "CAST({}.totalAmount AS VARCHAR)"),
+    ("amount_due", "CAST({}.amountDue AS VARCHAR)"),
+    ("status", "{}.status"),
+    ("paid_on_date", "{}.paidOnDate"),
+    ("paid_total", "CAST({}.paid_total AS VARCHAR)"),
+]
+
+INVOICE_FIELD_CHANGES = f"""WITH d AS (
+  SELECT DISTINCT id, invoiceNumber, customerRef, issueDate, dueDate, modifiedDate, sourceModifiedDate,
+    paidOnDate, totalAmount, amountDue, status, paymentAllocations, load_suffix
+  FROM invoice_versions WHERE id IS NOT NULL
+),
+v AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY {_ASC}) AS INTEGER) AS version_number,
+    CAST(coalesce(list_sum(list_transform(list_filter(paymentAllocations,
+      lambda a: a.payment IS NOT NULL AND a.payment.id IS NOT NULL),
+      lambda a: coalesce(a.payment.totalAmount, 0))), 0) AS DECIMAL(38, 9)) AS paid_total
+  FROM d
+),
+pairs AS (
+  SELECT o.*, n.id AS n_id, n.version_number AS n_version, n.load_suffix AS n_load,
+    n.invoiceNumber AS n_invoiceNumber, n.customerRef AS n_customerRef, n.issueDate AS n_issueDate,
+    n.dueDate AS n_dueDate, n.totalAmount AS n_totalAmount, n.amountDue AS n_amountDue,
+    n.status AS n_status, n.paidOnDate AS n_paidOnDate, n.paid_total AS n_paid_total
+  FROM v o JOIN v n ON n.id = o.id AND n.version_number = o.version_number + 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT n_id AS invoice_id, n_version AS version_number, n_load AS changed_at, "
+    f"'{name}' AS field, {expr.format('pairs')} AS old_value, "
+    f"{expr.format('pairs').replace('pairs.', 'pairs.n_')} AS new_value "
+    f"FROM pairs WHERE {expr.format('pairs')} IS DISTINCT FROM "
+    f"{expr.format('pairs').replace('pairs.', 'pairs.n_')}"
+    for name, expr in _TRACKED
+)
+
 _MONTH_CUTOFF = (
     "(SELECT strftime(date_trunc('month', CAST(strptime(substr(max(load_suffix), 1, 10), '%Y_%m_%d') AS DATE))"
     " - INTERVAL 1 DAY, '%Y_%m_%d') || '_23_59_59' FROM invoice_versions)"
