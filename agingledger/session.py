@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "agingledger", master: str | None = None, **conf: str) -> SparkSession:
@@ -32,14 +32,16 @@ def build_session(app_name: str = "agingledger", master: str | None = None, **co
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is ``spark.checkpoint.dir`` when set (or the context's checkpoint
-    directory); otherwise a folder below the session's warehouse directory,
-    which is where the session writes its tables anyway.  The context's
-    checkpoint directory is set to it when unset, so ``checkpoint()`` works.
+    It is ``spark.checkpoint.dir`` when set, or the context's checkpoint
+    directory.  Without either, a session on a local master uses a folder below
+    its warehouse directory; on a cluster that folder could lie on the driver's
+    own disk, where executors don't see it, so the call fails instead.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_agingledger"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -49,3 +51,17 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job below the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared storage and read it from there.
+
+    Later steps then neither recompute it nor depend on the executors that made
+    it.  The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
