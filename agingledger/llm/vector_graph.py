@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 #: Nodes added, and queries answered, at once.
 BATCH = 512
-#: Nodes whose neighbours a search step looks at, for each query.
-AT_ONCE = 4
+#: A search step looks at the neighbours of at least so many nodes, or of this part of the nodes that it keeps.
+AT_ONCE, PART_AT_ONCE = 4, 16
 
 
 def comparable(vectors: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def search(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, ent
             nodes = np.pad(nodes, ((0, 0), (0, grow)), constant_values=-1)
             sims = np.pad(sims, ((0, 0), (0, grow)), constant_values=-np.inf)
             looked = np.pad(looked, ((0, 0), (0, grow)), constant_values=True)
-        best = np.argsort(looked[busy], axis=1, kind="stable")[:, :AT_ONCE]
+        best = np.argsort(looked[busy], axis=1, kind="stable")[:, : max(AT_ONCE, nodes.shape[1] // PART_AT_ONCE)]
         open_ = ~looked[busy[:, None], best]
         looked[busy[:, None], best] = True
         found = np.where(open_[:, :, None], neighbours[nodes[busy[:, None], best]], -1).reshape(len(busy), -1)
