@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,9 @@ BANDS, ROWS = 40, 5
 PERMUTATIONS = BANDS * ROWS // 2
 #: Documents compared with one centre in one task; larger groups are split.
 GROUP = 512
+#: Documents left with many candidates get a sketch of so many minima and maxima, each cut to PLANES bits.
+#: At similarity 0.75 two sketches differ in 224 values on average, and in more than 290 once in a million pairs.
+SKETCH_VALUES, PLANES, MOST_DIFFERENT = 1024, 3, 290
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,23 +61,53 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return h, np.searchsorted(o, np.arange(len(lengths) + 1))
 
 
-def band_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """(documents, BANDS) hashes of the signature bands; all documents given have shingles."""
-    rng = np.random.default_rng(7)
-    factors = rng.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    signature = np.empty((len(starts) - 1, 2 * PERMUTATIONS), np.uint64)
+def signature(hashes: np.ndarray, starts: np.ndarray, values: int, seed: int) -> np.ndarray:
+    """(documents, values): each permutation's minima and maxima; all documents given have shingles."""
+    factors = np.random.default_rng(seed).integers(1, 2**63, values // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    found = np.empty((len(starts) - 1, values), np.uint64)
     for i, factor in enumerate(factors):
-        values = ((hashes ^ factor) * factor) >> np.uint64(32)
-        signature[:, i] = np.minimum.reduceat(values, starts[:-1])
-        signature[:, PERMUTATIONS + i] = np.maximum.reduceat(values, starts[:-1])
-    # A band takes its minima and maxima from different permutations.
-    picked = rng.permutation(2 * PERMUTATIONS).reshape(BANDS, ROWS)
-    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signature), 1))
+        order = ((hashes ^ factor) * factor) >> np.uint64(32)
+        found[:, i] = np.minimum.reduceat(order, starts[:-1])
+        found[:, values // 2 + i] = np.maximum.reduceat(order, starts[:-1])
+    return found
+
+
+def band_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """(documents, BANDS) hashes of the signature bands.  A band mixes minima and maxima of different permutations."""
+    found = signature(hashes, starts, 2 * PERMUTATIONS, 7)
+    picked = np.random.default_rng(8).permutation(2 * PERMUTATIONS).reshape(BANDS, ROWS)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
     for row in range(ROWS):
-        bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, picked[:, row]])
+        bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + found[:, picked[:, row]])
     return bands
 
 
+def sketches(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, sketch array<long>) for the documents that ``nodes`` names."""
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node").select("node", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in groups(batch, 1, 512):
+                hashes, starts = shingles(rows.column(1))
+                full = np.flatnonzero(np.diff(starts))
+                if len(full):
+                    found = signature(hashes, np.append(starts[full], starts[-1]), SKETCH_VALUES, 9)
+                    bits = np.stack([(found >> np.uint64(plane)).astype(np.uint8) & 1 for plane in range(PLANES)], axis=1)
+                    longs = np.packbits(bits, axis=2).reshape(len(full), -1).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(full)), pa.array(list(longs), pa.list_(pa.int64()))], names=["node", "sketch"])
+
+    return texts.mapInArrow(run, "node long, sketch array<long>")
+
+
+def may_be_near(a: str, b: str) -> Column:
+    """Whether two documents' sketches allow the similarity."""
+    differ = lambda word: functools.reduce(
+        Column.bitwiseOR, (F.col(a)[plane * SKETCH_VALUES // 64 + word].bitwiseXOR(F.col(b)[plane * SKETCH_VALUES // 64 + word]) for plane in range(PLANES))
+    )
+    return functools.reduce(Column.__add__, (F.bit_count(differ(word)) for word in range(SKETCH_VALUES // 64))) <= MOST_DIFFERENT
+
+
 SIGNED = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -85,7 +119,7 @@ SIGNED = T.StructType(
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole shingle set and the band hashes; both NULL without shingles."""
+    """doc_id, n_shingles, a digest of the whole shingle set, and the band hashes; both NULL without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +136,8 @@ def signed(docs: DataFrame) -> DataFrame:
                     digests[full] = [packed[i * 16 : i * 16 + 16] for i in range(len(full))]
                     bands[full] = list(band_hashes(hashes, own).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=SIGNED.names
+                    [rows.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                    names=SIGNED.names,
                 )
 
     return docs.select("doc_id", "text").mapInArrow(run, SIGNED)
@@ -118,7 +153,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     others = pairs.join(counted, "centre").select(F.col("other").alias("doc_id"), "centre", F.pmod(F.hash("other"), F.col("parts")).alias("part"), F.lit(1).alias("place"))
     centres = counted.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("place"))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    routed = texts.join(others.union(centres), "doc_id").select("centre", "part", "place", "doc_id", "text")
+    # The same plan at any size: the documents that have a pair grow with the corpus.
+    routed = texts.join(others.union(centres).hint("merge"), "doc_id").select("centre", "part", "place", "doc_id", "text")
     routed = routed.repartition("centre", "part").sortWithinPartitions("centre", "part", "place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +191,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that links reach.  Documents with equal
     shingle sets are one node of the graph.  In each bucket of a band, all others
     are first compared with the smallest id.  Pairs of a bucket that this leaves
-    in different components are then compared too, so no link between components
-    is lost, while a group of copies costs one comparison each.
+    in different components are then compared too if their sketches allow a link, so
+    no link between components is lost, while a group of copies costs one
+    comparison each.
 
     NULL and empty texts have no shingles and link with nothing.  Rows that
     repeat a doc_id count as one document.  Rows with a NULL doc_id link with
@@ -176,14 +213,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialise(confirmed(first, docs), "links")
     grouped = connected_components(links)
 
-    label = lambda side: F.coalesce(F.col(f"{side}.component"), F.col(f"{side}.node"))
     placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     middle = grouped.select(F.col("node").alias("centre_node"), F.col("component").alias("centre_component"))
     placed = placed.withColumn("centre_node", F.col("centre.node")).join(middle, "centre_node", "left").withColumn("centre_component", F.coalesce("centre_component", "centre_node"))
     placed = materialise(placed.select("band", "bucket", "node", "n", "component", "centre_node", "centre_component"), "placed")
     outside = placed.where("component != centre_component")
-    rest = outside.alias("x").join(placed.alias("y"), ["band", "bucket"]).where(
-        (label("x") != label("y")) & (F.col("y.node") != F.col("y.centre_node")) & near_size(F.col("x.n"), F.col("y.n"))
+    open_ = materialise(placed.join(outside.select("band", "bucket").distinct(), ["band", "bucket"]), "open-buckets")
+    sketched = open_.join(materialise(sketches(docs, open_.select("node").distinct()).distinct(), "sketches"), "node")
+    others_in_bucket = (F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+    rest = sketched.where("component != centre_component").alias("x").join(
+        sketched.where("node != centre_node").alias("y"), others_in_bucket & near_size(F.col("x.n"), F.col("y.n")) & may_be_near("x.sketch", "y.sketch")
     )
     rest = materialise(rest.select(F.least("x.node", "y.node").alias("centre"), F.greatest("x.node", "y.node").alias("other")).distinct(), "other-pairs")
     if not rest.isEmpty():
