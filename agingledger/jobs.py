@@ -387,14 +387,21 @@ def newest_arrival_suffix(files: DataFrame) -> str:
 # Streaming
 
 
+def _stream_source(tables_dir: str, table: str) -> str:
+    """The table as a stream source, be it one file or a folder of part files.
+
+    A file stream takes a plain path for a folder.  A pattern, here one that only
+    the table's own name matches, finds either.
+    """
+    return f"{tables_dir}/{table}.parque[t]"
+
+
 def stream_ingest_invoice_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land the delivered documents through the exactly-once stream; returns the landed v1 rows."""
     from agingledger.streaming.ingest import run_stream_ingest
 
     base = root or work_folder(spark, "stream-ingest")
-    run_stream_ingest(
-        spark, tables_dir, f"{base}/landing", f"{base}/checkpoints", file_glob="invoice_files.parquet"
-    )
+    run_stream_ingest(spark, _stream_source(tables_dir, "invoice_files"), f"{base}/landing", f"{base}/checkpoints")
     return ingest.read_landed(spark, f"{base}/landing", "v1")
 
 
@@ -403,7 +410,7 @@ def streaming_latest_invoice_state(spark: SparkSession, tables_dir: str, root: s
     from agingledger.streaming import state
 
     base = root or work_folder(spark, "latest-state")
-    snapshots = state.snapshot_stream(spark, tables_dir, "invoice_versions.parquet")
+    snapshots = state.snapshot_stream(spark, _stream_source(tables_dir, "invoice_versions"))
     q = state.start_latest_state(snapshots, f"{base}/changelog", f"{base}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
@@ -419,7 +426,7 @@ def streaming_customer_outstanding(
 
     at = _as_of(as_of, landing_v1(spark, tables_dir))
     base = root or work_folder(spark, "customer-outstanding")
-    snapshots = state.snapshot_stream(spark, tables_dir, "invoice_versions.parquet")
+    snapshots = state.snapshot_stream(spark, _stream_source(tables_dir, "invoice_versions"))
     q = state.start_customer_outstanding(snapshots, at, f"{base}/deltas", f"{base}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:

@@ -89,25 +89,31 @@ hist AS (
 
 
 def _report(key: str = "customer_name", null_counts: bool = False) -> str:
-    match = f"b.{key} = n.{key}" if not null_counts else f"b.{key} IS NOT DISTINCT FROM n.{key}"
+    """What each key owed on each day: one sum over the balances, with a zero for every key and day.
+
+    Balances without a key count only if ``null_counts``.
+    """
+    owed = "invoice_amount_outstanding" if null_counts else f"if({key} IS NULL, 0, invoice_amount_outstanding)"
+    total = "CAST(coalesce(sum(owed) FILTER ({}), 0) AS DECIMAL(38, 9)) AS {}"
+    columns = ", ".join(
+        total.format(when, name)
+        for name, when in {
+            "AR_current": "late < 0",
+            "AR_0_30": "late BETWEEN 0 AND 30",
+            "AR_31_60": "late BETWEEN 31 AND 60",
+            "AR_61plus": "late > 60 OR late IS NULL",
+        }.items()
+    )
     return f"""
-bucketed AS (
-  SELECT *, CASE WHEN report_date - invoice_due_date < 0 THEN 0
-    WHEN report_date - invoice_due_date <= 30 THEN 1
-    WHEN report_date - invoice_due_date <= 60 THEN 2 ELSE 3 END AS bucket
-  FROM hist
-),
-rdays AS (SELECT DISTINCT report_date FROM hist),
-names AS (SELECT DISTINCT {key} FROM hist),
 report AS (
-  SELECT r.report_date, n.{key},
-    CAST(coalesce(sum(CASE WHEN b.bucket = 0 THEN b.invoice_amount_outstanding ELSE 0 END), 0) AS DECIMAL(38, 9)) AS AR_current,
-    CAST(coalesce(sum(CASE WHEN b.bucket = 1 THEN b.invoice_amount_outstanding ELSE 0 END), 0) AS DECIMAL(38, 9)) AS AR_0_30,
-    CAST(coalesce(sum(CASE WHEN b.bucket = 2 THEN b.invoice_amount_outstanding ELSE 0 END), 0) AS DECIMAL(38, 9)) AS AR_31_60,
-    CAST(coalesce(sum(CASE WHEN b.bucket = 3 THEN b.invoice_amount_outstanding ELSE 0 END), 0) AS DECIMAL(38, 9)) AS AR_61plus
-  FROM rdays r CROSS JOIN names n
-  LEFT JOIN bucketed b ON b.report_date = r.report_date AND {match}
-  GROUP BY 1, 2
+  SELECT report_date, {key}, {columns}
+  FROM (
+    SELECT report_date, {key}, report_date - invoice_due_date AS late, {owed} AS owed FROM hist
+    UNION ALL
+    SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE), {key}, 0, 0
+    FROM (SELECT {key}, min(min(report_date)) OVER () AS first_day, max(max(report_date)) OVER () AS last_day FROM hist GROUP BY {key})
+  )
+  GROUP BY report_date, {key}
 )"""
 
 

@@ -35,12 +35,9 @@ def document_stream(
     spark: SparkSession,
     source: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Delivered documents arriving as Parquet files in folder ``source``, oldest files first."""
     reader = spark.readStream.schema(DOCUMENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -53,11 +50,10 @@ def start_stream_ingest(
     checkpoint_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> list[StreamingQuery]:
     """Start one exactly-once sink per landing, plus the quarantine of rejected documents."""
     paths = LandingPaths(landing_root)
-    checked = validated(document_stream(spark, source, max_files_per_trigger, file_glob))
+    checked = validated(document_stream(spark, source, max_files_per_trigger))
     queries = []
 
     def start(df: DataFrame, path: str, name: str, partition: bool) -> StreamingQuery:
@@ -84,11 +80,10 @@ def run_stream_ingest(
     landing_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Land everything that has arrived so far, then stop (an ``availableNow`` run)."""
     for q in start_stream_ingest(
-        spark, source, landing_root, checkpoint_root, True, max_files_per_trigger, file_glob
+        spark, source, landing_root, checkpoint_root, True, max_files_per_trigger
     ):
         q.awaitTermination()
         if q.exception() is not None:

@@ -46,13 +46,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def snapshot_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed v1 snapshots arriving as files in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Landed v1 snapshots arriving as files in ``folder``."""
     reader = spark.readStream.schema(LANDING["v1"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
