@@ -219,10 +219,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = materialise(placed.select("band", "bucket", "node", "n", "component", "centre_node", "centre_component"), "placed")
     outside = placed.where("component != centre_component")
     open_ = materialise(placed.join(outside.select("band", "bucket").distinct(), ["band", "bucket"]), "open-buckets")
-    sketched = open_.join(materialise(sketches(docs, open_.select("node").distinct()).distinct(), "sketches"), "node")
+    sketched = open_.join(materialise(sketches(docs, open_.select("node").distinct()).distinct(), "sketches"), "node").join(nodes.select("node", "bands"), "node")
+    # A pair that shares several buckets is looked at in the first.
+    first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) == F.col("x.band") + 1
     others_in_bucket = (F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
     rest = sketched.where("component != centre_component").alias("x").join(
-        sketched.where("node != centre_node").alias("y"), others_in_bucket & near_size(F.col("x.n"), F.col("y.n")) & may_be_near("x.sketch", "y.sketch")
+        sketched.where("node != centre_node").alias("y"), others_in_bucket & near_size(F.col("x.n"), F.col("y.n")) & first_shared & may_be_near("x.sketch", "y.sketch")
     )
     rest = materialise(rest.select(F.least("x.node", "y.node").alias("centre"), F.greatest("x.node", "y.node").alias("other")).distinct(), "other-pairs")
     if not rest.isEmpty():
