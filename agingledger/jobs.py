@@ -437,29 +437,15 @@ def streaming_customer_outstanding(
 # Incremental maintenance
 
 
-def _merge_steps(landing: DataFrame, as_of: dt.date) -> list[tuple[str, str]]:
-    """Batch-name ranges to merge in order: everything before ``as_of``'s month, then each week of it."""
-    start = as_of.replace(day=1)
-    steps = [("", month_cutoff(as_of))]
-    lo = month_cutoff(as_of)
-    day = start
-    while day <= as_of:
-        hi = min(day + dt.timedelta(days=6), as_of).strftime("%Y_%m_%d_23_59_59")
-        steps.append((lo, hi))
-        lo = hi
-        day += dt.timedelta(days=7)
-    steps.append((lo, "￿"))
-    return steps
-
-
 def incremental_stg_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build staging by merging batches step by step instead of ranking all batches at once."""
+    """Upsert every landed batch that the staging store lacks; returns the staging rows.
+
+    With a ``root`` that an earlier run has filled, only newer batches are merged.
+    """
     from agingledger.plans.incremental import StagingStore
 
-    landing = landing_v1(spark, tables_dir)
     store = StagingStore(spark, root or work_folder(spark, "staging-merge"))
-    for lo, hi in _merge_steps(landing, newest_load_date(landing)):
-        store.merge(landing.where((F.col("load_suffix") > lo) & (F.col("load_suffix") <= hi)))
+    store.merge(landing_v1(spark, tables_dir))
     return store.current()
 
 

@@ -53,8 +53,8 @@ def precedence_key() -> Column:
     return F.struct(*[F.col(c) for c in precedence_columns()])
 
 
-def latest_per_id(rows: DataFrame, key: str = "id") -> DataFrame:
-    """The winning snapshot of each key; all NULL keys form one group.
+def latest_per_id(rows: DataFrame, key: str | list[str] = "id") -> DataFrame:
+    """The winning snapshot of each key (one column or several); all NULL keys form one group.
 
     ``row_number`` filtered to 1 lets Spark keep only the top row per key on
     both sides of the shuffle, so repeated snapshots, even for a key that
