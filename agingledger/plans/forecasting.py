@@ -2,9 +2,8 @@
 
 Both learn from the current invoices' own payment history at ``as_of`` and
 run as Spark jobs: features are column expressions over each invoice's
-payment runs, the risk model is Spark MLlib's logistic regression (trained
-with distributed aggregation over the partitions), and the forecast is a
-grouped payment-lag curve applied to the open balances.
+payment runs, the risk model is Spark MLlib's logistic regression, and the
+forecast applies weekly collection rates to the open balances.
 """
 
 from __future__ import annotations
@@ -20,188 +19,249 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agingledger.functions import money
-from agingledger.functions.classify import PAID, payment_status
-from agingledger.functions.dates import date_lit, days_past, iso_date
+from agingledger.functions.dates import date_lit, days_past
 from agingledger.operators.balances import paid_on
 from agingledger.plans.marts import invoice_segments
+from agingledger.session import materialise
 from agingledger.types import MONEY
 
 # An invoice is late when it is not fully paid this many days after its due date.
 LATE_AFTER_DAYS = 30
 
-FEATURES = ["log_total", "terms_days", "paid_share_at_due", "customer_late_rate", "customer_invoices"]
+# Days after the due date on which decided invoices are looked at to learn from them.
+MOMENTS = (-21, -7, 7, 21)
 
+FEATURES = ["log_total", "terms_days", "days_to_outcome", "paid_share", "customer_late_rate", "customer_outcomes"]
 
-def _paid_share(paid: Column, total: Column) -> Column:
-    return F.when(total > 0, (paid / total).cast("double")).otherwise(F.lit(0.0))
 
+def invoice_outcomes(stg: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Invoices with their payment runs, ``check_day`` and ``late``.
 
-def _late_features(stg: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """One row per invoice with a due date: features known at the due date, and the label if known."""
-    cutoff = date_lit(as_of)
-    inv = invoice_segments(stg.where(F.col("invoice_id").isNotNull()), as_of).where(
-        F.col("invoice_due_date").isNotNull() & (F.col("total") > 0)
+    ``late`` is 1 or 0 once the check day has come, NULL before it or without
+    a due date.
+    """
+    first_day = F.date_add("invoice_issue_date", 1)
+    check_day = F.greatest(F.date_add("invoice_due_date", LATE_AFTER_DAYS), first_day)
+    inv = invoice_segments(stg, as_of).withColumn(
+        "check_day", F.when(F.col("invoice_due_date").isNotNull(), check_day)
     )
-    due = F.col("invoice_due_date")
-    check_day = F.date_add(due, LATE_AFTER_DAYS)
-    at_due = F.greatest(F.least(due, cutoff), F.date_add("invoice_issue_date", 1))
-    paid_due = F.coalesce(paid_on(F.col("segments"), at_due), money.zero())
-    paid_check = F.coalesce(paid_on(F.col("segments"), check_day), money.zero())
-    last = F.get(F.col("segments"), F.size("segments") - 1)
-    rows = inv.select(
+    owed = money.sub(F.col("total"), paid_on(F.col("segments"), F.col("check_day")))
+    return inv.withColumn("late", F.when(F.col("check_day") <= date_lit(as_of), (owed > 0).cast("double")))
+
+
+def late_history(outcomes: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Per customer id and month: outcomes known before that month, and how many were late.
+
+    Outcomes are counted per month first, so the running sum sees one row per
+    customer and month at most.
+    """
+    known_from = F.add_months(F.trunc("check_day", "month"), 1)
+    monthly = (
+        outcomes.where(F.col("late").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", known_from.alias("month"))
+        .agg(F.count(F.lit(1)).alias("known"), F.sum("late").alias("known_late"))
+    )
+    w = Window.partitionBy("customer_id").orderBy("month")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.greatest(F.col("month"), F.trunc(date_lit(as_of), "month"))
+    runs = monthly.select(
+        "customer_id",
+        "month",
+        F.coalesce(F.add_months(F.lead("month").over(w), -1), last).alias("until"),
+        F.sum("known").over(upto).alias("known"),
+        F.sum("known_late").over(upto).alias("known_late"),
+    )
+    months = F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))
+    return runs.select("customer_id", F.explode_outer(months).alias("month"), "known", "known_late")
+
+
+def open_at(outcomes: DataFrame, history: DataFrame) -> DataFrame:
+    """Invoices that owed money on their ``seen_on`` day, with what was known on that day."""
+    total = F.col("total")
+    paid = paid_on(F.col("segments"), F.col("seen_on"))
+    rows = outcomes.select(
         "invoice_id",
         "customer_id",
         "customer_name",
         "invoice_due_date",
-        "total",
-        money.sub(F.col("total"), last["paid"]).alias("outstanding"),
-        F.log1p(F.col("total").cast("double")).alias("log_total"),
-        days_past(due, F.col("invoice_issue_date")).cast("double").alias("terms_days"),
-        _paid_share(paid_due, F.col("total")).alias("paid_share_at_due"),
-        F.when(check_day <= cutoff, (payment_status(paid_check, F.col("total")) != PAID).cast("double")).alias(
-            "label"
-        ),
-    )
-    # customer's late rate over its other settled-or-overdue invoices (leave one out, smoothed)
-    w = Window.partitionBy("customer_id")
-    known = F.col("label").isNotNull().cast("double")
-    late_sum = F.sum(F.coalesce(F.col("label"), F.lit(0.0))).over(w) - F.coalesce(F.col("label"), F.lit(0.0))
-    known_n = F.sum(known).over(w) - known
-    prior = rows.agg(F.avg("label")).first()[0] or 0.0
-    rate = (late_sum + F.lit(prior) * 5.0) / (known_n + 5.0)
-    return rows.withColumn("customer_late_rate", rate).withColumn(
-        "customer_invoices", F.log1p(F.count(F.lit(1)).over(w).cast("double"))
+        "late",
+        F.trunc("seen_on", "month").alias("month"),
+        money.sub(total, paid).alias("outstanding"),
+        F.log1p(F.greatest(total, money.zero()).cast("double")).alias("log_total"),
+        days_past(F.col("invoice_due_date"), F.col("invoice_issue_date")).cast("double").alias("terms_days"),
+        F.least(days_past(F.col("check_day"), F.col("seen_on")), F.lit(LATE_AFTER_DAYS - MOMENTS[0]))
+        .cast("double")
+        .alias("days_to_outcome"),
+        F.when(total > 0, paid.cast("double") / total.cast("double")).otherwise(F.lit(0.0)).alias("paid_share"),
+    ).where(F.col("outstanding") > 0)
+    known, late = (F.coalesce(F.col(c), F.lit(0)) for c in ("known", "known_late"))
+    return (
+        rows.join(history, ["customer_id", "month"], "left")
+        .withColumn("customer_late_rate", (late + 1.0) / (known + 2.0))
+        .withColumn("customer_outcomes", F.log1p(known.cast("double")))
     )
 
 
 def risk_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
+            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01),
         ]
     )
 
 
 def late_payment_risk(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Open invoices at ``as_of`` scored by the chance they stay unpaid 30 days past due.
+    """Every open invoice at ``as_of`` with the chance that it is still unpaid 30 days past due.
 
-    The model learns from invoices whose outcome is already known at
-    ``as_of`` (30 days past their due date).  Columns: invoice, customer,
-    due date, outstanding, days past due, ``late_risk`` in [0, 1] and a band.
+    Invoices whose 30 days have passed are late already: ``late_risk`` 1 and
+    band ``late``.  Without a due date nothing can be late: NULL and band
+    ``no due date``.  The others are scored by a model that learns from decided
+    invoices, each as it stood on several days around its due date, using only
+    what was known on those days.  While no invoice is decided, the score is NULL
+    and the band ``unknown``.
     """
     cutoff = date_lit(as_of)
-    feats = _late_features(stg, as_of)
+    outcomes = invoice_outcomes(stg, as_of)
+    history = late_history(outcomes, as_of)
+    moments = F.array(*[F.date_add("invoice_due_date", m) for m in MOMENTS])
+    seen = outcomes.where(F.col("late").isNotNull()).withColumn("seen_on", F.explode_outer(moments))
+    seen = seen.where((F.col("seen_on") > F.col("invoice_issue_date")) & (F.col("seen_on") < F.col("check_day")))
     # the optimiser passes over the training rows many times: keep them
     # materialised (recomputed from lineage if an executor is lost)
-    train = feats.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    model = risk_pipeline().fit(train)
+    train = open_at(seen, history).select("late", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+
+    open_now = open_at(outcomes.withColumn("seen_on", cutoff), history)
+    undecided = F.col("late").isNull() & F.col("invoice_due_date").isNotNull()
+    if train.isEmpty():
+        scored = open_now.where(undecided).withColumn("late_risk", F.lit(None).cast("double"))
+    else:
+        model = risk_pipeline().fit(train)
+        scored = model.transform(open_now.where(undecided)).withColumn("late_risk", vector_to_array("probability")[1])
     train.unpersist()
-    open_now = feats.where(F.col("outstanding") > 0)
-    scored = model.transform(open_now).withColumn(
-        "late_risk", vector_to_array("probability")[1]
-    )
     band = (
         F.when(F.col("late_risk") >= 0.66, F.lit("high"))
         .when(F.col("late_risk") >= 0.33, F.lit("medium"))
-        .otherwise(F.lit("low"))
-    )
-    return scored.select(
-        "invoice_id",
-        "customer_name",
-        "invoice_due_date",
-        "outstanding",
-        days_past(cutoff, F.col("invoice_due_date")).alias("days_past_due"),
-        "late_risk",
-        band.alias("risk_band"),
+        .when(F.col("late_risk").isNotNull(), F.lit("low"))
+        .otherwise(F.lit("unknown"))
     )
+    no_due_date = F.col("invoice_due_date").isNull()
+    settled = open_now.where(~undecided).withColumn("late_risk", F.when(~no_due_date, F.lit(1.0)))
 
+    def report(rows: DataFrame, risk_band: Column) -> DataFrame:
+        return rows.select(
+            "invoice_id",
+            "customer_name",
+            "invoice_due_date",
+            "outstanding",
+            days_past(cutoff, F.col("invoice_due_date")).alias("days_past_due"),
+            "late_risk",
+            risk_band.alias("risk_band"),
+        )
 
-def payment_lag_curve(stg: DataFrame, as_of: dt.date | str | None = None, horizon_weeks: int = 52) -> DataFrame:
-    """Share of collected cash by weeks after issue, per customer name and overall (name NULL, ``scope`` all)."""
-    cutoff = date_lit(as_of)
-    pays = stg.where(F.col("invoice_id").isNotNull() & F.col("invoice_issue_date").isNotNull()).select(
-        "customer_name", "invoice_issue_date", F.explode("payment_allocations").alias("a")
+    return report(scored, band).unionByName(
+        report(settled, F.when(no_due_date, F.lit("no due date")).otherwise(F.lit("late")))
     )
-    pd_ = iso_date("a.payment.paidOnDate")
-    amt = F.col("a.payment.totalAmount")
-    lag = F.least(
-        F.greatest(F.floor(days_past(pd_, F.col("invoice_issue_date")) / 7), F.lit(0)), F.lit(horizon_weeks)
-    ).cast("int")
-    cash = pays.where(
-        F.col("a.payment.id").isNotNull() & pd_.isNotNull() & (pd_ <= cutoff) & (amt > 0)
-    ).select("customer_name", lag.alias("lag_week"), amt.cast("double").alias("cash"))
-    per_name = cash.groupBy("customer_name", "lag_week").agg(F.sum("cash").alias("cash"))
-    overall = cash.groupBy("lag_week").agg(F.sum("cash").alias("cash"))
-    return per_name.withColumn("scope", F.lit("name")).unionByName(
-        overall.select(F.lit(None).cast("string").alias("customer_name"), "lag_week", "cash").withColumn(
-            "scope", F.lit("all")
+
+
+def _age_band(age_week: Column) -> Column:
+    """Weeks since issue: single weeks up to 12, then bands that widen with age."""
+    return F.when(age_week < 13, age_week).otherwise(13 + F.floor(2 * F.log2(age_week / 13))).cast("int")
+
+
+def weekly_collections(stg: DataFrame, as_of: dt.date | str | None, learn_weeks: int) -> DataFrame:
+    """What was owed at the start of each past week and collected in it, per name and age band.
+
+    Every invoice that owed money counts, paid later or not.
+    """
+    inv = invoice_segments(stg, as_of).select("customer_name", "invoice_issue_date", "total", "segments")
+    weeks = F.sequence(F.lit(1), F.lit(learn_weeks))
+    rows = inv.withColumn("weeks_ago", F.explode_outer(weeks)).withColumn(
+        "start", F.date_sub(date_lit(as_of), F.col("weeks_ago") * 7)
+    ).where(F.col("start") > F.col("invoice_issue_date"))
+    before = paid_on(F.col("segments"), F.col("start"))
+    after = paid_on(F.col("segments"), F.date_add("start", 7))
+    owed = money.sub(F.col("total"), before).cast("double")
+    age = F.floor(days_past(F.col("start"), F.col("invoice_issue_date")) / 7)
+    return (
+        rows.select(
+            "customer_name",
+            _age_band(age).alias("band"),
+            owed.alias("owed"),
+            F.least(F.greatest(money.sub(after, before).cast("double"), F.lit(0.0)), owed).alias("cash"),
         )
+        .where(F.col("owed") > 0)
+        .groupBy("customer_name", "band")
+        .agg(F.sum("owed").alias("owed"), F.sum("cash").alias("cash"), F.count(F.lit(1)).alias("balances"))
     )
 
 
 def collections_forecast(
-    stg: DataFrame, as_of: dt.date | str | None = None, weeks: int = 8, horizon_weeks: int = 52, prior_weight: float = 20.0
+    stg: DataFrame,
+    as_of: dt.date | str | None = None,
+    weeks: int = 8,
+    learn_weeks: int = 26,
+    prior_balances: float = 20.0,
 ) -> DataFrame:
-    """Expected cash per customer name for each of the next ``weeks`` weeks after ``as_of``.
+    """Expected cash from each customer name's open balances in each of the ``weeks`` after ``as_of``.
 
-    Each name's payment-lag curve (cash-weighted, by weeks after issue) is
-    shrunk toward the company-wide curve; an open invoice of age ``a`` weeks
-    is expected to pay its outstanding balance in week ``a + w`` with the
-    curve's share of that week among weeks ``>= a``.
+    The past ``learn_weeks`` weeks show which share of the money owed at each age
+    is collected within a week, company-wide.  A name's own pace, collected
+    against expected, scales these rates; it counts as if the name had
+    ``prior_balances`` more balances of average size paid at the company's pace, so
+    a name without history gets the company's rates.  Each week takes its share
+    of what the weeks before have left, so a forecast never exceeds the open
+    balance.  The NULL name is a name like any other.
     """
     cutoff = date_lit(as_of)
-    curve = payment_lag_curve(stg, as_of, horizon_weeks)
-    overall = curve.where(F.col("scope") == "all").select("lag_week", F.col("cash").alias("all_cash"))
-    all_total = overall.agg(F.sum("all_cash")).first()[0] or 0.0
-    named = curve.where(F.col("scope") == "name")
-    name_tot = named.groupBy("customer_name").agg(F.sum("cash").alias("name_total"))
-    # every lag week for every name, generated per name rather than by a join
-    grid = name_tot.select(
-        "customer_name", "name_total", F.explode(F.sequence(F.lit(0), F.lit(horizon_weeks))).alias("lag_week")
-    )
-    blend = grid.join(named.select("customer_name", "lag_week", "cash"), ["customer_name", "lag_week"], "left").join(
-        overall, "lag_week", "left"
-    )
-    n = F.col("name_total")
-    share_name = F.coalesce(F.try_divide(F.col("cash"), n), F.lit(0.0))
-    share_all = F.coalesce(F.col("all_cash"), F.lit(0.0)) / F.lit(all_total if all_total else 1.0)
-    weight = F.try_divide(n, n + F.lit(prior_weight))
-    tail = Window.partitionBy("customer_name").orderBy(F.desc("lag_week")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    blended = blend.select(
-        "customer_name", "lag_week", (weight * share_name + (1 - weight) * share_all).alias("share")
-    ).withColumn("rest", F.sum("share").over(tail))
-    inv = invoice_segments(stg.where(F.col("invoice_id").isNotNull()), as_of)
+    past = materialise(weekly_collections(stg, as_of, learn_weeks), "weekly-collections")
+    rate = F.coalesce(F.try_divide(F.sum("cash"), F.sum("owed")), F.lit(0.0))
+    prior_cash = F.lit(prior_balances) * F.try_divide(F.sum("cash"), F.sum("balances"))
+    any_rate, prior = (F.lit(x or 0.0) for x in past.agg(rate, prior_cash).first())
+    # one rate per age band: their number grows with the logarithm of the calendar
+    rates = past.groupBy("band").agg(rate).orderBy("band").collect()
+    known = F.create_map(*[F.lit(x) for row in rates for x in row]) if rates else None
+
+    def company_rate(band: Column) -> Column:
+        return any_rate if known is None else F.coalesce(F.try_element_at(known, band), any_rate)
+
+    pace = past.groupBy("customer_name").agg(
+        F.try_divide(
+            F.sum("cash") + prior, F.sum(F.col("owed") * company_rate(F.col("band"))) + prior
+        ).alias("pace")
+    ).withColumnRenamed("customer_name", "_name")
+
+    inv = invoice_segments(stg, as_of)
     last = F.get(F.col("segments"), F.size("segments") - 1)
-    open_inv = inv.select(
-        "customer_name",
-        money.sub(F.col("total"), last["paid"]).cast("double").alias("open"),
-        F.floor(days_past(cutoff, F.col("invoice_issue_date")) / 7).cast("int").alias("age_week"),
-    ).where(F.col("open") > 0)
-    per_age = open_inv.groupBy(
-        "customer_name", F.least("age_week", F.lit(horizon_weeks)).alias("age_week")
-    ).agg(F.sum("open").alias("open"))
-    w_ahead = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week")
-    plan = per_age.select("customer_name", "age_week", "open", w_ahead).withColumn(
-        "lag_week", F.least(F.col("age_week") + F.col("week"), F.lit(horizon_weeks))
+    balances = (
+        inv.select(
+            "customer_name",
+            money.sub(F.col("total"), last["paid"]).cast("double").alias("open"),
+            F.floor(days_past(cutoff, F.col("invoice_issue_date")) / 7).alias("age_week"),
+        )
+        .where(F.col("open") > 0)
+        .groupBy("customer_name", "age_week")
+        .agg(F.sum("open").alias("open"))
     )
-    at_target = blended.select("customer_name", "lag_week", "share")
-    at_age = blended.select("customer_name", F.col("lag_week").alias("age_week"), "rest")
-    fc = plan.join(at_target, ["customer_name", "lag_week"], "left").join(
-        at_age, ["customer_name", "age_week"], "left"
-    ).select(
-        "customer_name",
-        "week",
-        (F.col("open") * F.coalesce(F.try_divide(F.col("share"), F.col("rest")), F.lit(0.0))).alias("cash"),
+    paced = balances.join(pace, F.col("customer_name").eqNullSafe(F.col("_name")), "left").withColumn(
+        "pace", F.coalesce("pace", F.lit(1.0))
+    )
+    left = F.lit(1.0)
+    shares = []
+    for week in range(weeks):
+        share = F.least(company_rate(_age_band(F.col("age_week") + week)) * F.col("pace"), F.lit(1.0))
+        paced = paced.withColumn(f"_share{week}", left * share).withColumn(f"_left{week}", left * (1 - share))
+        left = F.col(f"_left{week}")
+        shares.append(F.sum(F.col("open") * F.col(f"_share{week}")))
+    out = paced.groupBy("customer_name").agg(F.array(*shares).alias("cash")).select(
+        "customer_name", F.posexplode_outer("cash").alias("week", "cash")
     )
-    out = fc.groupBy("customer_name", "week").agg(F.sum("cash").alias("expected_cash"))
     return out.select(
         "customer_name",
-        "week",
-        F.date_add(cutoff, (F.col("week") - 1) * 7 + 1).alias("week_start"),
-        F.date_add(cutoff, F.col("week") * 7).alias("week_end"),
-        F.round("expected_cash", 2).cast(MONEY).alias("expected_cash"),
+        (F.col("week") + 1).alias("week"),
+        F.date_add(cutoff, F.col("week") * 7 + 1).alias("week_start"),
+        F.date_add(cutoff, F.col("week") * 7 + 7).alias("week_end"),
+        # rounded down to cents, so that the weeks never add up to more than is owed
+        (F.floor(F.col("cash") * 100) / 100).cast(MONEY).alias("expected_cash"),
     )

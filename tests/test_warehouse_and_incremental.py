@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from agingledger import jobs
-from agingledger.plans import incremental, reporting, staging, warehouse
-from agingledger.plans.forecasting import _late_features, risk_pipeline
+from agingledger.plans import forecasting, incremental, reporting, staging, warehouse
 from agingledger.streaming import state
 from tests.builders import LOAD_A, LOAD_B, landing, pay, snapshot
 
@@ -64,20 +64,69 @@ def test_merging_batches_one_by_one_equals_staging(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_refresh_equals_a_full_rebuild(spark, tmp_path):
-    rows_a = [snapshot(id="X", load=LOAD_A), snapshot(id="Y", customer=("C2", "Bolt"), load=LOAD_A)]
-    rows_b = [
-        snapshot(id="X", payments=[pay("P1", "01-20", 60)], load=LOAD_B, modified="2024-02-15T00:00:00"),
-        snapshot(id="Z", customer=("C3", "Cora"), issue="2024-02-01", due="2024-02-20", load=LOAD_B),
-    ]
-    before = staging.stg_invoices(landing(spark, rows_a))
-    after = staging.stg_invoices(landing(spark, rows_a + rows_b))
+def test_second_load_of_the_same_second_is_merged(spark, tmp_path):
+    store = incremental.StagingStore(spark, str(tmp_path / "stg"))
+    first = landing(spark, [snapshot(id="X", load=LOAD_A)])
+    second = landing(spark, [snapshot(id="Y", load=LOAD_A)])
+    assert store.merge(first) == 1
+    assert store.merge(second) == 1
+    assert store.merge(second) == 0
+    store.compact()
+    assert store.merge(landing(spark, [snapshot(id="X", total=7, load=LOAD_B)])) == 1
+    got = {(r.invoice_id, int(r.invoice_amount_total)) for r in store.current().collect()}
+    assert got == {("X", 7), ("Y", 100)}
+
+
+def test_merge_that_stopped_before_its_log_is_repeated(spark, tmp_path):
+    rows = landing(spark, [snapshot(id="X"), snapshot(id=None)])
+    store = incremental.StagingStore(spark, str(tmp_path / "stg"))
+    rows.write.parquet(store._table(0))  # the rows arrived, the log entry didn't
+    assert store.merge(rows) == 1
+    assert store.current().count() == 2
+
+
+OLD_AS_OF = dt.date(2024, 2, 29)
+REFRESHES = {
+    "changed and new invoices": (
+        [snapshot(id="X"), snapshot(id="Y", customer=("C2", "Bolt"))],
+        [
+            snapshot(id="X", payments=[pay("P1", "01-20", 60)], load=LOAD_B, modified="2024-02-15T00:00:00"),
+            snapshot(id="Z", customer=("C3", "Cora"), issue="2024-02-01", due="2024-02-20", load=LOAD_B),
+        ],
+    ),
+    "the invoice without an id changes": (
+        [snapshot(id=None), snapshot(id="Y", customer=("C2", "Bolt"), issue="2024-02-03")],
+        [snapshot(id=None, total=70, load=LOAD_B)],
+    ),
+    "the first day moves later": (
+        [snapshot(id="X"), snapshot(id="Y", customer=("C2", "Bolt"), issue="2024-02-03")],
+        [snapshot(id="X", issue="2024-02-01", load=LOAD_B)],
+    ),
+    "a customer is renamed": (
+        [snapshot(id="X"), snapshot(id="Y", customer=("C2", "Bolt"))],
+        [snapshot(id="Y", customer=("C2", None), load=LOAD_B)],
+    ),
+    "only the date advances": (
+        [
+            snapshot(id="X", payments=[pay("P1", "03-10", 60)]),
+            snapshot(id="Y", customer=("C2", "Bolt"), issue="2024-03-05", due=None),
+        ],
+        [],
+    ),
+}
+
+
+@pytest.mark.parametrize("case", REFRESHES)
+def test_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path, case):
+    earlier, later = REFRESHES[case]
+    before = staging.stg_invoices(landing(spark, earlier))
+    after = staging.stg_invoices(landing(spark, earlier + later))
     path = str(tmp_path / "report")
-    old_as_of = dt.date(2024, 2, 29)
-    incremental.write_report(spark, reporting.ar_aging_history(before, old_as_of), path, replace_all=True)
-    got = incremental.refresh_report(spark, path, before, after, old_as_of, AS_OF)
-    want = reporting.ar_aging_history(after, AS_OF)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    incremental.write_report(spark, reporting.ar_aging_history(before, OLD_AS_OF), path, replace_all=True)
+    want = sorted(map(str, reporting.ar_aging_history(after, AS_OF).collect()))
+    for _ in range(2):
+        got = incremental.refresh_report(spark, path, before, after, OLD_AS_OF, AS_OF)
+        assert sorted(map(str, got.collect())) == want
 
 
 def test_streamed_state_equals_staging(spark, tmp_path):
@@ -100,24 +149,60 @@ def test_streamed_state_equals_staging(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_risk_model_beats_chance_on_held_out_invoices(spark, data_root):
+def test_risk_scores_tell_later_outcomes_apart(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    stg, at = jobs._stg_at(spark, str(data_root / "sf0.01"))
-    data = _late_features(stg, at).where(F.col("label").isNotNull())
-    train, test = data.randomSplit([0.7, 0.3], seed=7)
-    model = risk_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    stg, at = jobs._stg_at(spark, str(data_root / "sf0.01"), reused=True)
+    earlier = at - dt.timedelta(days=120)
+    risk = forecasting.late_payment_risk(stg, earlier).where(~F.col("risk_band").isin("late", "no due date"))
+    truth = forecasting.invoice_outcomes(stg, at).select("invoice_id", "late").where("late is not null")
+    scored = risk.join(truth, "invoice_id").withColumn("late_risk", F.col("late_risk").cast("double"))
+    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="late_risk").evaluate(scored)
     assert auc > 0.6
 
 
+def test_every_open_invoice_has_a_risk_row(spark, data_root):
+    stg, at = jobs._stg_at(spark, str(data_root / "sf0.001"), reused=True)
+    risk = forecasting.late_payment_risk(stg, at)
+    owing = jobs.invoice_reports.invoice_balance_on_date(stg, at, at).where("invoice_amount_outstanding > 0")
+    assert risk.count() == owing.count()
+    decided = F.col("days_past_due") >= forecasting.LATE_AFTER_DAYS
+    assert risk.where(decided & (F.col("risk_band") != "late")).count() == 0
+
+
+def test_risk_without_any_decided_invoice(spark):
+    stg = staging.stg_invoices(landing(spark, [snapshot(id="A", due="2024-03-30"), snapshot(id="B", due=None)]))
+    got = {r.invoice_id: (r.late_risk, r.risk_band) for r in forecasting.late_payment_risk(stg, AS_OF).collect()}
+    assert got == {"A": (None, "unknown"), "B": (None, "no due date")}
+
+
 def test_forecast_never_exceeds_open_balances(spark, data_root):
-    tables = str(data_root / "sf0.001")
-    fc = jobs.collections_forecast(spark, tables)
-    stg, at = jobs._stg_at(spark, tables)
-    open_bal = jobs.invoice_reports.invoice_balance_on_date(stg, at, at).where(
-        F.col("invoice_amount_outstanding") > 0
-    ).groupBy("customer_name").agg(F.sum("invoice_amount_outstanding").alias("open"))
-    j = fc.groupBy("customer_name").agg(F.sum("expected_cash").alias("cash")).join(open_bal, "customer_name")
-    assert j.where(F.col("cash") > F.col("open") + 0.05).count() == 0
-    assert fc.where(F.col("expected_cash") < 0).count() == 0
+    stg, at = jobs._stg_at(spark, str(data_root / "sf0.01"), reused=True)
+    fc = forecasting.collections_forecast(stg, at)
+    owing = jobs.invoice_reports.invoice_balance_on_date(stg, at, at).where("invoice_amount_outstanding > 0")
+    open_bal = {r[0]: r[1] for r in owing.groupBy("customer_name").agg(F.sum("invoice_amount_outstanding")).collect()}
+    cash = {r[0]: r[1] for r in fc.groupBy("customer_name").agg(F.sum("expected_cash")).collect()}
+    assert cash.keys() == open_bal.keys()
+    assert all(0 <= cash[n] <= open_bal[n] for n in cash)
+    assert None in cash and cash[None] > 0
+
+
+def test_forecast_of_the_past_beats_a_simple_average(spark, data_root):
+    stg, at = jobs._stg_at(spark, str(data_root / "sf0.01"), reused=True)
+    earlier = at - dt.timedelta(days=120)
+    end = F.lit(earlier + dt.timedelta(days=56))
+    segments = forecasting.invoice_segments(stg, at).where(F.col("invoice_issue_date") < F.lit(earlier))
+    paid = [forecasting.paid_on(F.col("segments"), day) for day in (F.lit(earlier), end)]
+    was_open = segments.where(F.col("total") > paid[0])
+    collected = was_open.groupBy("customer_name").agg(
+        F.sum(F.least(paid[1], F.col("total")) - paid[0]).cast("double").alias("cash"),
+        F.sum(F.col("total") - paid[0]).cast("double").alias("open"),
+    )
+    actual = {r.customer_name: (max(r.cash, 0.0), r.open) for r in collected.collect()}
+    fc = forecasting.collections_forecast(stg, earlier).groupBy("customer_name").agg(F.sum("expected_cash"))
+    forecast = {r[0]: float(r[1]) for r in fc.collect()}
+    # the average: every name pays the share of its balance that all names together paid
+    share = sum(c for c, _ in actual.values()) / sum(o for _, o in actual.values())
+    error = sum(abs(forecast.get(n, 0.0) - c) for n, (c, _) in actual.items())
+    plain = sum(abs(share * o - c) for c, o in actual.values())
+    assert error < plain
