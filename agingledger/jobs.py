@@ -81,32 +81,48 @@ def _stg_at(spark: SparkSession, tables_dir: str, as_of=None, reused: bool = Fal
     return stg, _as_of(as_of, landing)
 
 
-# Staging and marts
+# Staging and marts, published in the catalog: staging as a view, all others as
+# tables below ``root`` that replace their old contents
 
 
-def stg_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stg_invoices(landing_v1(spark, tables_dir))
 
 
-def dim_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_invoices(stg_invoices(spark, tables_dir))
+def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, root: str | None) -> DataFrame:
+    namespace = warehouse.Namespaces().of(layer)
+    return warehouse.publish_table(spark, df, namespace, name, root or work_folder(spark, "warehouse"))
+
+
+def stg_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.publish_staging(spark, {"v1": table_path(tables_dir, "invoice_versions")})
+
 
+def dim_invoices(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return _publish(spark, marts.dim_invoices(_staging(spark, tables_dir)), "marts", "dim_invoices", root)
 
-def fct_invoice_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fct_invoice_payments(stg_invoices(spark, tables_dir))
 
+def fct_invoice_payments(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    payments = marts.fct_invoice_payments(_staging(spark, tables_dir))
+    return _publish(spark, payments, "marts", "fct_invoice_payments", root)
 
-def fct_invoice_balance_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+
+def fct_invoice_balance_history(
+    spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None
+) -> DataFrame:
     stg, at = _stg_at(spark, tables_dir, as_of)
-    return marts.fct_invoice_balance_history(stg, at)
+    history = marts.fct_invoice_balance_history(stg, at)
+    return _publish(spark, history, "marts", "fct_invoice_balance_history", root)
 
 
 # Aging reports
 
 
-def ar_aging_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def ar_aging_history(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """The daily aging report, published as a table and returned in order."""
     stg, at = _stg_at(spark, tables_dir, as_of)
-    return reporting.ar_aging_history(stg, at, ordered=True)
+    report = _publish(spark, reporting.ar_aging_history(stg, at), "reporting", "ar_aging_history", root)
+    return report.orderBy("report_date", "customer_name")
 
 
 def ar_aging_on_date(spark: SparkSession, tables_dir: str, report_date=None, as_of=None) -> DataFrame:
@@ -201,23 +217,23 @@ def payment_date_anomalies(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def unidentified_payment_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invoice_reports.unidentified_payment_allocations(stg_invoices(spark, tables_dir))
+    return invoice_reports.unidentified_payment_allocations(_staging(spark, tables_dir))
 
 
 def cash_receipts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invoice_reports.cash_receipts_daily(stg_invoices(spark, tables_dir))
+    return invoice_reports.cash_receipts_daily(_staging(spark, tables_dir))
 
 
 # Customers
 
 
 def customer_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_name_conflicts(dim_invoices(spark, tables_dir))
+    return customers.customer_name_conflicts(marts.dim_invoices(_staging(spark, tables_dir)))
 
 
 def customer_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_folder(spark, "entities")
-    return customers.customer_entity_resolution(spark, dim_invoices(spark, tables_dir))
+    return customers.customer_entity_resolution(spark, marts.dim_invoices(_staging(spark, tables_dir)))
 
 
 def ar_aging_by_entity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -228,7 +244,7 @@ def ar_aging_by_entity(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 
 def approx_days_past_due_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.approx_days_past_due_quantiles(stg_invoices(spark, tables_dir))
+    return customers.approx_days_past_due_quantiles(_staging(spark, tables_dir))
 
 
 def approx_distinct_invoices_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,16 +255,16 @@ def approx_distinct_invoices_per_customer(spark: SparkSession, tables_dir: str)
 
 
 def payment_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.payment_id_duplicates(fct_invoice_payments(spark, tables_dir))
+    return checks.payment_id_duplicates(marts.fct_invoice_payments(_staging(spark, tables_dir)))
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stg = stg_invoices(spark, tables_dir)
+    stg = _staging(spark, tables_dir)
     return checks.orphan_payments(marts.fct_invoice_payments(stg), marts.dim_invoices(stg))
 
 
 def null_invoice_id_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.null_invoice_id_rows(dim_invoices(spark, tables_dir))
+    return checks.null_invoice_id_rows(marts.dim_invoices(_staging(spark, tables_dir)))
 
 
 def report_grain_violations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -359,14 +375,12 @@ def files_to_aging_report(spark: SparkSession, tables_dir: str, as_of=None, root
     v1 = ingest.read_landed(spark, landing_root, "v1")
     v2 = ingest.read_landed(spark, landing_root, "v2")
     at = _as_of(as_of, v1, v2)
-    landings = {}
-    for name, df in (("v1", v1), ("v2", v2)):
-        if df.limit(1).count() > 0:
-            landings[name] = paths.landing(name)
-    warehouse.build_warehouse(
-        spark, landings, f"{base}/warehouse", at, stop_downstream=False
-    )
-    return spark.read.parquet(f"{base}/warehouse/reporting/ar_aging_history")
+    landings = {name: paths.landing(name) for name, df in (("v1", v1), ("v2", v2)) if not df.isEmpty()}
+    if not landings:
+        return reporting.ar_aging_history(staging.stg_invoices(v1), at)
+    names = warehouse.Namespaces("files_landing", "files_staging", "files_marts", "files_reporting")
+    warehouse.build_warehouse(spark, landings, f"{base}/warehouse", at, names, stop_downstream=False)
+    return spark.table(f"{names.reporting}.ar_aging_history")
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from agingledger import jobs
+from agingledger.plans import warehouse
 
 BATCH_JOBS = [
     "stg_invoices",
@@ -24,7 +25,9 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_python_and_no_nested_loop_join(spark, data_root, name):
+def test_no_python_and_no_nested_loop_join(spark, data_root, name, monkeypatch):
+    # look at the plan that fills a published table, not at the one that reads it
+    monkeypatch.setattr(warehouse, "publish_table", lambda spark, df, *where: df)
     text = plan_text(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert node not in text, node

@@ -47,6 +47,32 @@ def test_failed_check_skips_what_depends_on_it(spark, tmp_path):
     assert built == {"stg_invoices", "dim_invoices", "fct_invoice_payments"}
 
 
+def test_each_object_is_published_on_its_own(spark, tmp_path):
+    rows = [snapshot(id="A", payments=[pay("P1", "01-05", 10)]), snapshot(id="B", customer=("C2", "Bolt"))]
+    _write(landing(spark, rows), str(tmp_path / "invoice_versions.parquet"))
+    for name, layer, root in (
+        ("stg_invoices", "staging", None),
+        ("dim_invoices", "marts", "a"),
+        ("fct_invoice_payments", "marts", "b"),
+        ("fct_invoice_balance_history", "marts", "c"),
+        ("ar_aging_history", "reporting", "d"),
+    ):
+        options = {"root": str(tmp_path / root)} if root else {}
+        if root in ("c", "d"):
+            options["as_of"] = AS_OF
+        for _ in range(2):  # the second run replaces the first one's contents
+            got = getattr(jobs, name)(spark, str(tmp_path), **options)
+        assert got.count() == spark.table(f"{layer}.{name}").count() > 0
+
+
+def test_documents_without_a_valid_one_give_an_empty_report(spark, tmp_path):
+    made_up = [(1, "in/v1.json", dt.datetime(2024, 1, 1), "v1", "{not json")]  # corrupted on purpose
+    columns = "file_id long, file_path string, arrived_at timestamp, schema_name string, content string"
+    _write(spark.createDataFrame(made_up, columns), str(tmp_path / "invoice_files.parquet"))
+    report = jobs.files_to_aging_report(spark, str(tmp_path))
+    assert report.columns == reporting.REPORT_COLUMNS and report.count() == 0
+
+
 def test_merging_batches_one_by_one_equals_staging(spark, tmp_path):
     rows = [
         snapshot(id="X", total=100, load=LOAD_A),
