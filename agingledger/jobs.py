@@ -1,8 +1,8 @@
 """Jobs over a folder of delivered tables.
 
 Each job takes a Spark session and the folder holding the input tables
-(``invoice_versions``, ``invoice_versions_v2``, ``invoice_files``, one
-Parquet dataset each) and returns the job's result as a DataFrame.
+(``invoice_versions``, ``invoice_versions_v2``, ``invoice_files``,
+``customer_terms``, one Parquet dataset each) and returns the job's result as a DataFrame.
 
 Unless given, ``as_of`` is the load date of the newest batch the job reads:
 the report is as of the latest data.  Day parameters default to ``as_of``,
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from agingledger.functions.dates import batch_name, suffix_date, to_date_value
 from agingledger.plans import (
+    accounts,
     checks,
     customers,
     invoice_reports,
     landing_audit,
     marts,
+    month_close,
     reporting,
     staging,
     warehouse,
@@ -46,6 +48,10 @@ def landing_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_path(tables_dir, "invoice_versions_v2"), "v2")
 
 
+def customer_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "customer_terms"))
+
+
 def invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "invoice_files"))
 
@@ -243,6 +249,37 @@ def ar_aging_by_entity(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     return reporting.ar_aging_by_entity(stg, entities, at)
 
 
+def ar_aging_agreed_terms(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return accounts.ar_aging_agreed_terms(stg, customer_terms(spark, tables_dir), at)
+
+
+def credit_limit_breaches(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return accounts.credit_limit_breaches(stg, customer_terms(spark, tables_dir), at)
+
+
+def credit_netting_proposal(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return accounts.credit_netting_proposal(stg, at)
+
+
+def customer_account_ledger(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return accounts.customer_account_ledger(stg, at)
+
+
+def doubtful_debt_allowance(spark: SparkSession, tables_dir: str, as_of=None, loss_days: int = 365) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return accounts.doubtful_debt_allowance(stg, at, loss_days)
+
+
+def month_end_close(spark: SparkSession, tables_dir: str, close_day: int = 5, root: str | None = None) -> DataFrame:
+    """Close every month that is due in the stored table below ``root``; returns all closed months."""
+    landing = union_schema_versions(spark, tables_dir)
+    return month_close.close_months(spark, landing, root or work_folder(spark, "month-close"), close_day)
+
+
 def approx_days_past_due_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.approx_days_past_due_quantiles(_staging(spark, tables_dir))
 
@@ -394,6 +431,17 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str
     )
 
 
+def refresh_models(spark: SparkSession, tables_dir: str, models=None, as_of=None, root: str | None = None) -> DataFrame:
+    """Rebuild chosen warehouse objects (default: all five) without building the others."""
+    return warehouse.refresh_models(
+        spark,
+        {"v1": table_path(tables_dir, "invoice_versions")},
+        root or work_folder(spark, "warehouse"),
+        models,
+        _as_of(as_of, landing_v1(spark, tables_dir)),
+    )
+
+
 def newest_arrival_suffix(files: DataFrame) -> str:
     return files.agg(F.max(batch_name("arrived_at"))).first()[0]
 

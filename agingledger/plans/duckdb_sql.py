@@ -2,7 +2,7 @@
 
 Each constant is one ``SELECT`` over the input tables registered as views
 under their own names (``invoice_versions``, ``invoice_versions_v2``,
-``invoice_files``).  They follow the definitions literally (daily rows, cross
+``invoice_files``, ``customer_terms``).  They follow the definitions literally (daily rows, cross
 joins, correlated filters) rather than the Spark plans, so the tests can
 compare two independent derivations.  ``as_of`` is the load date of the
 newest batch, as in :mod:`agingledger.jobs`.
@@ -798,3 +798,136 @@ UNION ALL SELECT 'ar_aging_history', 'reporting', (SELECT count(*) FROM report)
 
 
 BUILD_WAREHOUSE = _object_rows()
+
+
+_TERMS_AT = """(SELECT arg_max(row(t.{value}), row(t.valid_from, t.terms_id)) FROM customer_terms t
+    WHERE t.customer_id = {row}.customer_id AND t.valid_from <= {row}.{day})"""
+
+# Due dates moved to those agreed, in front of the history that the report sums up.
+_AGREED = f"""moved AS (
+  SELECT * REPLACE (coalesce(invoice_issue_date
+    + struct_extract({_TERMS_AT.format(value="payment_days", row="stg", day="invoice_issue_date")}, 1),
+    invoice_due_date) AS invoice_due_date) FROM stg
+)"""
+
+AR_AGING_AGREED_TERMS = (
+    f"WITH {_stg()}, {_PAY}, {_AGREED}, {_hist(_as_of()).replace('FROM stg s', 'FROM moved s')}, "
+    f"{_report('customer_id', True)} SELECT report_date, customer_id, AR_current, AR_0_30, AR_31_60, AR_61plus FROM report"
+)
+
+CREDIT_LIMIT_BREACHES = f"""{_base()},
+exposure AS (
+  SELECT customer_id, report_date, sum(invoice_amount_outstanding) AS exposure
+  FROM hist WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+limited AS (
+  SELECT *, struct_extract({_TERMS_AT.format(value="credit_limit", row="exposure", day="report_date")}, 1) AS credit_limit
+  FROM exposure
+),
+breach AS (
+  SELECT *, report_date - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY report_date) AS INTEGER) AS run
+  FROM limited WHERE exposure > credit_limit
+)
+SELECT customer_id, min(report_date) AS over_from, max(report_date) AS over_until, count(*) AS days,
+  CAST(max(exposure) AS DECIMAL(38, 9)) AS peak_exposure,
+  CAST(max(exposure - credit_limit) AS DECIMAL(38, 9)) AS peak_excess
+FROM breach GROUP BY customer_id, run"""
+
+# Each credit and debt covers a stretch of its customer's line; overlaps are what a credit pays of a debt.
+CREDIT_NETTING_PROPOSAL = f"""{_base()},
+open_items AS (
+  SELECT hist.*, invoice_amount_outstanding AS owed FROM hist, params
+  WHERE report_date = params.as_of AND customer_id IS NOT NULL
+),
+credits AS (
+  SELECT customer_id, invoice_id, -owed AS amount, sum(-owed) OVER (PARTITION BY customer_id
+    ORDER BY invoice_issue_date NULLS LAST, invoice_id NULLS LAST ROWS UNBOUNDED PRECEDING) AS upto
+  FROM open_items WHERE owed < 0
+),
+debts AS (
+  SELECT customer_id, invoice_id, owed AS amount, sum(owed) OVER (PARTITION BY customer_id
+    ORDER BY invoice_due_date NULLS LAST, invoice_id NULLS LAST ROWS UNBOUNDED PRECEDING) AS upto
+  FROM open_items WHERE owed > 0
+)
+SELECT params.as_of AS report_date, c.customer_id, c.invoice_id AS credit_invoice_id, d.invoice_id AS debt_invoice_id,
+  CAST(least(c.upto, d.upto) - greatest(c.upto - c.amount, d.upto - d.amount) AS DECIMAL(38, 9)) AS amount
+FROM params, credits c JOIN debts d ON c.customer_id = d.customer_id
+  AND least(c.upto, d.upto) > greatest(c.upto - c.amount, d.upto - d.amount)"""
+
+CUSTOMER_ACCOUNT_LEDGER = f"""{_base()},
+first_paid AS (SELECT invoice_id, min(payment_date) AS first_paid FROM pay GROUP BY invoice_id),
+posted AS (
+  SELECT customer_id, invoice_issue_date + 1 AS posting_date, 'invoice' AS kind, invoice_id, NULL AS payment_id, total AS amount
+  FROM inv
+  UNION ALL
+  SELECT inv.customer_id, greatest(coalesce(payment_date, first_paid), invoice_issue_date + 1), 'payment', inv.invoice_id,
+    payment_id, -coalesce(payment_amount, 0)
+  FROM params, inv JOIN pay USING (invoice_id) JOIN first_paid USING (invoice_id)
+  WHERE coalesce(payment_date, first_paid) <= params.as_of
+)
+SELECT customer_id, row_number() OVER account AS posting_no, posting_date, kind, invoice_id, payment_id,
+  CAST(amount AS DECIMAL(38, 9)) AS amount, CAST(sum(amount) OVER account AS DECIMAL(38, 9)) AS balance
+FROM posted WINDOW account AS (PARTITION BY customer_id ORDER BY posting_date, kind, invoice_id NULLS FIRST,
+  payment_id NULLS FIRST, amount ROWS UNBOUNDED PRECEDING)"""
+
+DOUBTFUL_DEBT_ALLOWANCE = f"""{_base()},
+aged AS (
+  SELECT *, invoice_amount_outstanding AS owed, CASE WHEN report_date - invoice_due_date < 0 THEN 'AR_current'
+    WHEN report_date - invoice_due_date <= 30 THEN 'AR_0_30' WHEN report_date - invoice_due_date <= 60 THEN 'AR_31_60'
+    ELSE 'AR_61plus' END AS bucket
+  FROM hist WHERE invoice_amount_outstanding > 0
+),
+rates AS (
+  SELECT a.bucket, CAST(sum(greatest(least(h.invoice_amount_outstanding, a.owed), 0)) AS DOUBLE)
+    / CAST(sum(a.owed) AS DOUBLE) AS loss_rate
+  FROM aged a JOIN hist h ON h.invoice_id IS NOT DISTINCT FROM a.invoice_id AND h.report_date = a.report_date + 365
+  WHERE a.report_date = last_day(a.report_date) GROUP BY a.bucket
+)
+SELECT report_date, customer_name, bucket, CAST(sum(owed) AS DECIMAL(38, 9)) AS outstanding, any_value(loss_rate) AS loss_rate,
+  CAST(sum(owed) AS DOUBLE) * any_value(loss_rate) AS allowance
+FROM params, aged LEFT JOIN rates USING (bucket) WHERE report_date = params.as_of
+GROUP BY report_date, customer_name, bucket"""
+
+# Every month ranks the snapshots that its close knew, and adds up what was owed before it and at its end.
+MONTH_END_CLOSE = f"""WITH landed AS (SELECT * FROM {_UNION}),
+months AS (
+  SELECT CAST(m AS DATE) AS month, strftime(m + INTERVAL 1 MONTH + INTERVAL 5 DAY, '%Y_%m_%d') AS cutoff
+  FROM (SELECT unnest(generate_series(strptime(substr(min(load_suffix), 1, 7), '%Y_%m') - INTERVAL 2 MONTH,
+    strptime(substr(max(load_suffix), 1, 7), '%Y_%m'), INTERVAL 1 MONTH)) AS m FROM landed)
+  WHERE cutoff <= (SELECT max(load_suffix) FROM landed)
+),
+known AS (
+  SELECT month, landed.*, row_number() OVER (PARTITION BY month, id ORDER BY {_PRECEDENCE}) AS rn
+  FROM months JOIN landed ON load_suffix < cutoff
+),
+inv AS (
+  SELECT month, id, customerRef.companyName AS customer_name, TRY_CAST(substr(issueDate, 1, 10) AS DATE) AS issued,
+    coalesce(totalAmount, 0) AS total, paymentAllocations
+  FROM known WHERE rn = 1
+),
+pay AS (
+  SELECT month, id, TRY_CAST(substr(u.a.payment.paidOnDate, 1, 10) AS DATE) AS paid_on, u.a.payment.totalAmount AS amount
+  FROM inv, unnest(paymentAllocations) AS u(a) WHERE u.a.payment.id IS NOT NULL
+),
+days AS (
+  SELECT month, month - 1 AS day, false AS at_end FROM months UNION ALL SELECT month, last_day(month), true FROM months
+),
+owed AS (
+  SELECT inv.month, inv.customer_name, at_end, total - CASE WHEN count(*) FILTER (WHERE paid_on <= day) = 0 THEN 0
+    ELSE coalesce(sum(amount) FILTER (WHERE paid_on <= day OR paid_on IS NULL), 0) END AS owed
+  FROM inv JOIN days ON days.month = inv.month AND issued < day LEFT JOIN pay ON pay.month = inv.month AND pay.id = inv.id
+  GROUP BY inv.month, inv.id, inv.customer_name, total, day, at_end
+),
+parts AS (
+  SELECT month, customer_name, 0 AS opening, if(at_end, 0, owed) AS before, if(at_end, owed, 0) AS closing FROM owed
+  UNION ALL
+  SELECT CAST(month + INTERVAL 1 MONTH AS DATE), customer_name, owed, 0, 0 FROM owed
+  WHERE at_end AND month < (SELECT max(month) FROM months)
+),
+sums AS (
+  SELECT month, customer_name, sum(opening) AS opening, sum(before) AS before, sum(closing) AS closing
+  FROM parts GROUP BY month, customer_name
+)
+SELECT month, customer_name, CAST(opening AS DECIMAL(38, 9)) AS opening, CAST(before - opening AS DECIMAL(38, 9)) AS restated,
+  CAST(closing - before AS DECIMAL(38, 9)) AS activity, CAST(closing AS DECIMAL(38, 9)) AS closing
+FROM sums WHERE opening <> 0 OR before <> 0 OR closing <> 0"""

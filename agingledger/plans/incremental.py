@@ -27,7 +27,7 @@ from agingledger.plans import checks
 from agingledger.plans.marts import invoice_segments
 from agingledger.plans.reporting import REPORT_COLUMNS, ar_aging_history
 from agingledger.plans.staging import flatten_snapshot
-from agingledger.session import materialise
+from agingledger.session import materialise, read_or_empty
 from agingledger.sources.landing import v1_columns
 from agingledger.sources.schemas import LANDING
 
@@ -35,15 +35,6 @@ MERGED = "load_suffix string, row_count long, digest decimal(38,0)"
 STORED_REPORT = "report_date date, customer_name string, " + ", ".join(f"{c} decimal(38,9)" for c in BUCKET_COLUMNS)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # nothing written there yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 class StagingStore:
     """A staging table kept current by merging landed batches into it."""
 
@@ -53,10 +44,10 @@ class StagingStore:
 
     def merged_batches(self) -> DataFrame:
         """The batches merged so far, each with the count and digest of the rows it had then."""
-        return _read_or_empty(self.spark, f"{self.root}/_merged", MERGED)
+        return read_or_empty(self.spark, f"{self.root}/_merged", MERGED)
 
     def _generation(self) -> int:
-        done = _read_or_empty(self.spark, f"{self.root}/_compacted", "generation int")
+        done = read_or_empty(self.spark, f"{self.root}/_compacted", "generation int")
         return done.agg(F.max("generation")).first()[0] or 0
 
     def _table(self, generation: int) -> str:
@@ -64,7 +55,7 @@ class StagingStore:
 
     def snapshots(self) -> DataFrame:
         """The winning landed snapshot of every invoice."""
-        stored = _read_or_empty(self.spark, self._table(self._generation()), LANDING["v1"])
+        stored = read_or_empty(self.spark, self._table(self._generation()), LANDING["v1"])
         return latest_per_id(stored.select(*v1_columns()))
 
     def current(self) -> DataFrame:
@@ -197,7 +188,7 @@ def refresh_report(
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The stored report; empty if a rebuild stopped before it wrote anything."""
-    return _read_or_empty(spark, path, STORED_REPORT).select(*REPORT_COLUMNS)
+    return read_or_empty(spark, path, STORED_REPORT).select(*REPORT_COLUMNS)
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str, replace_all: bool) -> None:

@@ -68,6 +68,22 @@ def fct_invoice_payments(stg: DataFrame) -> DataFrame:
     )
 
 
+def invoices_with_payments(dim: DataFrame, payments: DataFrame) -> DataFrame:
+    """Staging rows put together again from the stored invoice dimension and payments fact.
+
+    Only what balances need comes back: payments without an invoice are left out.
+    """
+    allocation = F.struct(
+        F.struct(
+            F.col("payment_id").alias("id"),
+            F.col("payment_date").cast("string").alias("paidOnDate"),
+            F.col("payment_amount").alias("totalAmount"),
+        ).alias("payment")
+    )
+    per_invoice = payments.groupBy("invoice_id").agg(F.collect_list(allocation).alias("payment_allocations"))
+    return dim.join(per_invoice, "invoice_id", "left").select(*STG_COLUMNS)
+
+
 def invoice_segments(
     stg: DataFrame, as_of: dt.date | str | None = None, extra: tuple[str, ...] = ()
 ) -> DataFrame:

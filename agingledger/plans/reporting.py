@@ -30,15 +30,10 @@ def aging_runs(
     group: str = "customer_name",
     edges: Sequence[int] = DEFAULT_EDGES,
     null_group_counts: bool = False,
-    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Aging per group as runs of unchanged bucket totals: ``group, from_date, to_date, AR_*``.
-
-    ``extra`` names staging columns beyond the invoice's own, such as a
-    derived group, to carry into the per-invoice rows.
-    """
+    """Aging per group as runs of unchanged bucket totals: ``group, from_date, to_date, AR_*``."""
     cutoff = date_lit(as_of)
-    inv = invoice_segments(stg, as_of, extra)
+    inv = invoice_segments(stg, as_of)
     changes = group_changes(inv, group, cutoff, first_report_day(inv), edges, null_group_counts)
     return group_runs(changes, group, cutoff)
 
@@ -57,6 +52,24 @@ def ar_aging_history(
     return report.orderBy("report_date", "customer_name") if ordered else report
 
 
+def ar_aging_from_history(history: DataFrame) -> DataFrame:
+    """The same report, summed from the rows of a stored balance history."""
+    amount = F.when(F.col("customer_name").isNotNull(), F.col("invoice_amount_outstanding"))
+    bucket = bucket_index(days_past("report_date", "invoice_due_date"))
+    owed = history.select("report_date", "customer_name", bucket.alias("bucket"), money.or_zero(amount).alias("amount"))
+    span = history.agg(F.min("report_date").alias("first"), F.max("report_date").alias("last"))
+    # a zero for every name on every day, as names have rows before their first invoice too
+    days = F.explode(F.sequence(span.select("first").scalar(), span.select("last").scalar()))
+    zeros = history.select("customer_name").distinct().select(
+        days.alias("report_date"), "customer_name", F.lit(0).alias("bucket"), money.zero().alias("amount")
+    )
+    sums = [
+        money.total(F.when(F.col("bucket") == i, F.col("amount")).otherwise(money.zero())).alias(c)
+        for i, c in enumerate(BUCKET_COLUMNS)
+    ]
+    return owed.unionByName(zeros).groupBy("report_date", "customer_name").agg(*sums)
+
+
 def ar_aging_by_customer_id(stg: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily aging per customer id; the NULL id's money is summed like any other."""
     runs = aging_runs(stg, as_of, group="customer_id", null_group_counts=True)
@@ -72,16 +85,18 @@ def ar_aging_by_entity(
     from the entity resolution), so one debtor known under several ids and
     names is reported once.  An id missing from the map is its own entity;
     invoices without an id fall into the NULL entity, whose money is summed
-    like any other's.  The map holds one row per customer id and is joined
-    by a plain equi-join, leaving the strategy to the optimiser; the
-    bucket changes are then summed per entity and day before the sweep.
+    like any other's.  Bucket changes are summed per customer id and day
+    before the join, so a large customer brings one row per day to it.
     """
-    mapped = (
-        stg.join(entities.select("customer_id", "entity_id"), "customer_id", "left")
-        .withColumn("entity_id", F.coalesce("entity_id", "customer_id"))
+    cutoff = date_lit(as_of)
+    inv = invoice_segments(stg, as_of)
+    by_id = group_changes(inv, "customer_id", cutoff, first_report_day(inv))
+    changes = (
+        by_id.join(entities.select("customer_id", "entity_id"), "customer_id", "left")
+        .groupBy(F.coalesce("entity_id", "customer_id").alias("entity_id"), "day")
+        .agg(*[money.total(F.col(c)).alias(c) for c in BUCKET_COLUMNS])
     )
-    runs = aging_runs(mapped, as_of, group="entity_id", null_group_counts=True, extra=("entity_id",))
-    return expand_runs(runs, ["entity_id"], list(BUCKET_COLUMNS))
+    return expand_runs(group_runs(changes, "entity_id", cutoff), ["entity_id"], list(BUCKET_COLUMNS))
 
 
 def ar_aging_custom_buckets(

@@ -22,10 +22,11 @@ def v1_columns() -> list[str]:
     return LANDING["v1"].fieldNames()
 
 
-def v2_as_v1(v2: DataFrame) -> DataFrame:
+def v2_as_v1(v2: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reshape v2 rows to the v1 layout: the flat customer becomes ``customerRef``.
 
-    The struct is NULL when both flat fields are NULL.
+    The struct is NULL when both flat fields are NULL.  ``keep`` names further
+    columns to carry along in front.
     """
     ref = F.when(
         F.col("customerId").isNull() & F.col("customerName").isNull(), F.lit(None)
@@ -33,7 +34,7 @@ def v2_as_v1(v2: DataFrame) -> DataFrame:
         F.struct(F.col("customerId").alias("id"), F.col("customerName").alias("companyName"))
     )
     cols = [ref.alias("customerRef") if c == "customerRef" else F.col(c) for c in v1_columns()]
-    return v2.select(*cols)
+    return v2.select(*keep, *cols)
 
 
 def union_schema_versions(v1: DataFrame, v2: DataFrame) -> DataFrame:
