@@ -18,8 +18,10 @@ LEAST = 0.95
 SAMPLE, MOST_CENTRES = 20_000, 2048
 #: Vectors of a cluster, about; larger clusters are split into blocks of at most half of SHARD, which meet in pairs.
 CLUSTER, SHARD = 1500, 8192
-#: Clusters that a vector belongs to.
+#: Clusters whose graphs a vector joins.
 OVERLAP = 2
+#: Vectors of a cluster, and vectors near its border, that are compared at once.
+OWN, NEAR = 8192, 32_768
 DEGREE, SLACK, WIDTH = 24, 1.2, 32
 
 
@@ -122,6 +124,59 @@ def groups_found(members: DataFrame, edges: DataFrame, least: float) -> DataFram
     return rows.groupBy(*keys).applyInPandas(run, "a long, b long").distinct()
 
 
+def near_borders(units: DataFrame, found: np.ndarray, least: float) -> DataFrame:
+    """``units`` with ``cluster`` and ``own``: a row for the nearest cluster, and one for each whose border is near.
+
+    Two vectors with a cosine of ``least`` lie at most sqrt(2 - 2 * least) apart.
+    If their nearest clusters differ, one of them is within half of that of the
+    border between the two clusters, so it has a row in the other's cluster.
+    """
+    half = np.sqrt((1 - least) / 2)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apart = np.sqrt(np.maximum((found**2).sum(axis=1)[:, None] + (found**2).sum(axis=1) - 2 * found @ found.T, 0))
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                some = batch.iloc[i : i + 1024]
+                sims = np.stack(some["unit"].to_numpy()) @ found.T
+                nearest = np.argmax(sims, axis=1)
+                rows, clusters = np.nonzero(sims >= sims.max(axis=1, keepdims=True) - half * apart[nearest] - 1e-9)
+                yield some.iloc[rows].assign(cluster=clusters, own=clusters == nearest[rows])
+
+    return units.mapInPandas(run, "vec_id long, unit array<double>, cluster int, own boolean")
+
+
+def groups_across(placed: DataFrame, least: float) -> DataFrame:
+    """(a, b): vectors linked across a border, each with the smallest one of its group; ``placed`` is from near_borders.
+
+    All vectors near a cluster's border are compared with all of the cluster's own.
+    """
+    count = lambda test, most: F.ceil(F.count(F.when(test, 1)) / most).cast("int")
+    sizes = placed.groupBy("cluster").agg(count(F.col("own"), OWN).alias("blocks"), count(~F.col("own"), NEAR).alias("parts"))
+    here, there = F.when(F.col("own"), F.col("blocks")).otherwise(F.col("parts")), F.when(F.col("own"), F.col("parts")).otherwise(F.col("blocks"))
+    dealt = (
+        placed.join(F.broadcast(sizes.where("blocks > 0 AND parts > 0")), "cluster")
+        .withColumn("here", F.pmod(F.xxhash64("vec_id"), here).cast("int"))
+        .withColumn("there", F.explode(F.sequence(F.lit(0), there - 1)))
+    )
+    block, part = F.when(F.col("own"), F.col("here")).otherwise(F.col("there")), F.when(F.col("own"), F.col("there")).otherwise(F.col("here"))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
+        ids, units, own = rows["vec_id"].to_numpy(), np.stack(rows["unit"].to_numpy()), rows["own"].to_numpy()
+        inside, outside = np.flatnonzero(own), np.flatnonzero(~own)
+        root = np.arange(len(ids))
+        for i in range(0, len(outside), 1024):
+            asked = outside[i : i + 1024]
+            a, b = np.nonzero(units[asked] @ units[inside].T >= least)
+            if len(a):
+                root = smallest_reached(len(ids), np.concatenate([asked[a], np.arange(len(ids))]), np.concatenate([inside[b], root]))
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+
+    return dealt.select("vec_id", "unit", "own", "cluster", block.alias("block"), part.alias("part")).groupBy("cluster", "block", "part").applyInPandas(run, "a long, b long")
+
+
 def linked_counts(units: DataFrame, components: DataFrame, least: float, block: int = 1024) -> DataFrame:
     """(vec_id, n_links): exact counts of each vector's links inside its component, compared block by block."""
     placed = units.join(components, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "component")
@@ -154,7 +209,9 @@ def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
 
     Every vector joins the graphs of its nearest clusters, the neighbour lists
     are united, and range searches from each shard's medoid find the links.
-    Within the components found, all pairs are then counted exactly.
+    Links between clusters are found by comparing the vectors near a border with
+    all on its other side.  Within the components found, all pairs are then
+    counted exactly.
     """
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     unit = comparable(vectors).withColumn("norm", norm).select("vec_id", F.transform("embedding", lambda x: x / F.col("norm")).alias("unit"))
@@ -165,9 +222,13 @@ def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
         return lone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = np.stack([r.unit for r in units.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("unit").collect()])
     count = min(MOST_CENTRES, max(1, total // CLUSTER), len(sample))
-    members = materialise(graph_shards(in_clusters(units, centres(sample, count))), "graph-shards")
+    middles = centres(sample, count)
+    members = materialise(graph_shards(in_clusters(units, middles)), "graph-shards")
     edges = members.groupBy("cluster", "first", "second").applyInPandas(shard_edges, "a long, b long")
-    components = materialise(connected_components(groups_found(members, edges, least)), "vector-components")
+    groups = groups_found(members, edges, least)
+    if count > 1:
+        groups = groups.union(groups_across(materialise(near_borders(units, middles, least), "near-borders"), least)).distinct()
+    components = materialise(connected_components(groups), "vector-components")
     counts = linked_counts(units, components, least)
     joined = lone.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left")
     component = F.coalesce("component", "vec_id")

@@ -34,6 +34,21 @@ def test_links_equal_all_pairs(spark, rows):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1006))
 
 
+def test_links_between_clusters_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CLUSTER", 100)
+    rng = np.random.default_rng(1)
+    points = rng.standard_normal((6000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside = rng.standard_normal((3000, 64))
+    aside -= (aside * points[:3000]).sum(axis=1, keepdims=True) * points[:3000]
+    points[3000:] = 0.951 * points[:3000] + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, cluster int")
+    found = vector_dedup.vector_links(table).cache()
+    recall = vector_dedup.audited_recall(table, found, every=1)
+    lost = found.where("n_links = 0").count()
+    assert (recall, lost) == (1.0, 0)
+
+
 def test_nearest_reach_most_of_the_true_ones(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA)
     got: dict[int, list] = {}
