@@ -26,12 +26,18 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold main text.
 DROPPED = frozenset("head nav header footer aside form menu dialog button select option".split())
-#: Words in an element's class, id or role that mark notices, adverts, menus and reader comments.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav"
-    r"|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])",
-    re.I,
+#: Class names, ids and roles that mark notices, adverts, menus and reader comments: made of these words and ones for places and parts.
+_MARKS = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav"
+    r"|navbar|navigation|newsletter|notice|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)"
 )
+_PLACES = r"(?:site|main|top|bottom|left|right|primary|secondary|global|mobile)"
+_PARTS = r"(?:\d+|area|articles|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|posts|section|signup|slot|stories|unit|wrap|wrapper)"
+BOILERPLATE = re.compile(rf"(?<!\S)(?:{_PLACES}[_-])*{_MARKS}(?:[_-](?:{_MARKS}|{_PLACES}|{_PARTS}))*(?!\S)", re.I)
+#: Elements that are main text whatever their names are.
+UNMARKED = frozenset("html body main article".split())
+#: A marked element with less text outside links than this is never the page's main text, unless an article is in it.
+LEAST_MARKED = 200
 #: An element that opens ends an open one of these, up to the given containers.
 IMPLIED_END = {"li": ("li", "ul ol menu"), "dd": ("dd dt", "dl"), "dt": ("dd dt", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 SPACE = re.compile(r"\s+")
@@ -44,16 +50,18 @@ HEAD_START = {"article": 25.0, "main": 10.0}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "order", "points", "chars", "linked", "block")
+    __slots__ = ("tag", "parent", "dropped", "order", "points", "chars", "linked", "block", "marked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, order: int):
         self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
         self.points, self.chars, self.linked = HEAD_START.get(tag, 0.0), 0, 0
         self.block = tag in BLOCKS
+        #: The innermost element around it, or itself, that its names mark as boilerplate.
+        self.marked: Node | None = parent.marked if parent else None
 
 
 def blocks_of(page: str) -> list[tuple[Node, str, int]]:
-    """(element, text, characters inside links) for each text block outside boilerplate, in page order."""
+    """(element, text, characters inside links) for each text block, in page order, without elements that never hold main text."""
     found: list[tuple[Node, str, int]] = []
     here = Node("", None, False, 0)
     holder, parts, linked, links, order = here, [], 0, 0, 0
@@ -109,8 +117,10 @@ def blocks_of(page: str) -> list[tuple[Node, str, int]]:
             continue
         order += 1
         marks = " ".join(filter(None, (g for x in NAMES.findall(m["rest"]) for g in x))) if "=" in m["rest"] else ""
-        dropped = here.dropped or tag in DROPPED or bool(marks and tag not in ("html", "body", "main") and BOILERPLATE.search(marks))
-        here = Node(tag, here, dropped, order)
+        marked = bool(marks and tag not in UNMARKED and BOILERPLATE.search(marks))
+        here = Node(tag, here, here.dropped or tag in DROPPED or (marked and tag not in BLOCKS), order)
+        if marked:
+            here.marked = here
         links += tag == "a"
         if here.block:
             holder = here
@@ -120,6 +130,39 @@ def blocks_of(page: str) -> list[tuple[Node, str, int]]:
     return found
 
 
+def points_of(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def in_article(node: Node | None) -> bool:
+    while node and node.tag not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
+def without_marked(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """``blocks`` outside marked elements; one that holds most of a page without another article is not boilerplate."""
+    if not any(holder.marked for holder, _, _ in blocks):
+        return blocks
+    held: dict[Node, list] = {}
+    for holder, text, linked in blocks:
+        node, article = holder.marked, in_article(holder)
+        while node:
+            points, chars, articles = held.get(node, (0, 0, False))
+            held[node] = [points + points_of(text), chars + max(len(text) - linked, 0), articles or (article and not in_article(node))]
+            node = node.parent.marked
+    half = sum(points_of(text) for _, text, _ in blocks) / 2
+    other = any(not holder.marked and in_article(holder) for holder, _, _ in blocks)
+    stay = {n for n, (points, chars, article) in held.items() if not other and points > half and (article or chars >= LEAST_MARKED)}
+
+    def clean(node: Node | None) -> bool:
+        while node and node in stay:
+            node = node.parent.marked
+        return node is None
+
+    return [block for block in blocks if clean(block[0].marked)]
+
+
 def main_text(page: str) -> str:
     """The page's main text: its blocks joined by line ends; empty if there is none.
 
@@ -128,12 +171,12 @@ def main_text(page: str) -> str:
     not links.  The element with most points is kept whole, along with siblings
     that have a good part of its points; an article around it is kept whole.
     """
-    blocks = blocks_of(page)
+    blocks = without_marked(blocks_of(page))
     if not blocks:
         return ""
     scored: dict[int, Node] = {}
     for holder, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = points_of(text)
         node, level = holder if holder.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote") else holder.parent or holder, 0
         while node:
             node.points += points * (SHARES[level] if level < len(SHARES) else 0)
