@@ -43,7 +43,9 @@ IMPLIED_END = {"li": ("li", "ul ol menu"), "dd": ("dd dt", "dl"), "dt": ("dd dt"
 SPACE = re.compile(r"\s+")
 #: What an ancestor gets of a paragraph's points, from the parent up.
 SHARES = (1.0, 0.5, 1 / 3)
-#: A container's sibling with this part of its points belongs to the text too.
+#: Elements whose text counts for the element around them.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+#: A container's sibling with this part of its points belongs to the text even if it is mostly links.
 SIBLING_SHARE = 0.2
 #: Points that elements made for the main text start with.
 HEAD_START = {"article": 25.0, "main": 10.0}
@@ -168,8 +170,9 @@ def main_text(page: str) -> str:
 
     Each block passes points for its length and commas to the elements around
     it, less the further up.  Points count for as much as the element's text is
-    not links.  The element with most points is kept whole, along with siblings
-    that have a good part of its points; an article around it is kept whole.
+    not links.  The element with most points, or the article around it, is kept
+    whole, along with the text and elements beside it that are not mostly links
+    or have a good part of its points.
     """
     blocks = without_marked(blocks_of(page))
     if not blocks:
@@ -177,12 +180,13 @@ def main_text(page: str) -> str:
     scored: dict[int, Node] = {}
     for holder, text, linked in blocks:
         points = points_of(text)
-        node, level = holder if holder.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote") else holder.parent or holder, 0
+        node, level = holder, -1 if holder.tag in TEXTS else 0
         while node:
-            node.points += points * (SHARES[level] if level < len(SHARES) else 0)
             node.chars += len(text)
             node.linked += min(linked, len(text))
-            scored[node.order] = node
+            if level >= 0:
+                node.points += points * (SHARES[level] if level < len(SHARES) else 0)
+                scored[node.order] = node
             node, level = node.parent, level + 1
     worth = {i: n.points * (1 - n.linked / n.chars) for i, n in scored.items()}
     best = max(scored.values(), key=lambda n: (worth[n.order], -n.order))
@@ -193,15 +197,16 @@ def main_text(page: str) -> str:
             break
         node = node.parent
     least = SIBLING_SHARE * worth[best.order]
-    kept = {i for i, n in scored.items() if n is best or (n.parent is best.parent and best.parent and worth[i] >= least and worth[i] > 0)}
-    lines = []
-    for holder, text, _ in blocks:
+
+    def belongs(holder: Node, text: str, linked: int) -> bool:
+        if holder is best.parent:
+            return 2 * linked <= len(text)
         node = holder
-        while node and node.order not in kept:
+        while node and node is not best and node.parent is not best.parent:
             node = node.parent
-        if node:
-            lines.append(text)
-    return "\n".join(lines)
+        return bool(node) and (node is best or 2 * node.linked <= node.chars or worth.get(node.order, 0) >= least > 0)
+
+    return "\n".join(text for holder, text, linked in blocks if belongs(holder, text, linked))
 
 
 PAGE_TEXT = T.StructType(
