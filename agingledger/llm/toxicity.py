@@ -27,8 +27,10 @@ VECTOR, STATE = 8, 8
 #: Rows of the vector table, shared by words and character runs by their hash.
 ROWS = 1 << 16
 RUNS = (3, 5)
-#: At most so many labelled documents of each class are learnt from, each of at most so many characters.
+#: At most so many labelled documents of each class are learnt from, of at most so many characters on average.
 SAMPLE, SAMPLE_CHARS = 2000, 20_000
+#: Parts that stand for a longer document.
+PARTS = 20
 THRESHOLD = 0.3
 HELD_OUT_FOLD, FOLDS = 2, 4
 
@@ -307,17 +309,28 @@ def fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS
 
 
+def excerpt(text: Column, most: Column) -> Column:
+    """``text``, or parts spread evenly from its start to its end if it has more than ``most`` characters."""
+    size = F.floor(most / PARTS).cast("int")
+    step = (F.length(text) - size) / (PARTS - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, size))
+    return F.when(F.length(text) <= most, text).otherwise(F.array_join(parts, " "))
+
+
 def learnt(docs: DataFrame, labels: DataFrame) -> Network:
     """Fit a network to a bounded sample of labelled documents outside the held-out fold.
 
     Of several labels of one document the highest counts.  The sample's ids are
-    few, so they are sent to the documents rather than shuffling these.
+    few, so they are sent to the documents rather than shuffling these.  The
+    fewer documents a class has, the more of each long one is learnt from.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (fold() != HELD_OUT_FOLD)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     sample = known.where("toxic = 1").orderBy(order).limit(SAMPLE).union(known.where("toxic = 0").orderBy(order).limit(SAMPLE))
-    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
+    of_class = lambda toxic: F.lit(SAMPLE * SAMPLE_CHARS // min(max(counts.get(toxic, 0), 1), SAMPLE))
+    most = F.when(F.col("toxic") == 1, of_class(1)).otherwise(of_class(0))
+    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id").select("doc_id", excerpt(F.col("text"), most).alias("text"), "toxic")
     table = rows.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
     return trained(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64), share)
