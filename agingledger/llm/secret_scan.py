@@ -32,6 +32,8 @@ KINDS = (
 OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}+", r"[A-Za-z0-9+/_-]{24,}", r"^(.*)$")
 #: A value that this many owners have is a copied example.
 EXAMPLE_OWNERS = 5
+#: So is one that several owners have in this many repositories; a single owner may use its credential anywhere.
+EXAMPLE_REPOSITORIES = 100
 REDACTED = "[secret]"
 SPAN = "array<struct<start:int,place:int,end:int,kind:string,value:string>>"
 
@@ -84,15 +86,17 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", exa
     """(doc_id, text_hash, found) for each distinct document with a span.
 
     ``found`` lists start, place, end, kind, value, owners, repositories and
-    ``live`` (fewer than ``example_owners`` owners have the value).  Opaque spans
-    stay only where exactly one owner has the value.  NULL and empty texts hold
-    nothing; repeated rows count once; NULL owners count as one owner.
+    ``live``: one owner has the value, or fewer than ``example_owners`` have it in
+    fewer than EXAMPLE_REPOSITORIES repositories.  Opaque spans stay only where
+    exactly one owner has the value.  NULL and empty texts hold nothing; repeated
+    rows count once; NULL owners count as one owner.
     """
     text = F.col("text")
     hits = docs.where(any_candidate(text)).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), candidates(text).alias("spans"))
     found = materialise(hits.select("doc_id", "text_hash", "repository", "owner", F.inline("spans")), "secret-spans")
     known = found.join(ownership(found), "value").where((F.col("kind") != OPAQUE.name) | (F.col("owners") == 1))
-    span = F.struct("start", "place", "end", "kind", "value", "owners", "repositories", (F.col("owners") < example_owners).alias("live"))
+    live = (F.col("owners") < example_owners) & ((F.col("owners") == 1) | (F.col("repositories") < EXAMPLE_REPOSITORIES))
+    span = F.struct("start", "place", "end", "kind", "value", "owners", "repositories", live.alias("live"))
     return known.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("found"))
 
 
