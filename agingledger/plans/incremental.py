@@ -27,7 +27,7 @@ from agingledger.plans import checks
 from agingledger.plans.marts import invoice_segments
 from agingledger.plans.reporting import REPORT_COLUMNS, ar_aging_history
 from agingledger.plans.staging import flatten_snapshot
-from agingledger.session import materialise, read_or_empty
+from agingledger.session import materialise, read_or_empty, spread_for_writing
 from agingledger.sources.landing import v1_columns
 from agingledger.sources.schemas import LANDING
 
@@ -194,7 +194,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def write_report(spark: SparkSession, report: DataFrame, path: str, replace_all: bool) -> None:
     """Store report rows partitioned by month; replace only the months present unless ``replace_all``."""
     staged = materialise(report.withColumn("report_month", F.date_format("report_date", "yyyy-MM")), "report")
-    w = staged.repartition("report_month").write.mode("overwrite").partitionBy("report_month")
+    w = spread_for_writing(staged, "report_month", "customer_name").write.mode("overwrite").partitionBy("report_month")
     if not replace_all:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)

@@ -17,7 +17,7 @@ from agingledger.operators.balances import paid_on
 from agingledger.operators.latest import latest_per_id
 from agingledger.plans.marts import invoice_segments
 from agingledger.plans.staging import flatten_snapshot
-from agingledger.session import materialise, read_or_empty
+from agingledger.session import materialise, read_or_empty, spread_for_writing
 from agingledger.sources.landing import v1_columns
 
 CLOSED = (
@@ -104,7 +104,8 @@ def close_months(spark: SparkSession, landing: DataFrame, path: str, close_day:
             money.sub(F.col("closing"), F.col("before")).alias("activity"),
             "closing",
         ).where("opening <> 0 OR restated <> 0 OR activity <> 0 OR closing <> 0")
-        closed.withColumn("close_month", F.col("month")).repartition("close_month").write.mode("overwrite").option(
+        stored = materialise(closed.withColumn("close_month", F.col("month")), "closed-months")
+        spread_for_writing(stored, "close_month", "customer_name").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("close_month").parquet(f"{path}/months")
         spark.range(1).select(F.lit(last).alias("month")).write.mode("append").parquet(f"{path}/closes")

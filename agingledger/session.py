@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "agingledger", master: str | None = None, **conf: str) -> SparkSession:
@@ -68,6 +69,17 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of one value of a partition column that one task writes, about.
+TASK_ROWS = 1_000_000
+
+
+def spread_for_writing(stored: DataFrame, key: str, within: str) -> DataFrame:
+    """``stored`` dealt out for a table partitioned by ``key``: a value with many rows goes to several tasks, by ``within``."""
+    tasks = stored.groupBy(key).agg(F.ceil(F.count("*") / TASK_ROWS).alias("_tasks"))
+    dealt = stored.join(F.broadcast(tasks), key, "left").withColumn("_task", F.pmod(F.xxhash64(within), F.col("_tasks")))
+    return dealt.repartition(key, "_task").select(*stored.columns)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing is written there yet."""
     try:

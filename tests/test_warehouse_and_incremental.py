@@ -232,3 +232,16 @@ def test_forecast_of_the_past_beats_a_simple_average(spark, data_root):
     error = sum(abs(forecast.get(n, 0.0) - c) for n, (c, _) in actual.items())
     plain = sum(abs(share * o - c) for c, o in actual.values())
     assert error < plain
+
+
+def test_a_month_with_many_names_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("agingledger.session.TASK_ROWS", 100)
+    # small parts would be put together again
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = spark.range(1000).selectExpr("date'2024-01-31' AS report_date", "concat('name ', id) AS customer_name")
+        incremental.write_report(spark, report, str(tmp_path / "report"), replace_all=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "report" / "report_month=2024-01").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "report")).select("customer_name").distinct().count() == 1000
