@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +57,38 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _write_work_folder(df: DataFrame, name: str):
+    """(table read back, its path, its file system) after ``df`` is written to a new folder that goes when the session's JVM ends."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path), jvm_path, system
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder of the shared storage and read it from there.
 
     Later steps then neither recompute it nor depend on the executors that made
     it.  The folder goes when the session's JVM ends.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, name)
-    df.write.parquet(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_work_folder(df, name)[0]
+
+
+@contextmanager
+def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as :func:`materialise` gives it, for steps that finish inside the ``with`` block; the folder goes at its end.
+
+    Jobs that run for as long as the session, such as streams, leave nothing behind.
+    """
+    table, path, system = _write_work_folder(df, name)
+    try:
+        yield table
+    finally:
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 #: Rows of one value of a partition column that one task writes, about.

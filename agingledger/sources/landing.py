@@ -15,7 +15,8 @@ def read_landing(spark: SparkSession, path: str, schema_name: str = "v1") -> Dat
     by ``load_suffix``; either way it is one scan with a stated schema, so
     filters on ``load_suffix`` prune whole batches.
     """
-    return spark.read.schema(landing_schema(schema_name)).parquet(path)
+    schema = landing_schema(schema_name)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def v1_columns() -> list[str]:

@@ -1,24 +1,17 @@
-"""Landing each delivered document exactly once as it arrives.
+"""Landing documents as they arrive: each micro-batch is one load.
 
-The delivered-documents folder is read as a file stream; each micro-batch
-is validated and typed as in the batch ingest, and every schema version is
-appended to its landing through its own Parquet file sink.  A file sink
-with a checkpoint is exactly-once: progress (which input files were read)
-and output (which files were committed) are both logged, so a restarted
-query neither loses nor repeats a document.  Readers of the landing folder
-see only committed files.
+The stream's checkpoint knows which files are done, and a micro-batch that is
+repeated after a stop has the same documents and the same name.  It replaces
+its own half-written output, so every document lands exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from agingledger.sources.documents import validated
-from agingledger.sources.ingest import LandingPaths, landed_rows
-from agingledger.sources.schemas import LANDING_FOLDERS
+from agingledger.sources.ingest import land_documents
 
 DOCUMENTS = T.StructType(
     [
@@ -43,48 +36,29 @@ def document_stream(
     return reader.parquet(source)
 
 
-def start_stream_ingest(
-    spark: SparkSession,
-    source: str,
-    landing_root: str,
-    checkpoint_root: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start one exactly-once sink per landing, plus the quarantine of rejected documents."""
-    paths = LandingPaths(landing_root)
-    checked = validated(document_stream(spark, source, max_files_per_trigger))
-    queries = []
+def start_landing(documents: DataFrame, landing_root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Land a stream of documents.
+
+    Without an ``interval`` the query stops when all present documents are
+    landed; with one, such as ``1 minute``, it keeps looking for new ones.
+    """
 
-    def start(df: DataFrame, path: str, name: str, partition: bool) -> StreamingQuery:
-        w = df.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}"
-        )
-        if partition:
-            w = w.partitionBy("load_suffix")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    def land(batch: DataFrame, number: int) -> None:
+        # the id stays with the checkpoint, across restarts
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        land_documents(batch, landing_root, f"{stream}-{number}")
 
-    for version in LANDING_FOLDERS:
-        queries.append(start(landed_rows(checked, version), paths.landing(version), version, True))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "file_id", "file_path", "arrived_at", "schema_name", "reason", "content"
-    )
-    queries.append(start(rejected, paths.quarantine, "quarantine", False))
-    return queries
+    writer = documents.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def run_stream_ingest(
     spark: SparkSession,
     source: str,
     landing_root: str,
-    checkpoint_root: str,
+    checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Land everything that has arrived so far, then stop (an ``availableNow`` run)."""
-    for q in start_stream_ingest(
-        spark, source, landing_root, checkpoint_root, True, max_files_per_trigger
-    ):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Land everything that has arrived in ``source`` so far, then stop."""
+    query = start_landing(document_stream(spark, source, max_files_per_trigger), landing_root, checkpoint)
+    query.awaitTermination()

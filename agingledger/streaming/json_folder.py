@@ -2,11 +2,8 @@
 
 A folder holds documents of one schema version, one to a file.  Both ways of
 loading are the same stream over the folder: one run takes what is there and
-stops, the continuous one goes on.  The stream's checkpoint knows the files
-already landed.  Every load validates its files once, stores the outcome and
-writes its records, refused files and log entries from that.  All of them go
-into partitions of the load's own, named by its number, so a load repeated after
-a stop replaces its half-written output and touches no other.
+stops, the continuous one goes on.  The stream's checkpoint, below the landing
+root, knows the files already landed.
 """
 
 from __future__ import annotations
@@ -17,15 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from agingledger.functions.dates import batch_name
-from agingledger.session import materialise, read_or_empty
-from agingledger.sources.documents import typed_records, validated
-from agingledger.sources.ingest import LandingPaths
-from agingledger.sources.landing import v1_columns, v2_as_v1
-from agingledger.sources.schemas import LANDING, record_schema
-
-ORIGIN = "file_name string, position int"
-LOADS = "file_name string, schema_name string, reason string, record_count int, load_suffix string"
+from agingledger.sources.ingest import load_receipts
+from agingledger.sources.schemas import record_schema
+from agingledger.streaming.ingest import start_landing
 
 
 def start_folder_load(
@@ -40,36 +31,23 @@ def start_folder_load(
 
     Without an ``interval`` the query stops when all present files are landed;
     with one, such as ``1 minute``, it keeps looking for new files.  An unknown
-    schema version is refused.
+    schema version is refused.  A file's batch is named by the time of its load.
     """
     record_schema(schema_version)
-    paths = LandingPaths(landing_root)
     source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
     # files count however old they are when they appear
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_load:
         reader = reader.option("maxFilesPerTrigger", max_files_per_load)
     files = reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("long").alias("file_id"),
+        F.concat(F.lit(f"{folder.rstrip('/')}/"), F.col("_metadata.file_name")).alias("file_path"),
+        # fixed for each load, also when it is repeated
+        F.current_timestamp().alias("arrived_at"),
         F.lit(schema_version).alias("schema_name"),
         F.col("value").alias("content"),
-        # fixed for each load, also when it is repeated
-        batch_name(F.current_timestamp()).alias("load_suffix"),
-    )
-
-    def land(batch: DataFrame, number: int) -> None:
-        checked = materialise(validated(batch), "validated-files").withColumn("load", F.lit(f"{source}-{number}"))
-        records = typed_records(checked, schema_version, ("file_name", "load_suffix", "load"))
-        rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "schema_name", "reason", "content", "load")
-        log = checked.select("file_name", "schema_name", "reason", "record_count", "load_suffix", "load")
-        for rows, path in ((records, paths.landing(schema_version)), (rejected, paths.quarantine), (log, paths.load_log)):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
-
-    writer = files.writeStream.foreachBatch(land).option(
-        "checkpointLocation", f"{landing_root.rstrip('/')}/_checkpoints/{source}"
     )
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_landing(files, landing_root, f"{landing_root.rstrip('/')}/_checkpoints/{source}", interval)
 
 
 def load_json_folder(
@@ -79,21 +57,3 @@ def load_json_folder(
     query = start_folder_load(spark, folder, schema_version, landing_root, max_files_per_load=max_files_per_load)
     query.awaitTermination()
     return load_receipts(spark, landing_root)
-
-
-def load_receipts(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Rows landed per schema version and batch name."""
-    log = read_or_empty(spark, LandingPaths(landing_root).load_log, LOADS).where(F.col("reason").isNull())
-    return log.groupBy("schema_name", "load_suffix").agg(F.sum("record_count").cast("long").alias("rows_landed"))
-
-
-def landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every landed record of both versions in the v1 shape, with its file and its position there."""
-    sides = []
-    for version, schema in LANDING.items():
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        rows = read_or_empty(spark, LandingPaths(landing_root).landing(version), f"{ORIGIN}, {fields}")
-        rows = rows.withColumn("schema_version", F.lit(version))
-        origin = ("file_name", "position", "schema_version")
-        sides.append(rows.select(*origin, *v1_columns()) if version == "v1" else v2_as_v1(rows, origin))
-    return sides[0].unionByName(sides[1])

@@ -24,11 +24,12 @@ def canon(v):
         return tuple(canon(x) for x in v)
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
-    if isinstance(v, (decimal.Decimal, float, np.floating)):
-        f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+    if isinstance(v, decimal.Decimal):
+        return v  # money is exact to the last digit
+    if isinstance(v, (float, np.floating)):
+        return None if math.isnan(v) else round(float(v), 6)
     if isinstance(v, (int, np.integer)):
-        return round(float(v), 6)
+        return int(v)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.date().isoformat()
     if isinstance(v, (dt.datetime,)):

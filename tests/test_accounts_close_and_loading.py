@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from agingledger.operators.running import running_totals
 from agingledger.plans import accounts, month_close, staging, warehouse
+from agingledger.session import shared_folder
+from agingledger.sources import ingest
 from agingledger.streaming import json_folder
+from agingledger.streaming.ingest import run_stream_ingest
 from tests.builders import landing, money, pay, snapshot
 from tests.canonical import diff, spark_rows
 
@@ -34,6 +38,20 @@ def test_running_totals_cross_days_and_null_groups(spark):
     assert got == want
 
 
+def test_balances_keep_their_last_digit(spark):
+    third = "0.333333333"
+    rows = [
+        snapshot(id="A", total="-" + third, issue="2024-01-01"),
+        snapshot(id="B", total=1, issue="2024-01-02", due="2024-01-05", payments=[pay("P1", "01-05", "0.1"), pay("P2", "01-06", "0.000000001")]),
+        snapshot(id="C", total=third, issue="2024-01-03", due="2024-01-20"),
+    ]
+    stg = staging.stg_invoices(landing(spark, rows))
+    ledger = accounts.customer_account_ledger(stg, "2024-02-01").orderBy("posting_no").collect()
+    assert [r.balance for r in ledger] == [money(x) for x in ("-0.333333333", "0.666666667", "1.000000000", "0.900000000", "0.899999999")]
+    netted = accounts.credit_netting_proposal(stg, "2024-02-01").collect()
+    assert [tuple(r)[2:] for r in netted] == [("A", "B", money(third))]
+
+
 def test_change_of_limit_does_not_end_a_breach(spark):
     stg = staging.stg_invoices(landing(spark, [snapshot(total=100, payments=[pay("P1", "01-20", 100)])]))
     day = dt.date(2024, 1, 5)
@@ -106,7 +124,7 @@ def test_json_files_land_once_in_one_run_or_as_they_arrive(spark, tmp_path):
         return json.dumps({"results": [{"id": i, "customerId": "C1", "totalAmount": 5.5} for i in ids]}, indent=1)
 
     def landed(root):
-        return sorted((r.file_name, r.position, r.id, r.customerRef.id) for r in json_folder.landed_records(spark, root).collect())
+        return sorted((r.file_name, r.position, r.id, r.customerRef.id) for r in ingest.landed_records(spark, root).collect())
 
     root = str(tmp_path / "landing")
     assert landed(root) == []
@@ -121,10 +139,40 @@ def test_json_files_land_once_in_one_run_or_as_they_arrive(spark, tmp_path):
     assert landed(root) == [("1.json", 0, "A", "C1"), ("1.json", 1, "B", "C1"), ("3.json", 0, "A", "C1")]
     assert receipts.agg(F.sum("rows_landed")).first()[0] == 3
     refused = spark.read.parquet(f"{root}/_quarantine").collect()
-    assert [(r.file_name, r.reason) for r in refused] == [("2.json", "malformed_json")]
+    assert [(r.file_path, r.reason) for r in refused] == [(f"{inbox}/2.json", "malformed_json")]
 
     other = str(tmp_path / "continuous")
     query = json_folder.start_folder_load(spark, str(inbox), "v2", other, interval="1 second", max_files_per_load=1)
     query.processAllAvailable()
+    copies = list(Path(shared_folder(spark)).glob("validated-documents-*"))
     query.stop()
     assert landed(other) == landed(root)
+    assert copies == []
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_all_loaders_share_one_landing(spark, tmp_path, order):
+    content = lambda i: json.dumps({"results": [{"id": i, "customerRef": {"id": "C1", "companyName": "Acme"}, "totalAmount": 5.5}]})
+    columns = "file_id long, file_path string, arrived_at timestamp, schema_name string, content string"
+    at = dt.datetime(2024, 1, 1)
+    root, inbox, stream = str(tmp_path / "landing"), tmp_path / "inbox", str(tmp_path / "delivered")
+    inbox.mkdir()
+    (inbox / "b.json").write_text(content("B"))
+    (inbox / "bad.json").write_text("{")
+    delivered = lambda i: spark.createDataFrame([(1, f"in/{i}.json", at, "v1", content(i)), (2, f"in/{i}-bad.json", at, "v1", "{")], columns)
+    delivered("C").coalesce(1).write.parquet(stream)
+    loaders = [
+        lambda: ingest.ingest_invoice_files(spark, delivered("A"), root),
+        lambda: json_folder.load_json_folder(spark, str(inbox), "v1", root),
+        lambda: run_stream_ingest(spark, stream, root, str(tmp_path / "checkpoint")),
+    ]
+    for i in order:
+        loaders[i]()
+    assert {r.id for r in ingest.read_landed(spark, root, "v1").collect()} == {"A", "B", "C"}
+    assert {(r.file_name, r.position) for r in ingest.landed_records(spark, root).collect()} == {("A.json", 0), ("b.json", 0), ("C.json", 0)}
+    assert ingest.load_receipts(spark, root).agg(F.sum("rows_landed"), F.count("*")).first() == (3, 3)
+    assert spark.read.parquet(f"{root}/_quarantine").count() == 3
+    # a run repeated under its own name replaces itself
+    for _ in range(2):
+        ingest.ingest_invoice_files(spark, delivered("D"), root, run_id="again")
+    assert ingest.read_landed(spark, root, "v1").count() == 4
