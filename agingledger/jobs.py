@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from agingledger.functions.dates import batch_name, suffix_date, to_date_value
 from agingledger.plans import (
     accounts,
+    batch_drift,
     checks,
+    collecting,
     customers,
     invoice_reports,
     landing_audit,
@@ -33,6 +35,7 @@ from agingledger.plans import (
 )
 from agingledger.session import shared_folder, work_folder
 from agingledger.sources import documents, ingest
+from agingledger.sources.batches import BatchLog, rows_of
 from agingledger.sources.landing import read_landing, union_schema_versions as union_versions
 
 
@@ -226,6 +229,33 @@ def unidentified_payment_allocations(spark: SparkSession, tables_dir: str) -> Da
     return invoice_reports.unidentified_payment_allocations(_staging(spark, tables_dir))
 
 
+def match_unidentified_payments(spark: SparkSession, tables_dir: str, as_of=None, window: int = 30) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return collecting.match_unidentified_payments(stg, at, window)
+
+
+def refunded_and_repaid_invoices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return collecting.refunded_and_repaid_invoices(stg, at)
+
+
+def receivables_subtotals_monthly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    return collecting.receivables_subtotals_monthly(stg, at)
+
+
+def collection_vintages(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
+    return collecting.collection_vintages(stg, at)
+
+
+def overdue_notices(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Send the notices due by ``as_of`` that the letters below ``root`` lack; returns all notices up to then."""
+    stg, at = _stg_at(spark, tables_dir, as_of)
+    letters = collecting.send_notices(spark, collecting.overdue_notices(stg, at), root or work_folder(spark, "notices"), at)
+    return letters.select("notice_date", "customer_id", F.inline("invoices")).select(*collecting.NOTICE_COLUMNS)
+
+
 def cash_receipts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_reports.cash_receipts_daily(_staging(spark, tables_dir))
 
@@ -242,6 +272,16 @@ def customer_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.customer_entity_resolution(spark, marts.dim_invoices(_staging(spark, tables_dir)))
 
 
+def similar_customer_names(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    stg, _ = _stg_at(spark, tables_dir, reused=True)
+    return customers.similar_customer_names(marts.dim_invoices(stg), threshold)
+
+
+def dim_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    history = customers.dim_customers(union_schema_versions(spark, tables_dir))
+    return _publish(spark, history, "marts", "dim_customers", root)
+
+
 def ar_aging_by_entity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Daily aging per resolved customer entity; staging is read in two branches."""
     stg, at = _stg_at(spark, tables_dir, as_of, reused=True)
@@ -329,6 +369,16 @@ def load_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unprocessed_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Batches that the log below ``root`` lacks; :meth:`BatchLog.taking` logs them when a job has processed them."""
+    landings = {"invoices_v1": landing_v1(spark, tables_dir), "invoices_v2": landing_v2(spark, tables_dir)}
+    return BatchLog(spark, root or work_folder(spark, "batches")).unprocessed(landings).drop("row_count")
+
+
+def batch_amount_drift(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return batch_drift.batch_amount_drift(spark, landing_v1(spark, tables_dir), root or work_folder(spark, "drift"))
+
+
 def landing_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_audit.landing_exact_duplicates(landing_v1(spark, tables_dir))
 
@@ -467,6 +517,17 @@ def stream_ingest_invoice_files(spark: SparkSession, tables_dir: str, root: str
     return ingest.read_landed(spark, f"{base}/landing", "v1")
 
 
+def stream_redelivery_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the delivered documents and alert on those delivered again within a week."""
+    from agingledger.streaming import redelivery
+    from agingledger.streaming.ingest import document_stream
+
+    base = root or work_folder(spark, "redelivery")
+    documents = document_stream(spark, _stream_source(tables_dir, "invoice_files"))
+    redelivery.start_redelivery_alerts(documents, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return redelivery.read_redelivery_alerts(spark, f"{base}/alerts")
+
+
 def streaming_latest_invoice_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landed snapshots through the per-invoice state; returns the current rows."""
     from agingledger.streaming import state
@@ -502,12 +563,15 @@ def streaming_customer_outstanding(
 def incremental_stg_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Upsert every landed batch that the staging store lacks; returns the staging rows.
 
-    With a ``root`` that an earlier run has filled, only newer batches are merged.
+    With a ``root`` that an earlier run has filled, only batches are read that
+    are new or have grown since.
     """
     from agingledger.plans.incremental import StagingStore
 
-    store = StagingStore(spark, root or work_folder(spark, "staging-merge"))
-    store.merge(landing_v1(spark, tables_dir))
+    base = root or work_folder(spark, "staging-merge")
+    store, landing = StagingStore(spark, base), landing_v1(spark, tables_dir)
+    with BatchLog(spark, f"{base.rstrip('/')}/_taken").taking({"invoices_v1": landing}) as taken:
+        store.merge(rows_of(landing, taken))
     return store.current()
 
 

@@ -931,3 +931,113 @@ sums AS (
 SELECT month, customer_name, CAST(opening AS DECIMAL(38, 9)) AS opening, CAST(before - opening AS DECIMAL(38, 9)) AS restated,
   CAST(closing - before AS DECIMAL(38, 9)) AS activity, CAST(closing AS DECIMAL(38, 9)) AS closing
 FROM sums WHERE opening <> 0 OR before <> 0 OR closing <> 0"""
+
+_BUCKET = """CASE WHEN report_date - invoice_due_date < 0 THEN 'AR_current' WHEN report_date - invoice_due_date <= 30 THEN 'AR_0_30'
+    WHEN report_date - invoice_due_date <= 60 THEN 'AR_31_60' ELSE 'AR_61plus' END"""
+
+MATCH_UNIDENTIFIED_PAYMENTS = f"""{_base()},
+el AS (
+  SELECT s.invoice_id, s.customer_id, CAST(i.i AS INTEGER) AS position, s.payment_allocations[i.i + 1].payment AS p
+  FROM stg s, range(CAST(coalesce(len(s.payment_allocations), 0) AS BIGINT)) AS i(i)
+),
+listed AS (
+  SELECT *, TRY_CAST(substr(p.paidOnDate, 1, 10) AS DATE) AS payment_date, p.totalAmount AS amount
+  FROM el WHERE p IS NOT NULL AND p.id IS NULL
+)
+SELECT l.invoice_id AS listed_invoice_id, l.position, h.invoice_id AS open_invoice_id, l.customer_id, l.payment_date, l.amount,
+  l.invoice_id IS NOT DISTINCT FROM h.invoice_id AS same_invoice,
+  count(*) OVER (PARTITION BY l.invoice_id, l.position) AS choices
+FROM listed l, hist h, params
+WHERE l.amount > 0 AND l.payment_date <= params.as_of AND h.report_date = params.as_of AND h.invoice_id IS NOT NULL
+  AND l.customer_id = h.customer_id AND l.amount = h.invoice_amount_outstanding
+  AND abs(l.payment_date - h.invoice_due_date) <= 30"""
+
+REFUNDED_AND_REPAID_INVOICES = f"""{_base()},
+daily AS (
+  SELECT invoice_id, payment_date, sum(coalesce(payment_amount, 0)) AS amount
+  FROM pay, params WHERE invoice_id IS NOT NULL AND payment_date <= params.as_of
+  GROUP BY ALL HAVING amount <> 0
+),
+refunds AS (
+  SELECT *, (SELECT max(p.payment_date) FROM daily p
+    WHERE p.invoice_id = d.invoice_id AND p.amount > 0 AND p.payment_date < d.payment_date) AS last_receipt
+  FROM daily d WHERE amount < 0
+),
+runs AS (
+  SELECT invoice_id, min(payment_date) AS refund_from, max(payment_date) AS refund_until, -sum(amount) AS refunded
+  FROM refunds WHERE last_receipt IS NOT NULL GROUP BY invoice_id, last_receipt
+),
+phases AS (
+  SELECT r.*, (SELECT sum(b.amount) FROM daily b WHERE b.invoice_id = r.invoice_id AND b.payment_date < r.refund_from) AS paid_before,
+    (SELECT sum(a.amount) FROM daily a WHERE a.invoice_id = r.invoice_id AND a.payment_date > r.refund_until
+      AND NOT EXISTS (SELECT 1 FROM daily n WHERE n.invoice_id = r.invoice_id AND n.amount < 0
+        AND n.payment_date > r.refund_until AND n.payment_date <= a.payment_date)) AS repaid
+  FROM runs r
+)
+SELECT invoice_id, customer_name, refund_from, refund_until, paid_before, refunded, repaid
+FROM phases JOIN stg USING (invoice_id) WHERE repaid IS NOT NULL"""
+
+RECEIVABLES_SUBTOTALS_MONTHLY = f"""{_base()},
+ends AS (
+  SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, customer_name, {_BUCKET} AS bucket, invoice_amount_outstanding AS owed
+  FROM hist WHERE report_date = last_day(report_date) AND invoice_amount_outstanding <> 0
+),
+levels AS (
+  SELECT month, 'customer_bucket' AS level, customer_name, bucket, owed, customer_name AS who FROM ends
+  UNION ALL SELECT month, 'customer', customer_name, NULL, owed, customer_name FROM ends
+  UNION ALL SELECT month, 'bucket', NULL, bucket, owed, customer_name FROM ends
+  UNION ALL SELECT month, 'total', NULL, NULL, owed, customer_name FROM ends
+)
+SELECT month, level, customer_name, bucket, CAST(sum(owed) AS DECIMAL(38, 9)) AS outstanding, count(*) AS invoices,
+  count(DISTINCT who) + max(CAST(who IS NULL AS INTEGER)) AS customers
+FROM levels GROUP BY month, level, customer_name, bucket"""
+
+COLLECTION_VINTAGES = f"""{_base()},
+issued AS (
+  SELECT CAST(date_trunc('month', invoice_issue_date) AS DATE) AS issue_month, count(*) AS invoices,
+    CAST(sum(coalesce(invoice_amount_total, 0)) AS DECIMAL(38, 9)) AS billed
+  FROM stg WHERE invoice_issue_date IS NOT NULL GROUP BY 1
+),
+ages AS (
+  SELECT i.*, CAST(a.a AS INTEGER) AS age_months, last_day(CAST(issue_month + to_months(CAST(a.a AS INTEGER)) AS DATE)) AS day
+  FROM issued i, range(600) AS a(a), params
+  WHERE last_day(CAST(issue_month + to_months(CAST(a.a AS INTEGER)) AS DATE)) <= params.as_of
+)
+SELECT a.issue_month, a.age_months, a.invoices, a.billed,
+  CAST(coalesce(sum(h.invoice_amount_paid_to_date), 0) AS DECIMAL(38, 9)) AS collected,
+  CASE WHEN a.billed <> 0 THEN CAST(coalesce(sum(h.invoice_amount_paid_to_date), 0) AS DOUBLE) / CAST(a.billed AS DOUBLE) END AS collected_share
+FROM ages a LEFT JOIN hist h ON h.report_date = a.day AND date_trunc('month', h.invoice_issue_date) = a.issue_month
+GROUP BY a.issue_month, a.age_months, a.invoices, a.billed"""
+
+OVERDUE_NOTICES = f"""{_base()},
+open AS (
+  SELECT *, {_BUCKET} AS bucket FROM hist
+  WHERE invoice_due_date IS NOT NULL AND report_date >= invoice_due_date AND invoice_amount_outstanding > 0
+)
+SELECT min(report_date) AS notice_date, customer_id, customer_name, invoice_id, invoice_due_date, bucket,
+  arg_min(invoice_amount_outstanding, report_date) AS outstanding
+FROM open GROUP BY customer_id, customer_name, invoice_id, invoice_due_date, bucket"""
+
+DIM_CUSTOMERS = f"""WITH named AS (
+  SELECT customerRef.id AS customer_id, load_suffix, customerRef.companyName AS customer_name
+  FROM {_UNION} WHERE customerRef.id IS NOT NULL AND customerRef.companyName IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customerRef.id, load_suffix
+    ORDER BY modifiedDate DESC NULLS LAST, customerRef.companyName) = 1
+),
+renamed AS (
+  SELECT *, coalesce(lag(customer_name) OVER w <> customer_name, true) AS starts
+  FROM named WINDOW w AS (PARTITION BY customer_id ORDER BY load_suffix)
+)
+SELECT customer_id, customer_name, load_suffix AS valid_from,
+  lead(load_suffix) OVER w AS valid_until, lead(load_suffix) OVER w IS NULL AS is_current
+FROM renamed WHERE starts WINDOW w AS (PARTITION BY customer_id ORDER BY load_suffix)"""
+
+UNPROCESSED_BATCHES = """SELECT DISTINCT 'invoices_v1' AS landing, load_suffix, 'new' AS status FROM invoice_versions
+UNION ALL SELECT DISTINCT 'invoices_v2', load_suffix, 'new' FROM invoice_versions_v2"""
+
+STREAM_REDELIVERY_ALERTS = """SELECT file_id, arrived_at, previous_file_id, previous_arrived_at
+FROM (
+  SELECT *, lag(file_id) OVER w AS previous_file_id, lag(arrived_at) OVER w AS previous_arrived_at
+  FROM invoice_files WINDOW w AS (PARTITION BY content ORDER BY arrived_at, file_id)
+)
+WHERE arrived_at - previous_arrived_at <= INTERVAL 7 DAY"""

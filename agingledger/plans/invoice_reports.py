@@ -131,15 +131,16 @@ def payment_date_anomalies(stg: DataFrame, as_of: dt.date | str | None = None) -
     return pays.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def unidentified_payment_allocations(stg: DataFrame) -> DataFrame:
+def dropped_allocations(stg: DataFrame) -> DataFrame:
     """Allocations the payments fact drops: no payment, or a payment without id."""
-    a = stg.select("invoice_id", "customer_name", F.posexplode("payment_allocations").alias("position", "a"))
+    a = stg.select("invoice_id", "customer_id", "customer_name", F.posexplode("payment_allocations").alias("position", "a"))
     reason = (
         F.when(F.col("a.payment").isNull(), F.lit("null_payment"))
         .when(F.col("a.payment.id").isNull(), F.lit("null_payment_id"))
     )
     return a.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "invoice_id",
+        "customer_id",
         "customer_name",
         F.col("position").cast("int").alias("position"),
         "reason",
@@ -148,6 +149,11 @@ def unidentified_payment_allocations(stg: DataFrame) -> DataFrame:
     )
 
 
+def unidentified_payment_allocations(stg: DataFrame) -> DataFrame:
+    """Money that the payments fact leaves out, by invoice and position."""
+    return dropped_allocations(stg).drop("customer_id")
+
+
 def cash_receipts_daily(stg: DataFrame) -> DataFrame:
     """Cash received per payment date, refunds apart."""
     p = fct_invoice_payments(stg).where(F.col("payment_date").isNotNull())
