@@ -10,22 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*|[^>]*)>"
-    r"|<[!?/][^>]*(?:>|\Z)"
-    r"|<[a-z][^>]*\Z",
-    re.I | re.S,
-)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: A tag; quoted values may hold ``>``.  No quantifier gives anything back, so that each pattern reads a text once.
+TAG = re.compile(r"""<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.I)
+#: A tag up to the next ``>``, for pages where a quoted value never ends.
+BROKEN_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>[^>]*+)>", re.I)
+#: Elements whose contents are no markup, by the pattern that ends them.
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in "script style noscript template textarea iframe svg title".split()}
+NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+#: Character references with more digits than any character has.
+ENDLESS = re.compile(r"&#(?:[0-9]{1000,}+|x[0-9a-f]{1000,}+);?", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never hold main text.
-DROPPED = frozenset("head nav header footer aside form menu dialog button select option".split())
+DROPPED = frozenset("head nav header footer aside menu dialog button select option".split())
 #: Class names, ids and roles that mark notices, adverts, menus and reader comments: made of these words and ones for places and parts.
 _MARKS = (
     r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav"
@@ -52,62 +52,94 @@ HEAD_START = {"article": 25.0, "main": 10.0}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "order", "points", "chars", "linked", "block", "marked")
+    """An element.  What is asked of its ancestors is stored when it opens, so deep pages cost no more than flat ones."""
+
+    __slots__ = ("tag", "parent", "depth", "dropped", "points", "chars", "linked", "block", "holder", "article", "marked", "scored")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, order: int):
-        self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
-        self.points, self.chars, self.linked = HEAD_START.get(tag, 0.0), 0, 0
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth = parent.depth + 1 if parent else 0
+        self.points, self.chars, self.linked, self.scored = HEAD_START.get(tag, 0.0), 0, 0, False
         self.block = tag in BLOCKS
-        #: The innermost element around it, or itself, that its names mark as boilerplate.
-        self.marked: Node | None = parent.marked if parent else None
+        #: The innermost block, article and element marked as boilerplate around it, or itself.
+        self.holder: Node = self if self.block or not parent else parent.holder
+        self.article: Node | None = self if tag in HEAD_START else parent.article if parent else None
+        self.marked: Node | None = self if marked else parent.marked if parent else None
+
+
+def tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """(text before it, tag) for each tag of a page, and at last the rest of the text."""
+    last = page.rfind(">")
+    tag, start, at = TAG, 0, page.find("<")
+    while 0 <= at < last:
+        following = page[at + 1]
+        if following in "!?" or (following == "/" and not page[at + 2].isalpha()):
+            yield page[start:at], None
+            end, close = (page.find("-->", at + 4), 3) if page.startswith("<!--", at) else (page.find(">", at), 1)
+            start = end + close if end >= 0 else len(page)
+        elif found := tag.match(page, at) or BROKEN_TAG.match(page, at):
+            if found.re is not tag:
+                tag = BROKEN_TAG
+            yield page[start:at], found
+            start = found.end()
+            if not found["end"] and (raw := RAW_ENDS.get(found["tag"].lower())):
+                end = raw.search(page, start)
+                start = end.end() if end else len(page)
+        else:
+            at = page.find("<", at + 1)
+            continue
+        at = page.find("<", start)
+    # A tag that is cut off at the end of the page is no text.
+    cut = re.compile(r"<[a-z!?/]", re.I).search(page, max(start, last + 1))
+    yield page[start : cut.start() if cut else len(page)], None
 
 
-def blocks_of(page: str) -> list[tuple[Node, str, int]]:
-    """(element, text, characters inside links) for each text block, in page order, without elements that never hold main text."""
-    found: list[tuple[Node, str, int]] = []
-    here = Node("", None, False, 0)
-    holder, parts, linked, links, order = here, [], 0, 0, 0
+def blocks_of(page: str) -> tuple[list[Node], list[tuple[Node, str, int]]]:
+    """All elements, and (element, text, characters inside links) for each text block, both in page order.
+
+    Elements that never hold main text give no blocks.
+    """
+    here = Node("", None, False)
+    nodes, found = [here], []
+    opened: dict[str, list[Node]] = {}
+    parts, linked, links = [], 0, 0
 
     def flush() -> None:
         nonlocal parts, linked
         text = SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            found.append((holder, text, linked))
+            found.append((here.holder, text, linked))
         parts, linked = [], 0
 
     def close(names: tuple[str, ...], until: tuple[str, ...] = ()) -> None:
         """End the innermost open element of these names, unless one of ``until`` is nearer."""
-        nonlocal here, holder, links
-        node = here
-        while node.parent and node.tag not in names and node.tag not in until:
-            node = node.parent
-        if not node.parent or node.tag not in names:
+        nonlocal here, links
+        innermost = lambda tags: max((opened[t][-1].depth for t in tags if opened.get(t)), default=0)
+        depth = innermost(names)
+        if not depth or innermost(until) > depth:
             return
-        step = here
-        while step is not node.parent:
-            links -= step.tag == "a"
-            if step.block:
+        while here.depth >= depth:
+            if here.block:
                 flush()
-            step = step.parent
-        here = holder = node.parent
-        while not holder.block and holder.parent:
-            holder = holder.parent
-
-    at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at and not here.dropped:
-            text = html.unescape(page[at : m.start()])
+            links -= here.tag == "a"
+            opened[here.tag].pop()
+            here = here.parent
+
+    for before, tag_found in tokens(page):
+        if before and not here.dropped:
+            text = html.unescape(ENDLESS.sub("\ufffd", before) if "&#" in before else before)
             parts.append(text)
             linked += len(text) if links else 0
-        at = m.end()
-        tag = (m["tag"] or "").lower()
-        if not tag:
+        if not tag_found:
             continue
-        if m["end"]:
+        tag = tag_found["tag"].lower()
+        if tag_found["end"]:
             if tag == "br":
                 parts.append(" ")
             close((tag,))
             continue
+        if tag in RAW_ENDS:
+            continue
         if tag in BLOCKS:
             flush()
             close(("p",), ("td", "th", "li", "div", "section", "article", "body"))
@@ -117,52 +149,44 @@ def blocks_of(page: str) -> list[tuple[Node, str, int]]:
         if tag in VOID:
             parts.append(" ")
             continue
-        order += 1
-        marks = " ".join(filter(None, (g for x in NAMES.findall(m["rest"]) for g in x))) if "=" in m["rest"] else ""
-        marked = bool(marks and tag not in UNMARKED and BOILERPLATE.search(marks))
-        here = Node(tag, here, here.dropped or tag in DROPPED or (marked and tag not in BLOCKS), order)
-        if marked:
-            here.marked = here
+        rest = tag_found["rest"]
+        names = " ".join(filter(None, (g for x in NAMES.findall(rest) for g in x))) if "=" in rest else ""
+        marked = tag == "form" or bool(names and tag not in UNMARKED and BOILERPLATE.search(names))
+        here = Node(tag, here, here.dropped or tag in DROPPED or (marked and tag not in BLOCKS), marked)
+        nodes.append(here)
+        opened.setdefault(tag, []).append(here)
         links += tag == "a"
-        if here.block:
-            holder = here
-    if at < len(page) and not here.dropped:
-        parts.append(html.unescape(page[at:]))
     flush()
-    return found
+    return nodes, found
 
 
 def points_of(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def in_article(node: Node | None) -> bool:
-    while node and node.tag not in ("article", "main"):
-        node = node.parent
-    return node is not None
-
-
-def without_marked(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+def without_marked(nodes: list[Node], blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
     """``blocks`` outside marked elements; one that holds most of a page without another article is not boilerplate."""
-    if not any(holder.marked for holder, _, _ in blocks):
+    marked = [n for n in nodes if n.marked is n]
+    if not marked:
         return blocks
-    held: dict[Node, list] = {}
+    held = {n: [0.0, 0, False] for n in marked}
     for holder, text, linked in blocks:
-        node, article = holder.marked, in_article(holder)
-        while node:
-            points, chars, articles = held.get(node, (0, 0, False))
-            held[node] = [points + points_of(text), chars + max(len(text) - linked, 0), articles or (article and not in_article(node))]
-            node = node.parent.marked
+        if holder.marked:
+            own = held[holder.marked]
+            own[0] += points_of(text)
+            own[1] += max(len(text) - linked, 0)
+            own[2] |= holder.article is not None
+    for n in reversed(marked):
+        if outer := n.parent.marked:
+            held[outer] = [a + b for a, b in zip(held[outer], held[n], strict=True)]
     half = sum(points_of(text) for _, text, _ in blocks) / 2
-    other = any(not holder.marked and in_article(holder) for holder, _, _ in blocks)
-    stay = {n for n, (points, chars, article) in held.items() if not other and points > half and (article or chars >= LEAST_MARKED)}
-
-    def clean(node: Node | None) -> bool:
-        while node and node in stay:
-            node = node.parent.marked
-        return node is None
-
-    return [block for block in blocks if clean(block[0].marked)]
+    other = any(not holder.marked and holder.article for holder, _, _ in blocks)
+    clean: dict[Node | None, bool] = {None: True}
+    for n in marked:
+        points, chars, articles = held[n]
+        stays = not other and points > half and ((articles and not n.article) or chars >= LEAST_MARKED)
+        clean[n] = stays and clean[n.parent.marked]
+    return [block for block in blocks if clean[block[0].marked]]
 
 
 def main_text(page: str) -> str:
@@ -172,39 +196,41 @@ def main_text(page: str) -> str:
     it, less the further up.  Points count for as much as the element's text is
     not links.  The element with most points, or the article around it, is kept
     whole, along with the text and elements beside it that are not mostly links
-    or have a good part of its points.
+    or have a good part of its points.  The work grows with the page's length,
+    however deeply its elements are nested and whatever is broken in it.
     """
-    blocks = without_marked(blocks_of(page))
+    nodes, blocks = blocks_of(page)
+    blocks = without_marked(nodes, blocks)
     if not blocks:
         return ""
-    scored: dict[int, Node] = {}
     for holder, text, linked in blocks:
+        holder.chars += len(text)
+        holder.linked += min(linked, len(text))
+        node = holder.parent if holder.tag in TEXTS else holder
+        node.scored = True
         points = points_of(text)
-        node, level = holder, -1 if holder.tag in TEXTS else 0
-        while node:
-            node.chars += len(text)
-            node.linked += min(linked, len(text))
-            if level >= 0:
-                node.points += points * (SHARES[level] if level < len(SHARES) else 0)
-                scored[node.order] = node
-            node, level = node.parent, level + 1
-    worth = {i: n.points * (1 - n.linked / n.chars) for i, n in scored.items()}
-    best = max(scored.values(), key=lambda n: (worth[n.order], -n.order))
-    node = best
-    while node:
-        if node.tag in ("article", "main"):
-            best = node
-            break
-        node = node.parent
-    least = SIBLING_SHARE * worth[best.order]
+        for share in SHARES:
+            if node:
+                node.points += points * share
+                node = node.parent
+    for node in reversed(nodes[1:]):
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
+        node.parent.scored |= node.scored
+    worth = {n: n.points * (1 - n.linked / n.chars) for n in nodes if n.scored}
+    best = max(worth, key=worth.get)
+    best = best.article or best
+    least = SIBLING_SHARE * worth.get(best, 0)
+    #: The best element or its sibling around each element.
+    beside: dict[Node | None, Node | None] = {None: None}
+    for n in nodes:
+        beside[n] = n if n is best or n.parent is best.parent else beside[n.parent]
 
     def belongs(holder: Node, text: str, linked: int) -> bool:
         if holder is best.parent:
             return 2 * linked <= len(text)
-        node = holder
-        while node and node is not best and node.parent is not best.parent:
-            node = node.parent
-        return bool(node) and (node is best or 2 * node.linked <= node.chars or worth.get(node.order, 0) >= least > 0)
+        node = beside[holder]
+        return bool(node) and (node is best or 2 * node.linked <= node.chars or worth.get(node, 0) >= least > 0)
 
     return "\n".join(text for holder, text, linked in blocks if belongs(holder, text, linked))
 
