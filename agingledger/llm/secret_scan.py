@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agingledger.session import materialise
@@ -35,35 +35,45 @@ EXAMPLE_OWNERS = 5
 #: So is one that several owners have in this many repositories; a single owner may use its credential anywhere.
 EXAMPLE_REPOSITORIES = 100
 REDACTED = "[secret]"
-SPAN = "array<struct<start:int,place:int,end:int,kind:string,value:string>>"
+#: Characters of the blocks that a text is cut from, so that a piece far behind is reached at once.
+BLOCK = 4096
+PIECE = "array<struct<place:int,number:int,gap:int,size:int,kind:string,value:string>>"
 
 
-def spans(text: Column, kind: Kind, place: int) -> Column:
-    """Array of the kind's matches, left to right: start and end in code points, and a digest of the value.
+def pieces(text: Column, kind: Kind, place: int) -> Column:
+    """The kind's matches, left to right: the characters before each one and its own, and a digest of its value.
 
-    The text between the matches tells where each one starts.
+    ``value`` is NULL for matches that are dropped, and for the end of the text.
     """
-    pattern = F.lit(kind.pattern)
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("hit"))
-    none = F.expr(f"named_struct('at', 0, 'found', cast(array() as {SPAN}))")
+    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("hit"))
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        value = F.sha2(F.regexp_extract(pair["hit"], kind.value, 1), 256)
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind.name).alias("kind"), value.alias("value"))
-        keep = F.coalesce(pair["hit"].rlike(f"^{kind.must}$"), F.lit(False))
-        found = F.when(keep, F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        return F.struct(end.alias("at"), found.cast(SPAN).alias("found"))
+    def piece(pair: Column, number: Column) -> Column:
+        value = F.when(pair["hit"].rlike(f"^{kind.must}$"), F.sha2(F.regexp_extract(pair["hit"], kind.value, 1), 256))
+        size = F.coalesce(F.length(pair["hit"]), F.lit(0))
+        return F.struct(F.lit(place).alias("place"), number.alias("number"), F.length(pair["gap"]).alias("gap"), size.alias("size"), F.lit(kind.name).alias("kind"), value.alias("value"))
 
-    return F.when(text.rlike(kind.must), F.aggregate(pairs, none, step)["found"]).otherwise(F.expr(f"cast(array() as {SPAN})"))
+    return F.when(text.rlike(kind.must), F.transform(pairs, piece)).otherwise(F.array()).cast(PIECE)
 
 
-def candidates(text: Column) -> Column:
-    """All spans of one text by start, then kind: the listed kinds, and opaque ones that touch none of these."""
-    base = F.concat(*(spans(text, k, i) for i, k in enumerate(KINDS)))
-    free = F.filter(spans(text, OPAQUE, len(KINDS)), lambda o: ~F.exists(base, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    return F.array_sort(F.concat(base, free))
+def candidates(docs: DataFrame) -> DataFrame:
+    """``docs`` (with text) as a row for each span: start, place, end, kind and value instead of the text.
+
+    These are the listed kinds, and opaque spans that touch none of them.
+    Positions are running sums over a text's matches, so a text with very many
+    costs no more for each.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    found = F.concat(*(pieces(F.col("text"), k, i) for i, k in enumerate((*KINDS, OPAQUE))))
+    # The outer form keeps the optimiser from working out all matches once more to test for none.
+    matches = docs.withColumn("row", F.monotonically_increasing_id()).select(*others, "row", F.inline_outer(found))
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "place").orderBy("number")).cast("int")
+    spans = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).where("value IS NOT NULL")
+    listed = F.col("place") < len(KINDS)
+    rows = Window.partitionBy("row")
+    earlier, later = (rows.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1) for order in (["start", "place"], [F.desc("start"), F.desc("place")]))
+    touched = (F.max(F.when(listed, F.col("end"))).over(earlier) > F.col("start")) | (F.min(F.when(listed, F.col("start"))).over(later) < F.col("end"))
+    free = spans.withColumn("free", listed | ~F.coalesce(touched, F.lit(False))).where("free")
+    return free.select(*others, "start", "place", "end", "kind", "value")
 
 
 def any_candidate(text: Column) -> Column:
@@ -85,53 +95,59 @@ def ownership(found: DataFrame) -> DataFrame:
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """(doc_id, text_hash, found) for each distinct document with a span.
 
-    ``found`` lists start, place, end, kind, value, owners, repositories and
-    ``live``: one owner has the value, or fewer than ``example_owners`` have it in
-    fewer than EXAMPLE_REPOSITORIES repositories.  Opaque spans stay only where
-    exactly one owner has the value.  NULL and empty texts hold nothing; repeated
-    rows count once; NULL owners count as one owner.
+    ``found`` lists start, place, end, kind, value, owners, repositories,
+    ``live`` and ``before``, by start, then kind.  A span is live if one owner has
+    the value, or fewer than ``example_owners`` have it in fewer than
+    EXAMPLE_REPOSITORIES repositories; ``before`` is where the live spans in front
+    of it end.  Opaque spans stay only where exactly one owner has the value.
+    NULL and empty texts hold nothing; repeated rows count once; NULL owners
+    count as one owner.
     """
-    text = F.col("text")
-    hits = docs.where(any_candidate(text)).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), candidates(text).alias("spans"))
-    found = materialise(hits.select("doc_id", "text_hash", "repository", "owner", F.inline("spans")), "secret-spans")
+    hits = docs.where(any_candidate(F.col("text"))).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), "text")
+    found = materialise(candidates(hits), "secret-spans")
     known = found.join(ownership(found), "value").where((F.col("kind") != OPAQUE.name) | (F.col("owners") == 1))
     live = (F.col("owners") < example_owners) & ((F.col("owners") == 1) | (F.col("repositories") < EXAMPLE_REPOSITORIES))
-    span = F.struct("start", "place", "end", "kind", "value", "owners", "repositories", live.alias("live"))
-    return known.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("found"))
+    span = ["start", "place", "end", "kind", "value", "owners", "repositories", "live"]
+    once = known.withColumn("live", live).select("doc_id", "text_hash", *span).distinct()
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("start", "place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.max(F.when(F.col("live"), F.col("end"))).over(earlier), F.lit(0))
+    return once.withColumn("before", before).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct(*span, "before"))).alias("found"))
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` (with text_hash) joined to its spans; NULL ids match NULL ids."""
-    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & F.col("d.text_hash").eqNullSafe(F.col("f.text_hash"))
-    return docs.alias("d").join(found.alias("f"), same, "left").select("d.*", F.col("f.found").alias("found"))
+    """``docs`` (doc, a struct with doc_id, and text_hash) joined to its spans; NULL ids match NULL ids."""
+    same = F.col("d.doc.doc_id").eqNullSafe(F.col("f.doc_id")) & F.col("d.text_hash").eqNullSafe(F.col("f.text_hash"))
+    return docs.alias("d").join(found.alias("f"), same, "left").select("d.doc", F.coalesce("f.found", F.array()).alias("found"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every live-looking credential replaced; copied examples and all documents stay.
 
-    Only documents that can hold a credential are shuffled.
+    Only documents that can hold a credential are shuffled.  They travel as
+    structs, so that their columns may have any names.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns]
     hit = any_candidate(F.col("text"))
-    marked = with_spans(docs.where(hit).withColumn("text_hash", F.xxhash64("text")), scan(docs))
-    live = F.filter(F.coalesce("found", F.expr("filter(found, f -> false)")), lambda s: s["live"])
-    none = F.expr("named_struct('at', 0, 'parts', cast(array() as array<string>))")
+    marked = with_spans(docs.where(hit).select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")), scan(docs))
+    live = F.filter("found", lambda s: s["live"])
+    rows = marked.select("doc", live.alias("live"), F.regexp_extract_all("doc.text", F.lit(f"(?s).{{1,{BLOCK}}}"), 0).alias("blocks"))
 
-    def step(seen: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
-        parts = F.when(span["start"] >= seen["at"], F.concat(seen["parts"], F.array(between, F.lit(REDACTED)))).otherwise(seen["parts"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def cut(start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK), F.floor((end - 1) / BLOCK)
+        around = F.array_join(F.slice("blocks", (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+        return F.when(end > start, F.substring(around, (start % BLOCK + 1).cast("int"), (end - start).cast("int"))).otherwise("")
 
-    done = F.aggregate(live, none, step)
-    clean = F.when(F.size(live) > 0, F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))).otherwise(F.col("text"))
-    return docs.where(~hit).union(marked.withColumn("text", clean).select(*names))
+    # A span that starts inside another one is replaced along with it.
+    heads = F.filter("live", lambda s: s["start"] >= s["before"])
+    parts = F.transform(heads, lambda s: F.concat(cut(s["before"], s["start"]), F.lit(REDACTED)))
+    rest = cut(F.array_max(F.transform("live", lambda s: s["end"])), F.length("doc.text"))
+    clean = F.when(F.size("live") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col("doc.text"))
+    return docs.where(~hit).union(rows.select(F.col("doc").withField("text", clean).alias("doc")).select("doc.*"))
 
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's credentials: counts by kind, a digest of the base spans, all spans, and how many look live."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
-    keys = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = with_spans(keys, scan(docs)).withColumn("found", F.coalesce("found", F.expr("filter(found, f -> false)"), F.array()))
+    rows = with_spans(docs.select(F.struct("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash")), scan(docs)).select("doc.doc_id", "found")
     base = F.filter("found", lambda s: s["kind"] != OPAQUE.name)
     listed = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda test: F.size(F.filter("found", test)).cast("long")

@@ -111,11 +111,12 @@ def mix(docs: DataFrame, size: Column, seed: int = 0, max_epochs: int = MAX_EPOC
 def repeat_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, in ``docs``' columns.
 
-    The one part repetition of a source counts as whole from a half on.
+    The one part repetition of a source counts as whole from a half on.  The
+    documents travel as structs, so that their columns may have any names.
     """
-    mixed = mix(docs, word_count("text"), seed)
-    copies = F.explode(F.array_repeat(F.lit(1), F.round("repetitions").cast("int")))
-    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns), copies.alias("_copy")).drop("_copy")
+    mixed = mix(docs.select("doc_id", "source", F.struct("*").alias("document")), word_count("document.text"), seed)
+    copies = F.explode(F.array_repeat("document", F.round("repetitions").cast("int")))
+    return mixed.select(copies.alias("document")).select("document.*")
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

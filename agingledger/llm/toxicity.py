@@ -336,10 +336,10 @@ def learnt(docs: DataFrame, labels: DataFrame) -> Network:
     return trained(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64), share)
 
 
-def scored(docs: DataFrame, network: Network) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1.  NULL and empty texts get the score of a text without words."""
-    at, kept = docs.columns.index("text"), [i for i, c in enumerate(docs.columns) if c != "toxicity"]
-    schema = docs.select(*(F.col(f"`{docs.columns[i]}`") for i in kept), F.lit(0.5).alias("toxicity")).schema
+def scored(docs: DataFrame, network: Network, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the column ``name``: toxicity from 0 to 1.  NULL and empty texts get the score of a text without words."""
+    at, kept = docs.columns.index("text"), [i for i, c in enumerate(docs.columns) if c != name]
+    schema = docs.select(*(F.col(f"`{docs.columns[i]}`") for i in kept), F.lit(0.5).alias(name)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -350,8 +350,9 @@ def scored(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score THRESHOLD or more."""
-    return scored(docs, learnt(docs, labels)).where(F.col("toxicity") < THRESHOLD).drop("toxicity")
+    """``docs``, whatever its columns are called, without those that score THRESHOLD or more."""
+    free = max(docs.columns, key=len) + "_toxicity"
+    return scored(docs, learnt(docs, labels), free).where(F.col(f"`{free}`") < THRESHOLD).drop(free)
 
 
 def corpus_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,25 +178,30 @@ def groups_across(placed: DataFrame, least: float) -> DataFrame:
 
 
 def linked_counts(units: DataFrame, components: DataFrame, least: float, block: int = 1024) -> DataFrame:
-    """(vec_id, n_links): exact counts of each vector's links inside its component, compared block by block."""
-    placed = units.join(components, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "component")
-    blocks = placed.groupBy("component").count().select("component", F.ceil(F.col("count") / block).alias("blocks"))
+    """(vec_id, n_near): how many vectors of its component link with each one, itself and all copies included.
+
+    A component is compared block by block; each pair of blocks is a row of its own, so that a large one is shared out.
+    """
+    placed = units.join(components, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "copies", "component")
+    blocks = placed.groupBy("component").count().select("component", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     packed = (
         placed.join(blocks, "component")
-        .groupBy("component", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "unit")).alias("rows"))
+        .groupBy("component", "blocks", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"))
+        .agg(F.collect_list(F.struct("vec_id", "unit", "copies")).alias("rows"))
     )
-    pairs = packed.join(packed.select("component", F.col("rows").alias("others")), "component").select("rows", "others")
+    packed = materialise(packed, "component-blocks")
+    others = packed.select("component", "block", F.col("rows").alias("others"))
+    asked = packed.select("component", "rows", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = asked.join(others, ["component", "block"]).select("rows", "others")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows, others in zip(batch["rows"], batch["others"], strict=True):
                 a, b = (np.stack([r["unit"] for r in side]) for side in (rows, others))
-                ids, other_ids = (np.array([r["vec_id"] for r in side]) for side in (rows, others))
-                near = (a @ b.T >= least) & (ids[:, None] != other_ids)
-                yield pd.DataFrame({"vec_id": ids, "n": near.sum(axis=1)})
+                copies = np.array([r["copies"] for r in others])
+                yield pd.DataFrame({"vec_id": [r["vec_id"] for r in rows], "n": (a @ b.T >= least) @ copies})
 
-    return pairs.mapInPandas(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    return pairs.mapInPandas(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_near"))
 
 
 def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
@@ -207,6 +212,7 @@ def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
     of that id is kept.  Vectors that ``comparable`` leaves out link with
     nothing; one without a vec_id has no component and is kept.
 
+    Equal vectors are searched for once and counted as often as they occur.
     Every vector joins the graphs of its nearest clusters, the neighbour lists
     are united, and range searches from each shard's medoid find the links.
     Links between clusters are found by comparing the vectors near a border with
@@ -214,12 +220,14 @@ def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
     counted exactly.
     """
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    unit = comparable(vectors).withColumn("norm", norm).select("vec_id", F.transform("embedding", lambda x: x / F.col("norm")).alias("unit"))
-    units = materialise(unit, "unit-vectors")
-    total = units.count()
+    each = comparable(vectors).withColumn("norm", norm).select("vec_id", F.transform("embedding", lambda x: x / F.col("norm")).alias("unit"))
+    each = materialise(each, "unit-vectors")
+    distinct = materialise(each.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    total = distinct.count()
     lone = vectors.select(F.col("vec_id").cast("long"))
     if not total:
         return lone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    units = distinct.select("vec_id", "unit")
     sample = np.stack([r.unit for r in units.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("unit").collect()])
     count = min(MOST_CENTRES, max(1, total // CLUSTER), len(sample))
     middles = centres(sample, count)
@@ -229,9 +237,17 @@ def vector_links(vectors: DataFrame, least: float = LEAST) -> DataFrame:
     if count > 1:
         groups = groups.union(groups_across(materialise(near_borders(units, middles, least), "near-borders"), least)).distinct()
     components = materialise(connected_components(groups), "vector-components")
-    counts = linked_counts(units, components, least)
-    joined = lone.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
+    # Each vector's first copy stands for it.
+    first = distinct.where("copies > 1").select("unit", F.col("vec_id").alias("first"))
+    stands = each.join(first, "unit", "left").select("vec_id", F.coalesce("first", "vec_id").alias("first"))
+    found = (
+        distinct.select(F.col("vec_id").alias("first"), "copies")
+        .join(components.withColumnRenamed("node", "first"), "first", "left")
+        .join(linked_counts(distinct, components, least).withColumnRenamed("vec_id", "first"), "first", "left")
+        .select("first", "component", (F.coalesce("n_near", "copies") - 1).alias("n_links"))
+    )
+    joined = lone.join(stands, "vec_id", "left").join(found, "first", "left")
+    component = F.coalesce("component", "first", "vec_id")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
@@ -256,5 +272,7 @@ def audited_recall(vectors: DataFrame, found: DataFrame, every: int = 100, least
 
 
 def corpus_vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group and the number of links of every vector."""
-    return vector_links(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    """The near-duplicate group and the number of links of every vector, and the share of true links found by the audit."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = materialise(vector_links(vectors), "vector-links")
+    return found.withColumn("audited_recall", F.lit(audited_recall(vectors, found)))
