@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from agingledger.llm.vector_graph import BATCH, build, comparable, search
 from agingledger.session import materialise
 
-#: Vectors in a shard, about.  Each query searches every shard, at a cost that hardly depends on the shard's size.
-SHARD = 32_768
+#: Vectors in a shard, about.
+SHARD = 8192
 #: Neighbours of a node on the lowest level and above; nodes that searches keep; nodes for each one on the next level.
 DEGREE, UPPER_DEGREE, WIDTH, BUILD_WIDTH, FACTOR = 32, 16, 256, 64, 16
 INDEX = "shard int, ids binary, vectors binary, levels array<struct<nodes: binary, neighbours: binary, entry: int>>"
