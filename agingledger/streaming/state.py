@@ -2,31 +2,22 @@
 
 Two stateful jobs:
 
-* the winning snapshot of every invoice, as a streaming aggregation whose
-  state holds the greatest precedence key per id (late snapshots of older
-  batches simply lose the comparison; nothing is dropped for lateness);
-* what each customer name owes on ``as_of``, where a snapshot that
-  outranks the stored one retracts the stored contribution and adds its own.
-
-Both write through idempotent or exactly-once sinks, so a restart from the
-checkpoint neither loses nor double counts.
+* the winning snapshot of every invoice;
+* what each customer name owes on ``as_of``, by the winning snapshots.
+
+Both are streaming aggregations whose state holds the greatest precedence key
+per id: late snapshots of older batches simply lose the comparison, and nothing
+is dropped for lateness.  Changed winners go to a changelog partitioned by
+micro-batch.  A batch replayed after a failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from agingledger.functions import money
 from agingledger.functions.dates import date_lit
@@ -35,12 +26,6 @@ from agingledger.operators.latest import precedence_columns, precedence_key
 from agingledger.plans.staging import flatten_snapshot
 from agingledger.sources.landing import v1_columns
 from agingledger.sources.schemas import LANDING
-from agingledger.types import MONEY
-
-# The per-invoice state function runs in Python workers; shipping this
-# module's functions by value means the workers need not have the package
-# installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def snapshot_stream(
@@ -55,23 +40,8 @@ def snapshot_stream(
     return reader.parquet(folder)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-
-# Latest snapshot per invoice
-
-
-def start_latest_state(
-    snapshots: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep the winning snapshot per id; each micro-batch's changed winners go to ``changelog``.
-
-    The changelog is partitioned by micro-batch id and each batch overwrites
-    only its own partition, so a batch replayed after a failure rewrites the
-    same rows.
-    """
-    winners = snapshots.groupBy("id").agg(F.max(precedence_key()).alias("winner"))
+def _start(winners: DataFrame, changelog: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append each micro-batch's changed rows of a streaming aggregation to ``changelog``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -82,71 +52,43 @@ def start_latest_state(
             .parquet(changelog)
         )
 
-    w = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(w, available_now).start()
+    w = winners.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
-def read_latest_state(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current staging rows from the changelog.
+def _current(spark: SparkSession, changelog: str) -> DataFrame:
+    """``id, w``: the newest winner of every id.
 
     Each emitted winner is the running maximum for its id, so the greatest
     emitted winner is the current one, however batches were replayed.
     """
-    log = spark.read.parquet(changelog)
-    cur = log.groupBy("id").agg(F.max("winner").alias("w"))
-    rows = cur.select("id", *[F.col(f"w.{c}").alias(c) for c in precedence_columns()])
-    return flatten_snapshot(rows.select(*v1_columns()))
-
-
-# Outstanding per customer name
-
-_KEY_OPTIONS = {"ignoreNullFields": "false"}
+    return spark.read.parquet(changelog).groupBy("id").agg(F.max("winner").alias("w"))
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_name", T.StringType()),
-        T.StructField("outstanding", MONEY),
-        T.StructField("invoices", T.LongType()),
-    ]
-)
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("customer_name", T.StringType()),
-        T.StructField("outstanding", MONEY),
-        T.StructField("counted", T.LongType()),
-    ]
-)
+# Latest snapshot per invoice
 
 
-def _order(value):
-    """Sort key matching Spark's ordering: NULL lowest; structs and arrays element by element,
-    a shorter array before a longer one with the same prefix."""
-    if value is None:
-        return (0,)
-    if isinstance(value, list):
-        return (1, tuple(_order(v) for v in value))
-    return (1, value)
+def start_latest_state(
+    snapshots: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the winning snapshot per id; each micro-batch's changed winners go to ``changelog``."""
+    winners = snapshots.groupBy("id").agg(F.max(precedence_key()).alias("winner"))
+    return _start(winners, changelog, checkpoint, available_now)
 
 
-def _fields(pairs: list[tuple[str, object]]) -> list[object]:
-    return [v for _, v in pairs]
+def read_latest_state(spark: SparkSession, changelog: str) -> DataFrame:
+    """Current staging rows from the changelog."""
+    rows = _current(spark, changelog).select("id", *[F.col(f"w.{c}").alias(c) for c in precedence_columns()])
+    return flatten_snapshot(rows.select(*v1_columns()))
 
 
-def precedence_order(key_json: str):
-    """Comparable form of a snapshot's precedence key (its JSON text, fields in order)."""
-    return _order(json.loads(key_json, parse_float=Decimal, object_pairs_hook=_fields))
+# Outstanding per customer name
 
 
 def contributions(snapshots: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     """Per snapshot: its precedence key and what it would contribute on ``as_of``."""
     cutoff = date_lit(as_of)
-    keyed = snapshots.withColumn("key", F.to_json(precedence_key(), _KEY_OPTIONS))
+    keyed = snapshots.withColumn("key", precedence_key())
     flat = flatten_snapshot(keyed, keep=("key",)).select(
         F.col("invoice_id").alias("id"),
         "key",
@@ -155,74 +97,31 @@ def contributions(snapshots: DataFrame, as_of: dt.date | str | None) -> DataFram
         money.or_zero(F.col("invoice_amount_total")).alias("total"),
         "payment_allocations",
     )
-    has_history = F.col("invoice_issue_date").isNotNull() & (F.col("invoice_issue_date") < cutoff)
+    has_history = F.coalesce(F.col("invoice_issue_date") < cutoff, F.lit(False))
     seg = with_paid_segments(flat, "id", "invoice_issue_date", "payment_allocations", cutoff)
     last_paid = F.get(F.col("segments"), F.size("segments") - 1)["paid"]
     return seg.select(
         "id",
         "key",
         "customer_name",
-        F.when(has_history, money.sub(F.col("total"), last_paid)).otherwise(money.zero()).alias("outstanding"),
-        has_history.cast("long").alias("counted"),
+        F.when(has_history, money.sub(F.col("total"), last_paid)).alias("outstanding"),
+        has_history.alias("counted"),
     )
 
 
-def _replace_contribution(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            order = precedence_order(row.key)
-            if best is None or order > best[0]:
-                best = (order, row)
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and precedence_order(old[0]) >= best[0]:
-        return
-    row = best[1]
-    out = []
-    if old is not None and old[3]:
-        out.append((old[1], -Decimal(old[2]), -int(old[3])))
-    if row.counted:
-        out.append((row.customer_name, Decimal(row.outstanding), int(row.counted)))
-    state.update((row.key, row.customer_name, row.outstanding, int(row.counted)))
-    if out:
-        yield pd.DataFrame(out, columns=["customer_name", "outstanding", "invoices"])
-
-
 def start_customer_outstanding(
-    snapshots: DataFrame, as_of, deltas: str, checkpoint: str, available_now: bool = True
+    snapshots: DataFrame, as_of, changelog: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-name changes of what is owed on ``as_of``, appended exactly once to ``deltas``.
-
-    State per invoice id holds only the winning snapshot's key and its
-    contribution; a snapshot that outranks it emits the retraction of the old
-    contribution and the new one.
-    """
-    contrib = contributions(snapshots, as_of)
-    changes = contrib.groupBy("id").applyInPandasWithState(
-        _replace_contribution,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    w = (
-        changes.writeStream.format("parquet")
-        .option("path", deltas)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(w, available_now).start()
-
-
-def read_customer_outstanding(spark: SparkSession, deltas: str) -> DataFrame:
-    """Current totals per name: the sum of all committed changes."""
-    d = spark.read.schema(DELTA_SCHEMA).parquet(deltas)
-    return (
-        d.groupBy("customer_name")
-        .agg(money.total(F.col("outstanding")).alias("outstanding"), F.sum("invoices").alias("invoices"))
-        .where(F.col("invoices") > 0)
+    """Keep what each invoice's winning snapshot adds to its customer's balance on ``as_of``."""
+    winner = F.max(F.struct("key", "customer_name", "outstanding", "counted"))
+    winners = contributions(snapshots, as_of).groupBy("id").agg(winner.alias("winner"))
+    slim = winners.select("id", "winner")
+    return _start(slim, changelog, checkpoint, available_now)
+
+
+def read_customer_outstanding(spark: SparkSession, changelog: str) -> DataFrame:
+    """Current totals per name, summed over the current winners."""
+    counted = _current(spark, changelog).where("w.counted").select("w.customer_name", "w.outstanding")
+    return counted.groupBy("customer_name").agg(
+        money.total(F.col("outstanding")).alias("outstanding"), F.count(F.lit(1)).alias("invoices")
     )
