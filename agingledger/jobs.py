@@ -14,6 +14,7 @@ the cluster's shared folder (see :func:`agingledger.session.work_folder`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,18 @@ from agingledger.plans import (
     customers,
     invoice_reports,
     landing_audit,
+    landing_care,
     marts,
     month_close,
     reporting,
     staging,
     warehouse,
 )
-from agingledger.session import shared_folder, work_folder
+from agingledger.session import read_or_empty, shared_folder, stored, work_folder
 from agingledger.sources import documents, ingest
 from agingledger.sources.batches import BatchLog, rows_of
 from agingledger.sources.landing import read_landing, union_schema_versions as union_versions
+from agingledger.sources.schemas import LANDING
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -594,6 +597,109 @@ def incremental_aging_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     return refreshed
 
 
+# Looking after landed batches
+
+
+def _restate(spark: SparkSession, tables_dir: str, root: str, as_of, withdrawn: list[str]) -> DataFrame:
+    landing = landing_v1(spark, tables_dir).where(~F.col("load_suffix").isin(withdrawn))
+    landings = {"v1": table_path(tables_dir, "invoice_versions")}
+    return warehouse.refresh_models(spark, landings, root, None, _as_of(as_of, landing), without=withdrawn)
+
+
+def withdraw_batches(spark: SparkSession, tables_dir: str, batches=None, as_of=None, root: str | None = None) -> DataFrame:
+    """Withdraw landed v1 batches (default: the largest) and restate all published objects without them.
+
+    Returns the invoices that fall back to an earlier snapshot or vanish.
+    Batches withdrawn before from the same ``root`` stay withdrawn.
+    """
+    base = root or work_folder(spark, "warehouse")
+    landing = landing_v1(spark, tables_dir)
+    named = landing_care.largest_batch(landing) if batches is None else list(batches)
+    quarantine = landing_care.Quarantine(spark, f"{base.rstrip('/')}/_withdrawn")
+    quarantine.withdraw(named)
+    withdrawn = quarantine.withdrawn()
+    _restate(spark, tables_dir, base, as_of, withdrawn)
+    earlier = sorted(set(withdrawn) - set(named))
+    return landing_care.fallen_back_invoices(landing.where(~F.col("load_suffix").isin(earlier)), named)
+
+
+def put_back_batches(spark: SparkSession, tables_dir: str, batches, root: str, as_of=None) -> DataFrame:
+    """Put withdrawn batches back and restate all published objects with them; returns those objects."""
+    quarantine = landing_care.Quarantine(spark, f"{root.rstrip('/')}/_withdrawn")
+    quarantine.put_back(batches)
+    return _restate(spark, tables_dir, root, as_of, quarantine.withdrawn())
+
+
+ARCHIVES = {"v1": "invoice_versions_archive", "v2": "invoice_versions_v2_archive"}
+LANDINGS = {"v1": "invoice_versions", "v2": "invoice_versions_v2"}
+
+
+def landing_archive(spark: SparkSession, tables_dir: str, schema_name: str = "v1") -> DataFrame:
+    """The superseded snapshots that :func:`compact_landing` has taken out of a landing."""
+    return read_or_empty(spark, table_path(tables_dir, ARCHIVES[schema_name]), LANDING[schema_name])
+
+
+def compact_landing(spark: SparkSession, tables_dir: str, before: str | None = None, target: str | None = None) -> DataFrame:
+    """Move superseded snapshots of batches named below ``before`` (default: this month's first) to an archive.
+
+    Landings, archives and agreements are written to the new tables folder
+    ``target``, and staging is published from there.  The table
+    ``compaction_report`` in it comes last: without it, a stopped run is
+    repeated into another folder.  Returns the v1 rows that stay.
+    """
+    folder = target or work_folder(spark, "compacted")
+    if before is None:
+        before = (landing_v1(spark, tables_dir).agg(F.max("load_suffix")).first()[0] or "")[:7]
+    customer_terms(spark, tables_dir).write.parquet(table_path(folder, "customer_terms"))
+    for version, name in LANDINGS.items():
+        landing = read_landing(spark, table_path(tables_dir, name), version)
+        with stored(landing_care.superseded_copies(landing, before), "superseded") as older:
+            stay = landing_care.copies(older, "kept", landing.columns).unionByName(landing.where(F.col("load_suffix") >= before))
+            stay.write.parquet(table_path(folder, name))
+            archived = landing_care.copies(older, "archived", landing.columns)
+            archived.unionByName(landing_archive(spark, tables_dir, version)).write.parquet(table_path(folder, ARCHIVES[version]))
+    places = [(n, "kept", v, n) for v, n in LANDINGS.items()] + [(LANDINGS[v], "archived", v, n) for v, n in ARCHIVES.items()]
+    report = [
+        read_landing(spark, table_path(folder, table), version).agg(
+            F.lit(landing).alias("landing"), F.lit(place).alias("place"), F.count(F.lit(1)).alias("row_count")
+        )
+        for landing, place, version, table in places
+    ]
+    warehouse.publish_staging(spark, {"v1": table_path(folder, "invoice_versions")})
+    reduce(DataFrame.unionByName, report).write.parquet(table_path(folder, "compaction_report"))
+    return landing_v1(spark, folder)
+
+
+def erase_customers(
+    spark: SparkSession, tables_dir: str, ids=None, as_of=None, target: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Replace customers' ids and names (default: of the largest customer) by made-up texts, everywhere at once.
+
+    Landings, archives and agreements are written to the new tables folder
+    ``target``, and all published objects below ``root`` are replaced from
+    there.  The table ``erasure_report`` in it, with the rows changed in each
+    batch, comes last: without it, a stopped run is repeated into another
+    folder.  The erased values are gone once the old tables folder is removed,
+    which is left to the owner of the storage.  Returns the landed rows of both
+    schema versions.
+    """
+    folder = target or work_folder(spark, "erased")
+    landed = union_schema_versions(spark, tables_dir)
+    archived = union_versions(landing_archive(spark, tables_dir, "v1"), landing_archive(spark, tables_dir, "v2"))
+    chosen = landing_care.largest_customer(landed) if ids is None else list(ids)
+    with stored(landing_care.made_up_names(landed.unionByName(archived), chosen), "made-up-names") as names:
+        for version, erased in (("v1", landing_care.erased_v1), ("v2", landing_care.erased_v2)):
+            landing = read_landing(spark, table_path(tables_dir, LANDINGS[version]), version)
+            erased(landing, names).write.parquet(table_path(folder, LANDINGS[version]))
+            erased(landing_archive(spark, tables_dir, version), names).write.parquet(table_path(folder, ARCHIVES[version]))
+        terms = landing_care.erased_terms(customer_terms(spark, tables_dir), names)
+        terms.write.parquet(table_path(folder, "customer_terms"))
+        _restate(spark, folder, root or work_folder(spark, "warehouse"), as_of, [])
+        result = union_schema_versions(spark, folder)
+        landing_care.rows_erased(result, names).write.parquet(table_path(folder, "erasure_report"))
+    return result
+
+
 # Forecasting
 
 

@@ -1041,3 +1041,31 @@ FROM (
   FROM invoice_files WINDOW w AS (PARTITION BY content ORDER BY arrived_at, file_id)
 )
 WHERE arrived_at - previous_arrived_at <= INTERVAL 7 DAY"""
+
+_LARGEST_BATCH = (
+    "(SELECT load_suffix FROM invoice_versions GROUP BY load_suffix ORDER BY count(*) DESC, load_suffix DESC LIMIT 1)"
+)
+
+
+def _newest(source: str) -> str:
+    return f"""(SELECT * FROM {source}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_PRECEDENCE}) = 1)"""
+
+
+WITHDRAW_BATCHES = f"""
+WITH b AS {_newest("invoice_versions")},
+a AS {_newest(f"(SELECT * FROM invoice_versions WHERE load_suffix <> {_LARGEST_BATCH})")}
+SELECT b.id AS invoice_id, b.load_suffix AS withdrawn_from, a.load_suffix AS restored_from,
+  b.modifiedDate AS modified_before, a.modifiedDate AS modified_after,
+  b.totalAmount AS total_before, a.totalAmount AS total_after
+FROM b LEFT JOIN a ON b.id IS NOT DISTINCT FROM a.id
+WHERE b.load_suffix = {_LARGEST_BATCH}"""
+
+_THIS_MONTH = "(SELECT substr(max(load_suffix), 1, 7) FROM invoice_versions)"
+
+COMPACT_LANDING = f"""
+SELECT * FROM invoice_versions WHERE load_suffix >= {_THIS_MONTH}
+UNION ALL
+SELECT DISTINCT * FROM (
+  SELECT * FROM invoice_versions WHERE load_suffix < {_THIS_MONTH}
+  QUALIFY rank() OVER (PARTITION BY id ORDER BY load_suffix DESC, modifiedDate DESC NULLS LAST) = 1)"""
