@@ -473,7 +473,9 @@ def files_to_aging_report(spark: SparkSession, tables_dir: str, as_of=None, root
     return spark.table(f"{names.reporting}.ar_aging_history")
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None, buckets: int = 0
+) -> DataFrame:
     landing = landing_v1(spark, tables_dir)
     at = _as_of(as_of, landing)
     return warehouse.build_warehouse(
@@ -481,10 +483,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of=None, root: str
         {"v1": table_path(tables_dir, "invoice_versions")},
         root or work_folder(spark, "warehouse"),
         at,
+        buckets=buckets,
     )
 
 
-def refresh_models(spark: SparkSession, tables_dir: str, models=None, as_of=None, root: str | None = None) -> DataFrame:
+def refresh_models(
+    spark: SparkSession, tables_dir: str, models=None, as_of=None, root: str | None = None, buckets: int = 0
+) -> DataFrame:
     """Rebuild chosen warehouse objects (default: all five) without building the others."""
     return warehouse.refresh_models(
         spark,
@@ -492,6 +497,7 @@ def refresh_models(spark: SparkSession, tables_dir: str, models=None, as_of=None
         root or work_folder(spark, "warehouse"),
         models,
         _as_of(as_of, landing_v1(spark, tables_dir)),
+        buckets=buckets,
     )
 
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from agingledger import jobs
-from agingledger.plans import forecasting, incremental, reporting, staging, warehouse
+from agingledger.operators.quality import relationship_violations
+from agingledger.plans import forecasting, incremental, marts, reporting, staging, warehouse
 from agingledger.streaming import state
 from tests.builders import LOAD_A, LOAD_B, landing, pay, snapshot
+from tests.canonical import spark_rows
 
 AS_OF = dt.date(2024, 3, 31)
 
@@ -65,6 +67,28 @@ def test_each_object_is_published_on_its_own(spark, tmp_path):
         assert got.count() == spark.table(f"{layer}.{name}").count() > 0
 
 
+def test_marts_stored_by_invoice_join_without_a_shuffle(spark, tmp_path):
+    rows = [snapshot(id=f"I{i}", payments=[pay(f"P{i}", "01-05", i)]) for i in range(20)]
+    src = _write(landing(spark, [*rows, snapshot(id=None)]), str(tmp_path / "landing"))
+    warehouse.refresh_models(spark, {"v1": src}, str(tmp_path / "plain"), None, AS_OF)
+    plain = spark_rows(spark.table("reporting.ar_aging_history"))
+    for _ in range(2):
+        warehouse.refresh_models(spark, {"v1": src}, str(tmp_path / "by_invoice"), None, AS_OF, buckets=4)
+    assert spark_rows(spark.table("reporting.ar_aging_history")) == plain
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        dim, payments = spark.table("marts.dim_invoices"), spark.table("marts.fct_invoice_payments")
+        joins = [marts.invoices_with_payments(dim, payments), relationship_violations(payments, "invoice_id", dim, "invoice_id")]
+        for joined in joins:
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joins[0].count() == 21 and joins[1].isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_documents_without_a_valid_one_give_an_empty_report(spark, tmp_path):
     made_up = [(1, "in/v1.json", dt.datetime(2024, 1, 1), "v1", "{not json")]  # corrupted on purpose
     columns = "file_id long, file_path string, arrived_at timestamp, schema_name string, content string"
