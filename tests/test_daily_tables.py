@@ -1,13 +1,15 @@
-"""Reports on tables with a row for every day.
+"""Reports and checks on tables with a row for every day.
 
 All invoices and customers here are made up for the tests.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from agingledger.plans import marts, reporting, staging
+from agingledger.operators.quality import key_check_rows
+from agingledger.plans import checks, marts, reporting, staging
 from tests.builders import landing, pay, snapshot
 from tests.canonical import diff, spark_rows
 
@@ -32,3 +34,15 @@ def test_the_report_from_a_stored_history_shuffles_no_daily_rows(spark, tmp_path
     assert not shuffled_by_day(got)
     got, want = spark_rows(got), spark_rows(reporting.ar_aging_history(stg, "2024-06-30"))
     assert got == want, diff(got, want)
+
+
+def test_keys_of_daily_tables_are_checked_without_a_shuffle_of_daily_rows(spark):
+    day = lambda n: dt.date(1969, 11, 1) + dt.timedelta(days=n)
+    rows = [(i, day(n)) for i in ("A", "B") for n in range(200)]
+    clean = spark.createDataFrame(rows, "invoice_id string, report_date date")
+    odd = [("A", day(61)), ("A", day(61)), ("A", day(0)), ("B", day(199)), (None, day(1)), (None, day(1)), ("B", None), ("B", None)]
+    for table, failures in ((clean, [0, 0]), (clean.union(spark.createDataFrame(odd, clean.schema)), [3, 4])):
+        (result,) = checks.history_checks(table)
+        assert not shuffled_by_day(result)
+        assert [r.failures for r in result.orderBy("check_name", ascending=False).collect()] == failures
+        assert spark_rows(result) == spark_rows(key_check_rows("fct_invoice_balance_history", table, "invoice_id", "report_date"))
