@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agingledger import jobs
+from agingledger.operators.similar import similar_pairs
 from agingledger.plans import batch_drift, collecting, customers, staging
 from agingledger.sources.batches import BatchLog, rows_of
 from agingledger.streaming import redelivery
@@ -57,6 +58,14 @@ def test_no_similar_pair_of_names_is_missed(spark, least):
     assert {(r.name_a, r.name_b): (round(r.similarity, 9), r.shared_id) for r in got} == want
 
 
+def test_common_names_are_compared_by_many_tasks(spark):
+    texts = spark.createDataFrame([(f"trading company {i}",) for i in range(300)], "form string")
+    pairs = similar_pairs(texts, "form", 0.9)
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    want = sum(len(str(i)) + 16 >= 0.9 * (len(str(j)) + 16) and edits(str(i), str(j)) <= (len(str(j)) + 16) // 10 for j in range(300) for i in range(j))
+    assert pairs.count() == want > 1000
+
+
 def test_alerts_are_the_same_however_documents_arrive(spark, tmp_path):
     day = lambda d, h=0: dt.datetime(2024, 1, 1) + dt.timedelta(days=d, hours=h)
     rows = [(1, day(0), "a"), (2, day(3), "a"), (3, day(3), "b"), (4, day(10), "a"), (5, day(10, 1), "b"), (6, day(17, 1), "a"), (7, day(18), "a"), (8, day(18), "a")]
