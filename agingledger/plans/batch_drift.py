@@ -6,7 +6,7 @@ merge, so a later run reads only new batches and the stored summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agingledger.session import read_or_empty
@@ -34,36 +34,48 @@ def amount_drift(summaries: DataFrame) -> DataFrame:
     """How far each batch's amounts depart from those of all batches before it.
 
     ``drift`` is the greatest difference between the shares of amounts up to any
-    value: 0 for equal distributions, 1 for ones that don't overlap.  There is
-    one small row per batch, so one window over all of them merges the earlier ones.
+    value: 0 for equal distributions, 1 for ones that don't overlap.  Earlier
+    days are merged in one window, which has a row for each day, however many
+    batches there are.  The batches of a day are merged apart from other days.
     """
-    before = Window.orderBy("load_suffix").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = summaries.select(
-        "load_suffix",
-        "amounts",
-        "sketch",
-        F.sum("amounts").over(before).alias("earlier_amounts"),
-        F.kll_merge_agg_double("sketch").over(before).alias("earlier"),
-    ).where(F.col("earlier_amounts").isNotNull())
+    day = F.substring("load_suffix", 1, 10)
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        summaries.groupBy(day.alias("day"))
+        .agg(F.sum("amounts").alias("amounts"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("day", F.sum("amounts").over(before).alias("past_amounts"), F.kll_merge_agg_double("sketch").over(before).alias("past"))
+    )
+    same_day = Window.partitionBy("day").orderBy("load_suffix").rowsBetween(Window.unboundedPreceding, -1)
+    # sketches are small but take time to compare, so the number of tasks is stated instead of left to the size
+    tasks = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batches = summaries.withColumn("day", day).repartition(tasks, "day").select(
+        "*", F.sum("amounts").over(same_day).alias("day_amounts"), F.kll_merge_agg_double("sketch").over(same_day).alias("today")
+    )
+    past, today = F.col("past_amounts"), F.col("day_amounts")
+    earlier = (
+        F.when(today.isNull(), F.col("past")).when(past.isNull(), F.col("today")).otherwise(F.kll_sketch_merge_double("past", "today"))
+    )
+    pairs = (
+        batches.join(days, "day")
+        .where(past.isNotNull() | today.isNotNull())
+        .select("load_suffix", "amounts", "sketch", (F.coalesce(past, F.lit(0)) + F.coalesce(today, F.lit(0))).alias("earlier_amounts"), earlier.alias("earlier"))
+    )
     ranks = F.array(*(F.lit(i / STEPS) for i in range(STEPS + 1)))
 
-    def quantiles(sketch: str, weight: int):
+    def quantiles(sketch: str, weight: int) -> Column:
         return F.transform(F.kll_sketch_get_quantile_double(sketch, ranks), lambda x: F.struct(x.alias("amount"), F.lit(weight).alias("weight")))
 
-    batch = ["load_suffix", "amounts", "earlier_amounts"]
-    steps = (
-        pairs.select(*batch, F.inline(F.concat(quantiles("sketch", 1), quantiles("earlier", -1))))
-        .groupBy(*batch, "amount")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # equal steps of both distributions have been added up, so this is their difference up to each amount
-    apart = F.abs(F.sum("weight").over(Window.partitionBy("load_suffix").orderBy("amount"))) / (STEPS + 1)
+    def step(state: Column, q: Column) -> Column:
+        # equal steps of both distributions are added up before they count
+        passed = F.when(state["amount"] == q["amount"], state["most"]).otherwise(F.greatest(state["most"], F.abs(state["apart"])))
+        return F.struct(q["amount"].alias("amount"), (state["apart"] + q["weight"]).alias("apart"), passed.alias("most"))
+
+    start = F.struct(F.lit(None).cast("double").alias("amount"), F.lit(0).alias("apart"), F.lit(0).alias("most"))
+    steps = F.array_sort(F.concat(quantiles("sketch", 1), quantiles("earlier", -1)))
+    drift = F.aggregate(steps, start, step, lambda state: state["most"] / (STEPS + 1))
     a, b = F.col("amounts"), F.col("earlier_amounts")
-    return (
-        steps.withColumn("apart", apart)
-        .groupBy(*batch)
-        .agg(F.max("apart").alias("drift"))
-        .withColumn("chance_limit", CHANCE * F.sqrt((a + b) / (a.cast("double") * b)))
+    return pairs.select(
+        "load_suffix", "amounts", "earlier_amounts", drift.alias("drift"), (CHANCE * F.sqrt((a + b) / (a.cast("double") * b))).alias("chance_limit")
     )
 
 

@@ -134,6 +134,16 @@ def test_drift_is_near_the_exact_distance_and_reads_old_batches_once(spark, tmp_
         assert (got[batch].amounts, got[batch].earlier_amounts) == (len(own), len(earlier))
 
 
+def test_batches_of_different_days_are_compared_apart(spark):
+    days = [f"2024_01_{d:02d}_0{h}_15_00" for d in range(1, 21) for h in range(3)]
+    amounts = spark.createDataFrame([(b, float(i)) for i, b in enumerate(days)], "load_suffix string, totalAmount double")
+    drift = batch_drift.amount_drift(batch_drift.summarised(amounts))
+    assert drift.rdd.getNumPartitions() > 1
+    got = drift.orderBy("load_suffix").collect()
+    assert [(r.load_suffix, r.amounts, r.earlier_amounts) for r in got] == [(b, 1, i) for i, b in enumerate(days)][1:]
+    assert all(abs(r.drift - 1) <= 0.02 for r in got)
+
+
 def test_no_notice_is_sent_twice(spark, tmp_path):
     rows = [snapshot(id="A", payments=[pay("P1", "02-01", 100)]), snapshot(id="B", due="2024-01-20"), snapshot(id=None, total=-5), snapshot(id="C", due=None)]
     stg, root = staging.stg_invoices(landing(spark, rows)), str(tmp_path / "letters")
