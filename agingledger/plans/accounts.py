@@ -43,8 +43,14 @@ def with_agreed_due_dates(stg: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def ar_aging_agreed_terms(stg: DataFrame, terms: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Daily aging per customer id, counted from the due dates that the agreed terms give."""
-    return ar_aging_by_customer_id(with_agreed_due_dates(stg, terms), as_of)
+    """Daily aging per customer id, counted from the due dates that the agreed terms give.
+
+    Invoices are dealt to a stated number of tasks after the join.  Each task
+    adds up changes per customer and day in memory, and tasks cut by the size of
+    the invoices alone would hold ever more of them.
+    """
+    tasks = int(stg.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ar_aging_by_customer_id(with_agreed_due_dates(stg, terms).repartition(tasks, "invoice_id", "invoice_number"), as_of)
 
 
 def credit_limit_breaches(stg: DataFrame, terms: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:

@@ -38,6 +38,15 @@ def test_running_totals_cross_days_and_null_groups(spark):
     assert got == want
 
 
+def test_invoices_by_agreed_terms_are_dealt_to_a_stated_number_of_tasks(spark):
+    stg = staging.stg_invoices(landing(spark, [snapshot(id="A", due="2024-01-02"), snapshot(id="B", customer=("C2", "Other"))]))
+    terms = spark.createDataFrame([(1, "C1", dt.date(2024, 1, 1), 20, None)], TERMS)
+    report = accounts.ar_aging_agreed_terms(stg, terms, "2024-01-15")
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    last = {r.customer_id: (r.AR_current, r.AR_0_30) for r in report.where("report_date = '2024-01-15'").collect()}
+    assert last == {"C1": (100, 0), "C2": (0, 100)}
+
+
 def test_balances_keep_their_last_digit(spark):
     third = "0.333333333"
     rows = [
