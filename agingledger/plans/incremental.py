@@ -202,5 +202,5 @@ def write_report(spark: SparkSession, report: DataFrame, path: str, replace_all:
 
 def report_grain_ok(report: DataFrame) -> bool:
     """The refreshed report's grain check: no repeated name-and-day keys."""
-    v = checks.report_grain_violations(report).where(F.col("kind") == "unique")
-    return v.limit(1).count() == 0
+    (results,) = checks.report_checks(report)
+    return results.where("check_name = 'unique' AND NOT passed").isEmpty()

@@ -10,6 +10,7 @@ import re
 
 from agingledger.operators.quality import key_check_rows
 from agingledger.plans import checks, marts, reporting, staging
+from agingledger.plans.incremental import report_grain_ok
 from tests.builders import landing, pay, snapshot
 from tests.canonical import diff, spark_rows
 
@@ -46,3 +47,13 @@ def test_keys_of_daily_tables_are_checked_without_a_shuffle_of_daily_rows(spark)
         assert not shuffled_by_day(result)
         assert [r.failures for r in result.orderBy("check_name", ascending=False).collect()] == failures
         assert spark_rows(result) == spark_rows(key_check_rows("fct_invoice_balance_history", table, "invoice_id", "report_date"))
+
+
+def test_the_grain_check_of_a_refreshed_report_shuffles_no_daily_rows(spark, monkeypatch):
+    # the full count by key is only for reports that repeat one
+    monkeypatch.setattr(checks, "report_grain_violations", None)
+    rows = [(name, dt.date(2024, 1, d)) for name in ("Acme", None) for d in range(1, 31)]
+    report = spark.createDataFrame(rows, "customer_name string, report_date date")
+    assert report_grain_ok(report)
+    assert report_grain_ok(report.union(report.where("customer_name IS NULL")))
+    assert not report_grain_ok(report.union(report.where("customer_name = 'Acme' AND report_date = '2024-01-30'")))
