@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from agingledger.plans import checks, marts, reporting, staging
-from tests.builders import LOAD_A, LOAD_B, landing, pay, snapshot
+from agingledger.plans import checks, incremental, marts, reporting, staging
+from tests.builders import LOAD_A, LOAD_B, landing, money, pay, snapshot
 
 AS_OF = dt.date(2024, 3, 31)
 D = dt.date
@@ -211,3 +211,55 @@ def test_sub_cent_amounts_stay_exact(spark):
     rows = [snapshot(total="1.000000005", payments=[pay("P1", "01-05", "0.000000002")])]
     days = paid_by_day(spark, rows)
     assert days[D(2024, 3, 31)].invoice_amount_outstanding == Decimal("1.000000003")
+
+
+def test_restatement_compares_every_cell_of_two_reports(spark):
+    def cell(offset, name, *amounts):
+        return (D(2024, 1, 1) + dt.timedelta(days=offset), name, *map(money, amounts))
+
+    same = [cell(i, name, i // 50, 0, 0, 5) for i in range(130) for name in ("Acme", None)]
+    before = same + [
+        cell(130, "Acme", 1, 0, 0, 5),
+        cell(131, None, 1, 0, 0, None),
+        cell(3, "Bolt", 9, 0, 0, 0),
+        # a cell that comes twice counts with its largest amounts
+        cell(9, "Cora", 1, 2, 0, 0),
+        cell(9, "Cora", 3, 1, 0, 0),
+    ]
+    after = same + [
+        cell(130, "Acme", 0, 1, 0, 5),
+        cell(131, None, 1, 0, 0, 0),
+        cell(70, "Dora", 0, 0, 0, 0),
+        cell(9, "Cora", 3, 2, 0, 0),
+    ]
+    reports = [spark.createDataFrame(rows, incremental.STORED_REPORT) for rows in (before, after)]
+    got = reporting.ar_restatement_between_loads(*reports).collect()
+    missing = [None] * 4
+    assert len(got) == 4 and set(map(tuple, got)) == {
+        cell(130, "Acme", 1, 0, 0, 5, 0, 1, 0, 5),
+        cell(131, None, 1, 0, 0, None, 1, 0, 0, 0),
+        cell(3, "Bolt", 9, 0, 0, 0, *missing),
+        cell(70, "Dora", *missing, 0, 0, 0, 0),
+    }
+
+
+def test_snapshots_for_two_loads_give_the_staging_of_either_without_another_shuffle(spark):
+    load_c = "2024_01_03_00_00_00"
+    rows = [
+        snapshot(id="X", load=LOAD_A),
+        snapshot(id="X", load=LOAD_A, total=None, modified="2024-03-01T00:00:00"),
+        snapshot(id="X", load=LOAD_B, total=50, modified="2023-12-01T00:00:00"),
+        snapshot(id="X", load=load_c, total=7),
+        snapshot(id=None, load=LOAD_B, customer=None, payments=None),
+        snapshot(id=None, load=LOAD_A, number="N-2"),
+        snapshot(id="Y", load=LOAD_B, payments=[pay("P1", "01-05", 1)]),
+        snapshot(id="Z", load=None),
+        *[snapshot(id="W", load=LOAD_A)] * 2,
+    ]
+    land = landing(spark, rows)
+    for first, second in ((LOAD_A, LOAD_B), (LOAD_B, LOAD_A), (LOAD_B, LOAD_B)):
+        snapshots = staging.snapshots_as_of_loads(land, first, second)
+        for load in (first, second):
+            got, want = staging.stg_invoices_as_of_load(snapshots, load), staging.stg_invoices_as_of_load(land, load)
+            assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
