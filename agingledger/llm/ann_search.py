@@ -87,29 +87,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = WI
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                points = np.frombuffer(row.vectors).reshape(len(ids), -1)
-                _, distinct, same = np.unique(points, axis=0, return_index=True, return_inverse=True)
-                units = closed(lifted(points[distinct], longest))
-                query_ids = np.array([q["vec_id"] for q in row.queries])
-                asked = np.array([q["embedding"] for q in row.queries])
-                found = descend(units, row.levels, asked, width)
-                # All stored copies of the vectors found, scored on the original vectors.
-                order = np.argsort(same.ravel(), kind="stable")
-                starts = np.searchsorted(same.ravel()[order], np.arange(len(distinct) + 1))
-                for query, own, nodes in zip(asked, query_ids, found, strict=True):
-                    nodes = nodes[nodes >= 0]
-                    at = np.concatenate([order[starts[i] : starts[i + 1]] for i in nodes])
-                    at = at[ids[at] != own]
-                    scores = np.array([float(np.dot(points[i], query)) for i in at]) if len(at) < k else points[at] @ query
-                    best = np.lexsort((ids[at], -scores))[:k]
-                    yield pd.DataFrame({"query_id": own, "vec_id": ids[at][best], "score": scores[best]})
+                yield answers(row.queries, row.ids, row.vectors, row.levels, longest, k, width)
 
     found = packed.join(graphs, "shard").mapInPandas(run, result)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def answers(queries: list[dict], ids: bytes, vectors: bytes, levels: list, longest: float, k: int, width: int) -> pd.DataFrame:
+    """(query_id, vec_id, score): the ``k`` best vectors of one shard for each query of a block, in one table."""
+    ids = np.frombuffer(ids, np.int64)
+    points = np.frombuffer(vectors).reshape(len(ids), -1)
+    _, distinct, same = np.unique(points, axis=0, return_index=True, return_inverse=True)
+    units = closed(lifted(points[distinct], longest))
+    asked = np.array([q["embedding"] for q in queries])
+    # All stored copies of the vectors found, scored on the original vectors.
+    order = np.argsort(same.ravel(), kind="stable")
+    starts = np.searchsorted(same.ravel()[order], np.arange(len(distinct) + 1))
+    rows = []
+    for own, query, nodes in zip([q["vec_id"] for q in queries], asked, descend(units, levels, asked, width), strict=True):
+        nodes = nodes[nodes >= 0]
+        copies = starts[nodes + 1] - starts[nodes]
+        at = order[np.repeat(starts[nodes + 1] - np.cumsum(copies), copies) + np.arange(copies.sum())]
+        at = at[ids[at] != own]
+        scores = np.array([float(np.dot(points[i], query)) for i in at]) if len(at) < k else points[at] @ query
+        best = np.lexsort((ids[at], -scores))[:k]
+        rows.append((np.full(len(best), own), ids[at][best], scores[best]))
+    query_id, vec_id, score = map(np.concatenate, zip(*rows, strict=True))
+    return pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
+
+
 def descend(units: np.ndarray, levels: list, queries: np.ndarray, width: int) -> np.ndarray:
     """(queries, width) nodes nearest to the queries: each level's best node is where the next one starts."""
     unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)

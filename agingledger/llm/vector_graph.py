@@ -59,7 +59,9 @@ def search(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, ent
         found = np.sort(found, axis=1)
         found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
         seen[busy[:, None], found] = True
-        near = np.einsum("qkd,qd->qk", vectors[found], queries[busy])
+        # Most neighbours were seen before; room is kept only for the new ones.
+        found = np.sort(found, axis=1)[:, -max(1, (found >= 0).sum(axis=1).max()) :]
+        near = np.einsum("qkd,qd->qk", vectors.take(found, axis=0), queries[busy])
         near[found < 0] = -np.inf
         all_sims = np.concatenate([sims[busy], near], axis=1)
         order = np.argsort(-all_sims, axis=1, kind="stable")[:, : nodes.shape[1]]
@@ -80,7 +82,8 @@ def pruned(vectors: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degr
     """
     candidates = np.sort(np.where(candidates == owners[:, None], -1, candidates), axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-    points = vectors[candidates]
+    candidates = np.sort(candidates, axis=1)[:, -max(1, (candidates >= 0).sum(axis=1).max()) :]
+    points = vectors.take(candidates, axis=0)
     sims = np.einsum("ocd,od->oc", points, vectors[owners])
     sims[candidates < 0] = -np.inf
     score, rows = sims.copy(), np.arange(len(owners))

@@ -68,3 +68,21 @@ def test_no_usable_vectors(spark):
     table = spark.createDataFrame([(1, None, 0)], SCHEMA)
     assert [tuple(r) for r in vector_dedup.vector_links(table).collect()] == [(1, 0, 1, True)]
     assert ann_search.nearest(table, table).count() == 0
+
+
+def test_a_block_of_queries_is_answered_in_one_table():
+    points = np.random.default_rng(2).standard_normal((200, 8))
+    points[50:60] = points[50]
+    ids = np.arange(200)[::-1].copy()
+    longest = np.linalg.norm(points, axis=1).max()
+    _, distinct = np.unique(points, axis=0, return_index=True)
+    neighbours, entry = ann_search.build(ann_search.closed(ann_search.lifted(points[distinct], longest)), 32, 1.0, 64)
+    level = {"nodes": np.arange(len(distinct), dtype=np.int32).tobytes(), "neighbours": neighbours.astype(np.int32).tobytes(), "entry": entry}
+    queries = [{"vec_id": int(ids[i]), "embedding": points[i]} for i in (0, 50, 7)] + [{"vec_id": 900, "embedding": points[55]}]
+    got = ann_search.answers(queries, ids.tobytes(), points.tobytes(), [level], longest, k=12, width=256)
+    want = []
+    for q in queries:
+        others = np.flatnonzero(ids != q["vec_id"])
+        best = others[np.lexsort((ids[others], -(points[others] @ q["embedding"])))[:12]]
+        want += [(q["vec_id"], int(i)) for i in ids[best]]
+    assert list(zip(got.query_id.tolist(), got.vec_id.tolist(), strict=True)) == want
